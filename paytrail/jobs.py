@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paytrail.operators import clean, metrics
+from paytrail.operators import clean, metrics, profile, rejects, reports
 from paytrail.session import prepare_session
 from paytrail.sources.tables import Bronze, read_bronze
 
@@ -111,3 +111,72 @@ def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.approx_amount_quantiles(_silver_txns(_bronze(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- profiling and rejects
+
+def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return profile.anomaly_report(b.users, b.transactions, b.app_events)
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return profile.null_profile(b.users, b.transactions, b.app_events)
+
+
+def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return profile.duplicate_id_report(b.users, b.transactions, b.app_events)
+
+
+def anomaly_rates_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return profile.anomaly_rates_daily(b.users, b.transactions, b.app_events)
+
+
+def user_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rejects.user_rejects(_bronze(spark, tables_dir).users)
+
+
+def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return rejects.transaction_rejects(b.transactions, clean.silver_users(b.users))
+
+
+def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return rejects.event_rejects(b.app_events, clean.silver_users(b.users))
+
+
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return rejects.reject_reason_counts(b.users, b.transactions, b.app_events)
+
+
+# ---------------------------------------------------------------- report datasets
+
+def cleanish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cleanish_transactions(_bronze(spark, tables_dir).transactions)
+
+
+def raw_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.raw_daily_volume(_bronze(spark, tables_dir).transactions)
+
+
+def raw_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.raw_daily_active_users(_bronze(spark, tables_dir).app_events)
+
+
+def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.amount_histogram(_bronze(spark, tables_dir).transactions)
+
+
+def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return reports.headline_metrics(b.transactions, b.app_events)
+
+
+def kpi_distortion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return reports.kpi_distortion_by_day(b.users, b.transactions, b.app_events)

@@ -193,6 +193,280 @@ SELECT COALESCE(pay.day, act.day) AS day,
 FROM pay FULL OUTER JOIN act ON pay.day = act.day
 """)
 
+
+ANOMALY_REPORT = """
+WITH row_counts AS (
+  SELECT 'users' AS table_name, 'total_rows' AS anomaly_type, COUNT(*) AS bad_rows FROM bronze_users
+  UNION ALL SELECT 'transactions', 'total_rows', COUNT(*) FROM bronze_transactions
+  UNION ALL SELECT 'app_events', 'total_rows', COUNT(*) FROM bronze_app_events
+),
+txn_invalid_amount AS (
+  SELECT 'transactions', 'invalid_amount_(<=0_or_too_large)', COUNT(*)
+  FROM bronze_transactions t WHERE t.amount <= 0 OR t.amount > 100000
+),
+txn_unknown_users AS (
+  SELECT 'transactions', 'sender_or_receiver_not_in_users', COUNT(*)
+  FROM bronze_transactions t
+  LEFT JOIN bronze_users us ON us.user_id = t.sender_user_id
+  LEFT JOIN bronze_users ur ON ur.user_id = t.receiver_user_id
+  WHERE us.user_id IS NULL OR ur.user_id IS NULL
+),
+evt_unknown_user AS (
+  SELECT 'app_events', 'event_user_not_in_users', COUNT(*)
+  FROM bronze_app_events e LEFT JOIN bronze_users u ON u.user_id = e.user_id
+  WHERE e.user_id IS NOT NULL AND u.user_id IS NULL
+)
+SELECT * FROM row_counts
+UNION ALL SELECT * FROM txn_invalid_amount
+UNION ALL SELECT * FROM txn_unknown_users
+UNION ALL SELECT * FROM evt_unknown_user
+"""
+
+
+def _null_rows(table: str, source: str, cols: list[str]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS total_rows, "
+        f"COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {source}"
+        for c in cols
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE = (
+    "WITH p AS (\n"
+    + _null_rows("users", "bronze_users",
+                 ["user_id", "signup_ts", "country", "kyc_status", "device_os", "is_deleted", "deleted_ts"])
+    + "\nUNION ALL "
+    + _null_rows("transactions", "bronze_transactions",
+                 ["transaction_id", "created_ts", "sender_user_id", "receiver_user_id", "amount",
+                  "currency", "status", "channel"])
+    + "\nUNION ALL "
+    + _null_rows("app_events", "bronze_app_events",
+                 ["event_id", "event_ts", "user_id", "event_type", "session_id", "page", "button_id", "platform"])
+    + "\n)\nSELECT table_name, column_name, total_rows, null_rows,\n"
+    + "  CASE WHEN total_rows > 0 THEN null_rows / total_rows END AS null_rate FROM p"
+)
+
+
+def _dup(table: str, source: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name,
+  (SELECT COUNT(*) FROM {source}) AS total_rows,
+  (SELECT COUNT(*) FROM {source} WHERE {key} IS NULL) AS null_ids,
+  (SELECT COUNT(DISTINCT {key}) FROM {source}) AS distinct_ids,
+  (SELECT COUNT(*) FROM (SELECT {key} FROM {source} WHERE {key} IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)) AS repeated_ids,
+  (SELECT COUNT({key}) - COUNT(DISTINCT {key}) FROM {source}) AS surplus_rows,
+  (SELECT COUNT(*) FROM {source}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {source})) AS exact_copy_rows
+"""
+
+
+DUPLICATE_ID_REPORT = (
+    _dup("users", "bronze_users", "user_id") + "UNION ALL"
+    + _dup("transactions", "bronze_transactions", "transaction_id") + "UNION ALL"
+    + _dup("app_events", "bronze_app_events", "event_id")
+)
+
+USER_REJECTS = """
+SELECT *, CASE WHEN user_id IS NULL THEN 'missing_user_id' ELSE 'missing_signup_ts' END AS reason
+FROM bronze_users WHERE user_id IS NULL OR signup_ts IS NULL
+"""
+
+# A Bronze event yields a Silver row when some Silver user row admits its time.
+_EVENT_LIVED = """EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id
+    AND e.event_ts >= u.signup_ts
+    AND NOT (u.is_deleted AND u.deleted_ts IS NOT NULL AND e.event_ts > u.deleted_ts))"""
+
+EVENT_REJECTS = _with(f"""
+, r AS (
+  SELECT e.*, CASE
+    WHEN e.event_id IS NULL OR e.event_ts IS NULL OR e.event_type IS NULL OR e.user_id IS NULL THEN 'missing_field'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id) THEN 'unknown_user'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id AND u.signup_ts <= e.event_ts) THEN 'before_signup'
+    WHEN NOT {_EVENT_LIVED} THEN 'after_deletion'
+  END AS reason
+  FROM bronze_app_events e
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+""")
+
+_TXN_VERSION_REASON = """CASE
+    WHEN created_ts IS NULL OR sender_user_id IS NULL OR receiver_user_id IS NULL OR amount IS NULL
+         OR currency IS NULL OR status IS NULL THEN 'missing_field'
+    WHEN amount <= 0 OR amount > 100000 THEN 'invalid_amount'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.sender_user_id)
+      OR NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.receiver_user_id) THEN 'unknown_party'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.sender_user_id AND u.signup_ts <= t.created_ts)
+      OR NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.receiver_user_id AND u.signup_ts <= t.created_ts)
+      THEN 'before_signup'
+  END"""
+
+_NUMBERED_TXNS = """
+numbered AS (
+  SELECT t.*, ROW_NUMBER() OVER (
+      PARTITION BY transaction_id
+      ORDER BY created_ts DESC NULLS LAST, sender_user_id DESC NULLS LAST,
+               receiver_user_id DESC NULLS LAST, amount DESC NULLS LAST,
+               currency DESC NULLS LAST, status DESC NULLS LAST, channel DESC NULLS LAST) AS rn
+  FROM bronze_transactions t
+)
+"""
+
+TRANSACTION_REJECTS = _with("," + _NUMBERED_TXNS + f"""
+, r AS (
+  SELECT transaction_id, created_ts, sender_user_id, receiver_user_id, amount, currency, status, channel,
+    CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
+         WHEN rn > 1 THEN 'superseded'
+         ELSE {_TXN_VERSION_REASON} END AS reason
+  FROM numbered t
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+""")
+
+REJECT_REASON_COUNTS = _with("," + _NUMBERED_TXNS + f"""
+, tr AS (
+  SELECT CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
+              WHEN rn > 1 THEN 'superseded'
+              ELSE {_TXN_VERSION_REASON} END AS reason
+  FROM numbered t
+),
+er AS (
+  SELECT CASE
+    WHEN e.event_id IS NULL OR e.event_ts IS NULL OR e.event_type IS NULL OR e.user_id IS NULL THEN 'missing_field'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id) THEN 'unknown_user'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id AND u.signup_ts <= e.event_ts) THEN 'before_signup'
+    WHEN NOT {_EVENT_LIVED} THEN 'after_deletion'
+  END AS reason
+  FROM bronze_app_events e
+),
+ur AS (
+  SELECT CASE WHEN user_id IS NULL THEN 'missing_user_id' WHEN signup_ts IS NULL THEN 'missing_signup_ts' END AS reason
+  FROM bronze_users
+)
+SELECT 'users' AS table_name, reason, COUNT(*) AS rejected_rows, (SELECT COUNT(*) FROM bronze_users) AS bronze_rows
+FROM ur WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'transactions', reason, COUNT(*), (SELECT COUNT(*) FROM bronze_transactions)
+FROM tr WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'app_events', reason, COUNT(*), (SELECT COUNT(*) FROM bronze_app_events)
+FROM er WHERE reason IS NOT NULL GROUP BY reason
+""")
+
+ANOMALY_RATES_DAILY = _with(f"""
+, tf AS (
+  SELECT CAST(t.created_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+    t.transaction_id IS NOT NULL AND (SELECT COUNT(*) FROM bronze_transactions x WHERE x.transaction_id = t.transaction_id) >= 2 AS duplicate_id,
+    t.transaction_id IS NULL OR t.created_ts IS NULL OR t.sender_user_id IS NULL OR t.receiver_user_id IS NULL
+      OR t.amount IS NULL OR t.currency IS NULL OR t.status IS NULL AS missing_field,
+    COALESCE(t.amount <= 0 OR t.amount > 100000, FALSE) AS invalid_amount,
+    (t.sender_user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.sender_user_id))
+      OR (t.receiver_user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.receiver_user_id)) AS unknown_party,
+    t.created_ts IS NOT NULL AND (
+      (EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.sender_user_id)
+       AND NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.sender_user_id AND u.signup_ts <= t.created_ts))
+      OR (EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.receiver_user_id)
+       AND NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = t.receiver_user_id AND u.signup_ts <= t.created_ts))
+    ) AS before_signup
+  FROM bronze_transactions t
+),
+ef AS (
+  SELECT CAST(e.event_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+    e.event_id IS NOT NULL AND (SELECT COUNT(*) FROM bronze_app_events x WHERE x.event_id = e.event_id) >= 2 AS duplicate_id,
+    e.event_id IS NULL OR e.event_ts IS NULL OR e.event_type IS NULL OR e.user_id IS NULL AS missing_field,
+    e.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id) AS unknown_user,
+    e.event_ts IS NOT NULL AND EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id)
+      AND NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id AND u.signup_ts <= e.event_ts) AS before_signup,
+    e.event_ts IS NOT NULL
+      AND EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id AND u.signup_ts <= e.event_ts)
+      AND NOT {_EVENT_LIVED} AS after_deletion
+  FROM bronze_app_events e
+),
+tl AS (
+  SELECT day, rule, bad FROM tf UNPIVOT (bad FOR rule IN (duplicate_id, missing_field, invalid_amount, unknown_party, before_signup))
+),
+el AS (
+  SELECT day, rule, bad FROM ef UNPIVOT (bad FOR rule IN (duplicate_id, missing_field, unknown_user, before_signup, after_deletion))
+)
+SELECT 'transactions' AS table_name, day, rule, COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE bad) AS bad_rows,
+       COUNT(*) FILTER (WHERE bad) / COUNT(*) AS bad_rate
+FROM tl GROUP BY day, rule
+UNION ALL
+SELECT 'app_events', day, rule, COUNT(*), COUNT(*) FILTER (WHERE bad), COUNT(*) FILTER (WHERE bad) / COUNT(*)
+FROM el GROUP BY day, rule
+""")
+
+CLEANISH_TRANSACTIONS = """
+SELECT * FROM bronze_transactions WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000
+"""
+
+RAW_DAILY_VOLUME = """
+SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(SUM(amount) AS DECIMAL(38,9)) AS volume
+FROM bronze_transactions
+WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000 AND created_ts IS NOT NULL
+GROUP BY 1
+"""
+
+RAW_DAILY_ACTIVE_USERS = """
+SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT user_id) AS dau
+FROM bronze_app_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1
+"""
+
+# Bins by the definition lo <= v < hi, the maximum going to the last bin.
+AMOUNT_HISTOGRAM = """
+WITH v AS (
+  SELECT LEAST(CAST(amount AS DOUBLE), 500.0) AS v FROM bronze_transactions
+  WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000
+),
+s0 AS (SELECT MIN(v) AS a, MAX(v) AS b FROM v),
+s AS (
+  SELECT CASE WHEN a IS NULL THEN 0.0 WHEN a = b THEN a - 0.5 ELSE a END AS a,
+         CASE WHEN b IS NULL THEN 1.0 WHEN a = b THEN b + 0.5 ELSE b END AS b,
+         b AS top
+  FROM s0
+),
+bins AS (
+  SELECT k AS bin, a + (k - 1) * ((b - a) / 40) AS lo, a + k * ((b - a) / 40) AS hi, top
+  FROM s, range(1, 41) r(k)
+)
+SELECT CAST(bin AS INTEGER) AS bin, lo, hi,
+  (SELECT COUNT(*) FROM v WHERE (v.v >= bins.lo AND v.v < bins.hi) OR (bins.bin = 40 AND v.v = bins.top)) AS count
+FROM bins
+"""
+
+HEADLINE_METRICS = """
+SELECT CAST(COALESCE((SELECT SUM(amount) FROM bronze_transactions
+                      WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000), 0) AS DECIMAL(38,9)) AS total_volume,
+       (SELECT COUNT(DISTINCT user_id) FROM bronze_app_events) AS active_users
+"""
+
+KPI_DISTORTION_BY_DAY = _with("""
+, raw_v AS (
+  SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, SUM(amount) AS raw_volume
+  FROM bronze_transactions
+  WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000 AND created_ts IS NOT NULL GROUP BY 1
+),
+raw_u AS (
+  SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT user_id) AS raw_dau
+  FROM bronze_app_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1
+),
+pay AS (
+  SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, SUM(amount) AS clean_volume
+  FROM silver_transactions WHERE status = 'succeeded' GROUP BY 1
+),
+act AS (
+  SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT user_id) AS clean_dau
+  FROM silver_app_events GROUP BY 1
+),
+days AS (SELECT day FROM raw_v UNION SELECT day FROM raw_u UNION SELECT day FROM pay UNION SELECT day FROM act)
+SELECT d.day,
+  CAST(COALESCE(raw_volume, 0) AS DECIMAL(38,9)) AS raw_volume,
+  CAST(COALESCE(clean_volume, 0) AS DECIMAL(38,9)) AS clean_volume,
+  CAST(COALESCE(raw_volume, 0) - COALESCE(clean_volume, 0) AS DECIMAL(38,9)) AS volume_gap,
+  COALESCE(raw_dau, 0) AS raw_dau, COALESCE(clean_dau, 0) AS clean_dau,
+  COALESCE(raw_dau, 0) - COALESCE(clean_dau, 0) AS dau_gap
+FROM days d LEFT JOIN raw_v USING (day) LEFT JOIN raw_u USING (day) LEFT JOIN pay USING (day) LEFT JOIN act USING (day)
+""")
+
 BY_QUERY = {
     "silver_users": SILVER_USERS,
     "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
@@ -210,4 +484,18 @@ BY_QUERY = {
     "avg_txn_amount_by_sender": AVG_TXN_AMOUNT_BY_SENDER,
     "gold_avg_transaction_size_per_user": GOLD_AVG_TRANSACTION_SIZE_PER_USER,
     "daily_payments_summary": DAILY_PAYMENTS_SUMMARY,
+    "anomaly_report": ANOMALY_REPORT,
+    "null_profile": NULL_PROFILE,
+    "duplicate_id_report": DUPLICATE_ID_REPORT,
+    "anomaly_rates_daily": ANOMALY_RATES_DAILY,
+    "user_rejects": USER_REJECTS,
+    "transaction_rejects": TRANSACTION_REJECTS,
+    "event_rejects": EVENT_REJECTS,
+    "reject_reason_counts": REJECT_REASON_COUNTS,
+    "cleanish_transactions": CLEANISH_TRANSACTIONS,
+    "raw_daily_volume": RAW_DAILY_VOLUME,
+    "raw_daily_active_users": RAW_DAILY_ACTIVE_USERS,
+    "amount_histogram": AMOUNT_HISTOGRAM,
+    "headline_metrics": HEADLINE_METRICS,
+    "kpi_distortion_by_day": KPI_DISTORTION_BY_DAY,
 }
