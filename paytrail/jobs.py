@@ -10,10 +10,14 @@ folder named by the session's ``spark.checkpoint.dir`` and return a summary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytrail.operators import clean, metrics, profile, rejects, reports
-from paytrail.session import prepare_session
-from paytrail.sources.tables import Bronze, read_bronze
+from paytrail.plans import ingest, medallion, report, views
+from paytrail.plans.store import VersionedStore, short_key
+from paytrail.session import prepare_session, workspace
+from paytrail.sources import export_csv, upload_csv
+from paytrail.sources.tables import Bronze, read_bronze, read_upload_lines
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> Bronze:
@@ -180,3 +184,83 @@ def headline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_distortion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return reports.kpi_distortion_by_day(b.users, b.transactions, b.app_events)
+
+
+# ---------------------------------------------------------------- uploads, stores and views
+
+def _upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_upload_lines(spark, tables_dir)
+
+
+def _area(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The job's folder in the shared workspace, one per input folder."""
+    return workspace(spark, job, short_key(tables_dir))
+
+
+def load_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload_csv.load_csv(_upload(spark, tables_dir), upload_csv.USERS_CSV)
+
+
+def load_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload_csv.load_csv(_upload(spark, tables_dir), upload_csv.TRANSACTIONS_CSV)
+
+
+def load_app_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload_csv.load_csv(_upload(spark, tables_dir), upload_csv.APP_EVENTS_CSV)
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload_csv.quarantine_bad_csv_lines(_upload(spark, tables_dir))
+
+
+def append_upload_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the upload batch into a Bronze store that starts as a copy of
+    the Bronze tables under ``tables_dir``."""
+    lines = _upload(spark, tables_dir)
+    store = _area(spark, "bronze_store", tables_dir)
+    ingest.import_bronze(spark, store, tables_dir)
+    return ingest.append_upload_to_bronze(spark, store, lines)
+
+
+def upsert_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _upload(spark, tables_dir)
+    b = _bronze(spark, tables_dir)
+    batch = short_key(tables_dir + "/upload_lines")
+    return ingest.upsert_silver_transactions(spark, b, lines, _area(spark, "silver_upserts", tables_dir), batch)
+
+
+def export_bronze_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    root = _area(spark, "bronze_csv", tables_dir)
+    rows = []
+    for short, df in zip(("users", "transactions", "app_events"), b):
+        export_csv.write_csv(df, f"{root}/{short}")
+        rows.append(spark.range(1).select(
+            F.lit(short).alias("table_name"), df.agg(F.count(F.lit(1))).scalar().cast("long").alias("rows_written")
+        ))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def publish_silver_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return views.publish_silver_gold_views(spark, tables_dir)
+
+
+def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return medallion.medallion_refresh(spark, b, _area(spark, "medallion", tables_dir))
+
+
+def revalidate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-cleans the stored Silver tables, refreshing them first when none are stored."""
+    root = _area(spark, "medallion", tables_dir)
+    if VersionedStore(spark, root).current_run() is None:
+        medallion_refresh(spark, tables_dir)
+    prepare_session(spark)
+    return medallion.revalidate_silver(spark, root)
+
+
+def monthly_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return report.monthly_report_datasets(spark, b, _area(spark, "monthly_report", tables_dir))
