@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.operators import clean, metrics, profile, rejects, reports
-from paytrail.plans import ingest, medallion, report, views
+from paytrail.operators import clean, faults, metrics, profile, rejects, reports, synth
+from paytrail.plans import faulty, ingest, medallion, report, views
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail.session import prepare_session, workspace
 from paytrail.sources import export_csv, upload_csv
@@ -264,3 +264,50 @@ def revalidate_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return report.monthly_report_datasets(spark, b, _area(spark, "monthly_report", tables_dir))
+
+
+# ---------------------------------------------------------------- stand-in data and faults
+
+def synth_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return synth.synth_users(_bronze(spark, tables_dir).users)
+
+
+def synth_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return synth.synth_transactions(b.transactions, synth.synth_users(b.users))
+
+
+def synth_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return synth.synth_app_events(b.app_events, synth.synth_users(b.users))
+
+
+def inject_invalid_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return faults.inject_invalid_amounts(_bronze(spark, tables_dir).transactions)
+
+
+def inject_orphan_receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return faults.inject_orphan_receivers(b.transactions, b.users)
+
+
+def inject_time_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return faults.inject_time_shift(_bronze(spark, tables_dir).transactions)
+
+
+def repair_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return faults.repair_before_signup(b.transactions, b.users)
+
+
+def inject_unknown_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return faults.inject_unknown_users(b.app_events, b.users)
+
+
+def build_faulty_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A faulty stand-in set with one user, transaction and event per id of
+    the Bronze tables under ``tables_dir``, so its size follows theirs."""
+    b = _bronze(spark, tables_dir)
+    return faulty.build_faulty_bronze(spark, b.users, b.transactions, b.app_events,
+                                      _area(spark, "faulty_bronze", tables_dir))
