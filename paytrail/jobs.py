@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from paytrail.operators import clean, faults, metrics, profile, rejects, reports, synth
 from paytrail.plans import faulty, ingest, medallion, report, views
 from paytrail.plans.store import VersionedStore, short_key
+from paytrail import schemas
 from paytrail.session import prepare_session, workspace
+from paytrail.streaming import streams
 from paytrail.sources import export_csv, upload_csv
 from paytrail.sources.tables import Bronze, read_bronze, read_upload_lines
 
@@ -311,3 +313,50 @@ def build_faulty_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return faulty.build_faulty_bronze(spark, b.users, b.transactions, b.app_events,
                                       _area(spark, "faulty_bronze", tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, tables_dir: str, short: str) -> DataFrame:
+    name, schema = schemas.BRONZE[short]
+    return streams.read_stream(spark, streams.stream_path(tables_dir, name), schema)
+
+
+def stream_silver_app_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return streams.stream_silver_app_events(
+        spark, _stream(spark, tables_dir, "app_events"), clean.silver_users(b.users),
+        _area(spark, "stream_silver_app_events", tables_dir))
+
+
+def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return streams.stream_daily_active_users(
+        spark, _stream(spark, tables_dir, "app_events"), clean.silver_users(b.users),
+        _area(spark, "stream_daily_active_users", tables_dir))
+
+
+def stream_raw_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return streams.stream_raw_daily_active_users(
+        spark, _stream(spark, tables_dir, "app_events"), _area(spark, "stream_raw_daily_active_users", tables_dir))
+
+
+def stream_raw_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return streams.stream_raw_daily_volume(
+        spark, _stream(spark, tables_dir, "transactions"), _area(spark, "stream_raw_daily_volume", tables_dir))
+
+
+def stream_anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return streams.stream_anomaly_counts(
+        spark, _stream(spark, tables_dir, "transactions"), _stream(spark, tables_dir, "app_events"), b.users,
+        _area(spark, "stream_anomaly_counts", tables_dir))
+
+
+def stream_upsert_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return streams.stream_upsert_silver_transactions(
+        spark, _stream(spark, tables_dir, "transactions"), clean.silver_users(b.users),
+        _area(spark, "stream_upsert_silver_transactions", tables_dir))

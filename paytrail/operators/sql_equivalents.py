@@ -498,4 +498,11 @@ BY_QUERY = {
     "amount_histogram": AMOUNT_HISTOGRAM,
     "headline_metrics": HEADLINE_METRICS,
     "kpi_distortion_by_day": KPI_DISTORTION_BY_DAY,
+    # Once a stream has processed all input, it holds the batch result.
+    "stream_silver_app_events": SILVER_APP_EVENTS,
+    "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,
+    "stream_raw_daily_active_users": RAW_DAILY_ACTIVE_USERS,
+    "stream_raw_daily_volume": RAW_DAILY_VOLUME,
+    "stream_anomaly_counts": ANOMALY_REPORT,
+    "stream_upsert_silver_transactions": SILVER_TRANSACTIONS,
 }
