@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.operators import clean, faults, metrics, profile, rejects, reports, synth
+from paytrail.operators import clean, faults, forecast, graph, metrics, outliers, profile, rejects, reports, synth
 from paytrail.plans import faulty, ingest, medallion, report, views
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
-from paytrail.session import prepare_session, workspace
+from paytrail.session import checkpoint_root, prepare_session, workspace
 from paytrail.streaming import streams
 from paytrail.sources import export_csv, upload_csv
 from paytrail.sources.tables import Bronze, read_bronze, read_upload_lines
@@ -360,3 +360,19 @@ def stream_upsert_silver_transactions(spark: SparkSession, tables_dir: str) -> D
     return streams.stream_upsert_silver_transactions(
         spark, _stream(spark, tables_dir, "transactions"), clean.silver_users(b.users),
         _area(spark, "stream_upsert_silver_transactions", tables_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+def payment_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    checkpoint_root(spark)
+    return graph.payment_graph_components(_silver_txns(b))
+
+
+def dau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.dau_forecast(metrics.gold_daily_active_users(_active_events(_bronze(spark, tables_dir))))
+
+
+def transaction_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outliers.transaction_amount_outliers(_silver_txns(_bronze(spark, tables_dir)))
