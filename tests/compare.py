@@ -28,7 +28,7 @@ def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return v.quantize(decimal.Decimal("0.000000001"))
+        return v.quantize(decimal.Decimal("0.000000001"), context=decimal.Context(prec=60))
     return v
 
 
