@@ -60,10 +60,13 @@ def dense_index(df: DataFrame, key: str, name: str = "idx") -> DataFrame:
 
     A range-partitioned sort, a count per partition, and the running sum of
     those counts (one row per partition) as each partition's offset.  The
-    rank does not depend on where the range boundaries fall.
+    rank does not depend on where the range boundaries fall, but the offsets
+    and the rows must come from the same sorted data, so the sorted rows are
+    checkpointed (to the shared checkpoint folder) before both are read.
     """
     ordered = df.repartitionByRange(key).sortWithinPartitions(key)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.checkpoint()
     parts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("_pid", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -107,8 +110,13 @@ def synth_users(keys: DataFrame, month: str = DEFAULT_CONFIG.month, seed: int =
     ).select(*USER_COLUMNS[:-1], F.when(F.col("is_deleted"), clamped).alias("deleted_ts"))
 
 
-def _indexed_users(users: DataFrame, prefix: str) -> DataFrame:
-    return dense_index(users.select("user_id", "signup_ts"), "user_id").select(
+def indexed_users(users: DataFrame) -> DataFrame:
+    """user_id and signup_ts with a dense index, computed once for reuse."""
+    return dense_index(users.select("user_id", "signup_ts"), "user_id")
+
+
+def _as(indexed: DataFrame, prefix: str) -> DataFrame:
+    return indexed.select(
         F.col("idx").alias(f"{prefix}_idx"), F.col("user_id").alias(f"{prefix}_id"),
         F.col("signup_ts").alias(f"{prefix}_signup"),
     )
@@ -128,8 +136,9 @@ def synth_transactions(keys: DataFrame, users: DataFrame, month: str = DEFAULT_C
     redraw = (first_pick == F.col("_s")) & (draws.uniform(seed, "self_transfer", k) < SELF_TRANSFER_REDRAW)
     ids = keys.select("transaction_id").filter(k.isNotNull()).distinct()
     picked = ids.withColumn("_s", sender).withColumn("_r", F.when(redraw, other).otherwise(first_pick))
-    senders = _indexed_users(users, "snd")
-    receivers = _indexed_users(users, "rcv").drop("rcv_signup")
+    indexed = indexed_users(users)
+    senders = _as(indexed, "snd")
+    receivers = _as(indexed, "rcv").drop("rcv_signup")
     joined = picked.join(senders, F.col("_s") == F.col("snd_idx")).join(receivers, F.col("_r") == F.col("rcv_idx"))
     created = plus_seconds(ts_literal(start), draws.uniform_int(seed, "created_offset", k, 0, span - 1))
     repaired = plus_seconds(F.col("snd_signup"), draws.uniform_int(seed, "repair_minutes", k, 1, 60) * 60)
@@ -156,7 +165,7 @@ def synth_app_events(keys: DataFrame, users: DataFrame, month: str = DEFAULT_CON
     k = F.col("event_id")
     ids = keys.select("event_id").filter(k.isNotNull()).distinct()
     picked = ids.withColumn("_u", F.floor(draws.uniform(seed, "user", k) * n).cast("long"))
-    indexed = _indexed_users(users, "usr").drop("usr_signup")
+    indexed = _as(indexed_users(users), "usr").drop("usr_signup")
     etype = draws.weighted_choice(seed, "event_type", k, EVENT_TYPES, EVENT_TYPE_WEIGHTS)
     page_pick = F.element_at(F.array(*[F.lit(p) for p in PAGES]),
                              (draws.uniform_int(seed, "page", k, 1, len(PAGES))).cast("int"))
