@@ -16,7 +16,13 @@ Z95 = 1.96
 
 def dau_forecast(daily: DataFrame, horizon: int = 7) -> DataFrame:
     """``daily`` has columns day, dau.  Returns day, dau_forecast, dau_lower
-    and dau_upper for the ``horizon`` days after the last day."""
+    and dau_upper for the ``horizon`` days after the last day.
+
+    The daily series (one row per day, however many events it summarises)
+    is checkpointed first, so the fit's scalar subqueries read it instead of
+    recomputing the events pipeline each time.
+    """
+    daily = daily.select("day", "dau").checkpoint()
     first = daily.agg(F.min("day")).scalar()
     last = daily.agg(F.max("day")).scalar()
     series = daily.select(

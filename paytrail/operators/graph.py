@@ -50,18 +50,27 @@ def small_star(edges: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(centre), "x", "m")
 
 
+def is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a centre ``a`` to a leaf ``b`` that has no
+    other edge and is no centre: then each star is a whole component and its
+    centre, the smaller end of every edge, is the component's least vertex."""
+    leaves = edges.groupBy("b").agg(F.count(F.lit(1)).alias("n"))
+    shared = leaves.filter(F.col("n") > 1).select("b").unionByName(
+        edges.select("b").join(edges.select(F.col("a").alias("b")), "b", "left_semi")
+    )
+    return shared.isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component) for every vertex of an undirected edge list
     ``a, b``; the component is its least vertex in byte-wise order."""
     current = _canonical(edges, "a", "b").checkpoint()
-    for _ in range(max_rounds):
-        nxt = small_star(large_star(current)).checkpoint()
-        if nxt.count() == current.count() and nxt.exceptAll(current).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not is_star_forest(current):
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = small_star(large_star(current)).checkpoint()
     nb = _neighbours(current)
     return nb.groupBy(F.col("u").alias("vertex")).agg(F.least(F.col("u"), F.min("v")).alias("component"))
 

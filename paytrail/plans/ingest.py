@@ -65,32 +65,53 @@ def import_bronze(spark: SparkSession, store: str, source_dir: str) -> bool:
 def append_upload_to_bronze(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
     """Loads every not-yet-loaded upload file into the store's Bronze tables.
 
-    Returns one row per upload file of a known kind: file_name,
-    target_table, data_lines, rows_loaded and rows_rejected, as recorded
-    when the file was loaded (also on re-runs, which load nothing).
+    Accepted rows go to their Bronze table, then rejected lines of all kinds
+    to the quarantine, then the files' figures to the ledger, which is what
+    marks them loaded.  Returns one row per upload file of a known kind:
+    file_name, target_table, data_lines, rows_loaded and rows_rejected, as
+    recorded when the file was loaded (also on re-runs, which load nothing).
     """
     ledger = try_read_parquet(spark, f"{store}/{LEDGER}")
     pending = lines
     if ledger is not None:
         pending = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+    # The kinds with pending files: at most three short strings.
+    kind_of = F.lit(None).cast("string")
     for kind in upload_csv.KINDS:
-        parsed = upload_csv.parse_upload(pending, kind)
+        kind_of = F.when(F.col("file_name").endswith(kind.suffix), F.lit(kind.suffix)).otherwise(kind_of)
+    waiting = {r[0] for r in pending.select(kind_of.alias("k")).filter(F.col("k").isNotNull()).distinct().collect()}
+    parsed_kinds = []
+    for kind in upload_csv.KINDS:
+        if kind.suffix not in waiting:
+            continue
+        # Kept in memory for the writes below; a lost block is simply parsed
+        # again from the same lines.
+        parsed = upload_csv.parse_upload(pending, kind).persist()
+        parsed_kinds.append((kind, parsed))
         accepted = upload_csv.accepted_rows(parsed, kind)
         write_loads(
             accepted.select(*kind.schema.fieldNames(), _load_id(F.col("file_name")).alias("load")),
             f"{store}/{kind.table}",
         )
-        write_loads(
-            upload_csv.rejected_lines(parsed).withColumn("load", _load_id(F.col("file_name"))),
-            f"{store}/{QUARANTINE}",
-        )
-        stats = upload_csv.file_stats(pending, parsed, kind)
-        write_loads(stats.withColumn("load", _load_id(F.col("file_name"))), f"{store}/{LEDGER}")
+    if parsed_kinds:
+        rejected = [upload_csv.rejected_lines(p) for _, p in parsed_kinds]
+        stats = [upload_csv.file_stats(pending, p, k) for k, p in parsed_kinds]
+        write_loads(_union(rejected).withColumn("load", _load_id(F.col("file_name"))), f"{store}/{QUARANTINE}")
+        write_loads(_union(stats).withColumn("load", _load_id(F.col("file_name"))), f"{store}/{LEDGER}")
+        for _, p in parsed_kinds:
+            p.unpersist()
     ledger = spark.read.parquet(f"{store}/{LEDGER}")
     batch = lines.select("file_name").distinct()
     return ledger.join(batch, "file_name").select(*LEDGER_COLUMNS)
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{QUARANTINE}").select("file_name", "line_no", "line", "reason")
 
