@@ -376,3 +376,11 @@ def dau_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outliers.transaction_amount_outliers(_silver_txns(_bronze(spark, tables_dir)))
+
+
+def daily_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.daily_status_mix(_silver_txns(_bronze(spark, tables_dir)))
+
+
+def daily_active_users_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.daily_active_users_by_platform(_active_events(_bronze(spark, tables_dir)))

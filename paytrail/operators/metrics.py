@@ -126,3 +126,25 @@ def approx_amount_quantiles(silver_txns: DataFrame, accuracy: int = 10000,
         F.col("n").cast("long").alias("n"),
         *[F.col("q")[i].cast(AMOUNT_TYPE).alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
     )
+
+
+def daily_status_mix(silver_txns: DataFrame) -> DataFrame:
+    """Per UTC day and status (as stored, spelling kept): clean transfer
+    count, exact volume and the status's share of that day's transfers, so
+    a rise in failed or reversed transfers shows on a health dashboard."""
+    per = silver_txns.groupBy(utc_date("created_ts").alias("day"), "status").agg(
+        F.count(F.lit(1)).alias("transfers"), F.sum("amount").cast(AMOUNT_TYPE).alias("volume")
+    )
+    per_day = per.groupBy(F.col("day").alias("_day")).agg(F.sum("transfers").alias("_total"))
+    return per.join(per_day, per.day == per_day._day).select(
+        "day", "status", F.col("transfers").cast("long"), "volume",
+        (F.col("transfers") / F.col("_total")).cast("double").alias("share"),
+    )
+
+
+def daily_active_users_by_platform(silver_events: DataFrame) -> DataFrame:
+    """Distinct users per UTC day and event platform (NULL platform as its
+    own group); a user active on two platforms counts on both."""
+    return silver_events.groupBy(utc_date("event_ts").alias("day"), "platform").agg(
+        F.count_distinct("user_id").alias("dau")
+    )

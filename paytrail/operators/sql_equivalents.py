@@ -467,6 +467,20 @@ SELECT d.day,
 FROM days d LEFT JOIN raw_v USING (day) LEFT JOIN raw_u USING (day) LEFT JOIN pay USING (day) LEFT JOIN act USING (day)
 """)
 
+DAILY_STATUS_MIX = _with("""
+, per AS (
+  SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, status, COUNT(*) AS transfers,
+         CAST(SUM(amount) AS DECIMAL(38,9)) AS volume
+  FROM silver_transactions GROUP BY 1, 2
+)
+SELECT day, status, transfers, volume, transfers / SUM(transfers) OVER (PARTITION BY day) AS share FROM per
+""")
+
+DAILY_ACTIVE_USERS_BY_PLATFORM = _with("""
+SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, platform, COUNT(DISTINCT user_id) AS dau
+FROM silver_app_events GROUP BY 1, 2
+""")
+
 BY_QUERY = {
     "silver_users": SILVER_USERS,
     "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
@@ -498,6 +512,8 @@ BY_QUERY = {
     "amount_histogram": AMOUNT_HISTOGRAM,
     "headline_metrics": HEADLINE_METRICS,
     "kpi_distortion_by_day": KPI_DISTORTION_BY_DAY,
+    "daily_status_mix": DAILY_STATUS_MIX,
+    "daily_active_users_by_platform": DAILY_ACTIVE_USERS_BY_PLATFORM,
     # Once a stream has processed all input, it holds the batch result.
     "stream_silver_app_events": SILVER_APP_EVENTS,
     "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,
