@@ -172,6 +172,29 @@ def within_lifetime(
     return joined
 
 
+def with_lifetime_flag(facts: DataFrame, users: DataFrame, key: str, ts: str, name: str,
+                       strict_null_flag: bool = False) -> DataFrame:
+    """Adds boolean ``name``: some user row admits the fact row's time
+    (signed up, not deleted before it).
+
+    An EXISTS subquery, which Spark plans as one existence join that keeps
+    every fact row exactly once.  The fact's key and time are exposed under
+    names of their own first, so the subquery's outer references cannot
+    resolve to the user table's columns of the same name.
+    """
+    fk, ft = "_exists_key", "_exists_ts"
+    side = _lifetime_side(users)
+    deleted = F.coalesce(F.col("_u_deleted"), F.lit(strict_null_flag))
+    outer_ts = F.col(ft).outer()
+    cond = (
+        (F.col("_u_id") == F.col(fk).outer())
+        & (outer_ts >= F.col("_u_signup"))
+        & ~(deleted & F.col("_u_deleted_ts").isNotNull() & (outer_ts > F.col("_u_deleted_ts")))
+    )
+    flagged = facts.withColumn(fk, F.col(key)).withColumn(ft, F.col(ts))
+    return flagged.withColumn(name, side.where(cond).exists()).drop(fk, ft)
+
+
 # ---------------------------------------------------------------- facts
 
 def silver_transactions(txns: DataFrame, users: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -173,15 +173,10 @@ def event_rule_flags(events: DataFrame, silver_users_df: DataFrame) -> DataFrame
     firsts = first_signups(silver_users_df).select(
         F.col("id").alias("_f_id"), F.col("first_signup").alias("_f_first")
     )
-    base = events.join(_id_counts(events, "event_id"), F.col("event_id") == F.col("_dup_id"), "left") \
-        .join(firsts, F.col("user_id") == F.col("_f_id"), "left")
-    timed = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()
-    lived = clean.within_lifetime(base.filter(timed), silver_users_df, "user_id", "event_ts", "left_semi")
-    unlived = clean.within_lifetime(base.filter(timed), silver_users_df, "user_id", "event_ts", "left_anti")
-    flagged = (
-        lived.withColumn("_alive", F.lit(True))
-        .unionByName(unlived.withColumn("_alive", F.lit(False)))
-        .unionByName(base.filter(~timed).withColumn("_alive", F.lit(False)))
+    flagged = clean.with_lifetime_flag(
+        events.join(_id_counts(events, "event_id"), F.col("event_id") == F.col("_dup_id"), "left")
+        .join(firsts, F.col("user_id") == F.col("_f_id"), "left"),
+        silver_users_df, "user_id", "event_ts", "_alive",
     )
     known = F.col("_f_id").isNotNull()
     ts = F.col("event_ts")

@@ -29,6 +29,22 @@ def test_no_python_in_plans(spark, sf0001, name):
         assert marker not in text, (name, marker)
 
 
+@pytest.mark.parametrize("name", ALL_BATCH + ["anomaly_rates_daily", "payment_graph_components"])
+def test_no_pairs_of_all_rows(spark, sf0001, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in text, (name, marker)
+
+
+def test_event_flags_use_one_existence_join(spark, sf0001):
+    text = plan(jobs.event_rejects(spark, sf0001))
+    assert "ExistenceJoin" in text and "LeftAnti" not in text
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     text = plan(jobs.raw_daily_active_users(spark, sf0001))
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_ts)]" in text
