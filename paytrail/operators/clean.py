@@ -258,21 +258,28 @@ def window_side(ts: Column, month: str) -> Column:
     )
 
 
+def reporting_window(df: DataFrame, ts: str, month: str = DEFAULT_CONFIG.month, mode: str = "keep") -> DataFrame:
+    """The reporting-month rule on any table: ``mode="keep"`` keeps rows with
+    month start <= ts < next month's start (UTC); ``mode="flag"`` keeps every
+    row and adds ``in_month`` and ``window_side`` (before, inside, after)."""
+    start, end = month_bounds(month)
+    col = F.col(ts)
+    if mode == "keep":
+        return df.filter((col >= ts_literal(start)) & (col < ts_literal(end)))
+    if mode == "flag":
+        side = window_side(col, month)
+        return df.select("*", (side == F.lit("inside")).alias("in_month"), side.alias("window_side"))
+    raise ValueError(f"unknown mode {mode!r}")
+
+
 def transactions_in_reporting_month(silver_txns: DataFrame, month: str = DEFAULT_CONFIG.month) -> DataFrame:
     """Clean transactions with month start <= created_ts < next month's start (UTC)."""
-    start, end = month_bounds(month)
-    ts = F.col("created_ts")
-    return silver_txns.filter((ts >= ts_literal(start)) & (ts < ts_literal(end)))
+    return reporting_window(silver_txns.select(*TRANSACTION_COLUMNS), "created_ts", month, "keep")
 
 
 def transactions_window_flags(silver_txns: DataFrame, month: str = DEFAULT_CONFIG.month) -> DataFrame:
     """Flag each clean transaction as before, inside or after the month."""
-    side = window_side(F.col("created_ts"), month)
-    return silver_txns.select(
-        *TRANSACTION_COLUMNS,
-        (side == F.lit("inside")).alias("in_month"),
-        side.alias("window_side"),
-    )
+    return reporting_window(silver_txns.select(*TRANSACTION_COLUMNS), "created_ts", month, "flag")
 
 
 def revalidate(silver_users_df: DataFrame, silver_txns: DataFrame, silver_events: DataFrame,

@@ -31,27 +31,75 @@ def _rows(table: str, pairs: list[tuple[str, Column]]) -> list[Column]:
     return [F.stack(F.lit(len(pairs)), *args).alias("table_name", "anomaly_type", "bad_rows")]
 
 
-def anomaly_report(users: DataFrame, txns: DataFrame, events: DataFrame,
-                   cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Six rows (table_name, anomaly_type, bad_rows), sorted."""
+def row_counts(users: DataFrame, txns: DataFrame, events: DataFrame) -> DataFrame:
+    """One 'total_rows' row per Bronze table, the count in ``bad_rows``."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(*_rows(table, [("total_rows", F.col("n"))]))
+        for table, df in [("users", users), ("transactions", txns), ("app_events", events)]
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def txn_invalid_amount(txns: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Transactions with ``amount <= lo`` or ``amount > hi``; NULL amounts do not count."""
+    return txns.agg(
+        F.count_if(F.coalesce(clean.invalid_amount(F.col("amount"), cfg), F.lit(False))).alias("n")
+    ).select(*_rows("transactions", [(INVALID_AMOUNT_LABEL, F.col("n"))]))
+
+
+def _party_weights(txns: DataFrame, users: DataFrame) -> DataFrame:
+    """Transactions with the number of user rows matching each party."""
     per_user = user_row_counts(users)
     snd = per_user.select(F.col("id").alias("_s_id"), F.col("rows").alias("_s_rows"))
     rcv = per_user.select(F.col("id").alias("_r_id"), F.col("rows").alias("_r_rows"))
-    t = (
+    return (
         txns.join(snd, F.col("sender_user_id") == F.col("_s_id"), "left")
         .join(rcv, F.col("receiver_user_id") == F.col("_r_id"), "left")
     )
+
+
+def _unknown_party_weight() -> Column:
+    """For a row with an unknown (or NULL) party: the number of user rows
+    matching the other party, at least one; else NULL."""
     unknown = F.col("_s_rows").isNull() | F.col("_r_rows").isNull()
-    weight = F.coalesce("_s_rows", F.lit(1)) * F.coalesce("_r_rows", F.lit(1))
-    t_agg = t.agg(
+    return F.when(unknown, F.coalesce("_s_rows", F.lit(1)) * F.coalesce("_r_rows", F.lit(1)))
+
+
+def txn_unknown_users(txns: DataFrame, users: DataFrame) -> DataFrame:
+    """Transactions whose sender or receiver is NULL or matches no user row,
+    counted once per user row matching the other party (left-join semantics),
+    computed from per-user row counts so no transaction row is repeated."""
+    return _party_weights(txns, users).agg(
+        F.coalesce(F.sum(_unknown_party_weight()), F.lit(0)).alias("n")
+    ).select(*_rows("transactions", [(UNKNOWN_PARTY_LABEL, F.col("n"))]))
+
+
+def evt_unknown_user(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Events whose non-NULL user matches no user row."""
+    known = users.filter(F.col("user_id").isNotNull()).select("user_id")
+    return events.filter(F.col("user_id").isNotNull()).join(known, "user_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(*_rows("app_events", [(UNKNOWN_EVENT_USER_LABEL, F.col("n"))]))
+
+
+def anomaly_report(users: DataFrame, txns: DataFrame, events: DataFrame,
+                   cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Six rows (table_name, anomaly_type, bad_rows), sorted.
+
+    The per-table counts share their scans: one pass over transactions gives
+    the row count, the invalid amounts and the unknown parties, and one pass
+    over events gives the row count and the unknown users.
+    """
+    t_agg = _party_weights(txns, users).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.coalesce(clean.invalid_amount(F.col("amount"), cfg), F.lit(False))).alias("invalid"),
-        F.coalesce(F.sum(F.when(unknown, weight)), F.lit(0)).alias("unknown"),
+        F.coalesce(F.sum(_unknown_party_weight()), F.lit(0)).alias("unknown"),
     ).select(*_rows("transactions", [
         ("total_rows", F.col("total")),
         (INVALID_AMOUNT_LABEL, F.col("invalid")),
         (UNKNOWN_PARTY_LABEL, F.col("unknown")),
     ]))
+    per_user = user_row_counts(users)
     e = events.join(per_user, F.col("user_id") == F.col("id"), "left")
     e_agg = e.agg(
         F.count(F.lit(1)).alias("total"),

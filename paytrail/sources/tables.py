@@ -65,3 +65,20 @@ UPLOAD_LINES = T.StructType(
 def read_upload_lines(spark: SparkSession, base: str) -> DataFrame:
     """Uploaded CSV files stored one row per line: file_name, line_no, line."""
     return read_table(spark, base, "upload_lines", UPLOAD_LINES)
+
+
+def create_bronze(spark: SparkSession, database: str) -> list[str]:
+    """Creates (or replaces) the three empty, typed Bronze tables in a
+    catalog database and returns their qualified names."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for name, schema in (schemas.BRONZE[t] for t in ("users", "transactions", "app_events")):
+        qualified = f"`{database}`.`{name}`"
+        spark.createDataFrame([], schema).write.mode("overwrite").format("parquet").saveAsTable(qualified)
+        names.append(f"{database}.{name}")
+    return names
+
+
+def scan_layer(spark: SparkSession, name: str) -> DataFrame:
+    """A named table or view of any layer from the catalog."""
+    return spark.table(name)
