@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.operators import clean, faults, forecast, graph, metrics, outliers, profile, rejects, reports, synth
+from paytrail.operators import (clean, faults, forecast, graph, metrics, outliers, profile, rejects, reports, sessions,
+                                synth)
 from paytrail.plans import faulty, ingest, medallion, report, views
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
@@ -384,3 +385,19 @@ def daily_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_active_users_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.daily_active_users_by_platform(_active_events(_bronze(spark, tables_dir)))
+
+
+def user_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.activity_sessions(_active_events(_bronze(spark, tables_dir)))
+
+
+def party_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.party_concentration(_silver_txns(_bronze(spark, tables_dir)))
+
+
+def reconcile_bronze_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rejects.reconcile_by_day(*_bronze(spark, tables_dir))
+
+
+def user_record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.user_record_conflicts(_bronze(spark, tables_dir).users)

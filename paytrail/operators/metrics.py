@@ -8,7 +8,7 @@ half away from zero to 9 decimals, the scale of the amounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
@@ -148,3 +148,54 @@ def daily_active_users_by_platform(silver_events: DataFrame) -> DataFrame:
     return silver_events.groupBy(utc_date("event_ts").alias("day"), "platform").agg(
         F.count_distinct("user_id").alias("dau")
     )
+
+
+def party_concentration(silver_txns: DataFrame, top_k: int = 10,
+                        cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per UTC day and side (sender or receiver): how much of the day's clean
+    succeeded volume and transfers the ``top_k`` busiest accounts take.
+
+    Accounts rank by volume, then transfers, then id, so exactly
+    ``min(top_k, parties)`` are counted.  Columns: day, side, top_k,
+    parties, top_party_ids (in rank order), top_volume, volume,
+    volume_share, top_transfers, transfers, transfer_share.
+
+    The ranking keeps ``rank <= top_k`` per (day, side), which Spark turns
+    into a per-task group limit ahead of the shuffle, so each map task sends
+    at most ``top_k`` accounts per day and side to the ranking task.
+    """
+    sides = succeeded(silver_txns, cfg).select(
+        utc_date("created_ts").alias("day"), "amount",
+        F.stack(F.lit(2), F.lit("sender"), F.col("sender_user_id"),
+                F.lit("receiver"), F.col("receiver_user_id")).alias("side", "party"),
+    )
+    per_party = sides.groupBy("day", "side", "party").agg(
+        F.sum("amount").alias("p_volume"), F.count(F.lit(1)).alias("p_transfers")
+    )
+    totals = per_party.groupBy("day", "side").agg(
+        F.count(F.lit(1)).alias("parties"),
+        F.sum("p_volume").alias("volume"),
+        F.sum("p_transfers").alias("transfers"),
+    )
+    rank_order = Window.partitionBy("day", "side").orderBy(
+        F.col("p_volume").desc(), F.col("p_transfers").desc(), F.col("party").asc()
+    )
+    top = (
+        per_party.withColumn("rank", F.row_number().over(rank_order))
+        .filter(F.col("rank") <= F.lit(top_k))
+        .groupBy(F.col("day").alias("_day"), F.col("side").alias("_side"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", "party"))).alias("_ranked"),
+            F.sum("p_volume").alias("top_volume"),
+            F.sum("p_transfers").alias("top_transfers"),
+        )
+    )
+    joined = totals.join(top, (totals.day == top._day) & (totals.side == top._side))
+    return joined.select(
+        "day", "side", F.lit(top_k).alias("top_k"), F.col("parties").cast("long"),
+        F.transform("_ranked", lambda r: r["party"]).alias("top_party_ids"),
+        F.col("top_volume").cast(AMOUNT_TYPE), F.col("volume").cast(AMOUNT_TYPE),
+        (F.col("top_volume") / F.col("volume")).cast("double").alias("volume_share"),
+        F.col("top_transfers").cast("long"), F.col("transfers").cast("long"),
+        (F.col("top_transfers") / F.col("transfers")).cast("double").alias("transfer_share"),
+    )

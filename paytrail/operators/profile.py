@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytrail import schemas
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
@@ -264,3 +265,43 @@ def anomaly_rates_daily(users: DataFrame, txns: DataFrame, events: DataFrame,
     t = _daily_rates(transaction_rule_flags(txns, su, cfg), "transactions", "created_ts", TXN_RULES)
     e = _daily_rates(event_rule_flags(events, su), "app_events", "event_ts", EVENT_RULES)
     return t.unionByName(e)
+
+
+# Bronze user columns compared across the rows of one user id, and how a
+# value is written: times as ISO-8601 UTC with microseconds.
+USER_CONFLICT_COLUMNS = ["signup_ts", "country", "kyc_status", "device_os", "is_deleted", "deleted_ts"]
+_TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def _as_text(df: DataFrame, name: str) -> Column:
+    col = F.col(name)
+    if isinstance(df.schema[name].dataType, T.TimestampType):
+        return F.date_format(col, _TS_TEXT)
+    return col.cast("string")
+
+
+def user_record_conflicts(users: DataFrame) -> DataFrame:
+    """Where repeated rows of one user id disagree: one row per (user_id,
+    column_name, value) for each column holding two or more distinct values
+    (NULL counts as a value) across that id's Bronze rows, with ``rows``
+    (rows of the id with that value) and ``id_rows`` (all rows of the id).
+
+    This is the input to a user-dedup decision: ids whose rows agree
+    everywhere are plain copies, the others need a rule.  The rows are
+    unpivoted and counted per (id, column, value) with a map-side combine;
+    a hot id is never gathered in one task, and the listing is long (one row
+    per distinct value) rather than an unbounded array per id.
+    """
+    args = []
+    for name in USER_CONFLICT_COLUMNS:
+        args += [F.lit(name), _as_text(users, name)]
+    long = users.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.stack(F.lit(len(USER_CONFLICT_COLUMNS)), *args).alias("column_name", "value")
+    )
+    per_value = long.groupBy("user_id", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    per_column = per_value.groupBy(F.col("user_id").alias("_u"), F.col("column_name").alias("_c")).agg(
+        F.count(F.lit(1)).alias("_values"), F.sum("rows").alias("id_rows")
+    ).filter(F.col("_values") >= 2)
+    return per_value.join(
+        per_column, (per_value.user_id == per_column._u) & (per_value.column_name == per_column._c)
+    ).select("user_id", "column_name", "value", F.col("rows").cast("long"), F.col("id_rows").cast("long"))

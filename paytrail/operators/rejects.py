@@ -15,6 +15,7 @@ from paytrail.config import DEFAULT_CONFIG, PipelineConfig
 from paytrail.operators import clean
 from paytrail.operators.profile import event_rule_flags
 from paytrail.operators.users_index import first_signups
+from paytrail.functions.time import utc_date
 
 
 def user_reject_reason() -> F.Column:
@@ -137,3 +138,75 @@ def reject_reason_counts(users: DataFrame, txns: DataFrame, events: DataFrame,
         .select("table_name", "reason", F.col("n").cast("long").alias("rejected_rows"),
                 F.col("bronze_rows").cast("long"))
     )
+
+
+def _tally(df: DataFrame, table: str, ts: str, *, reason=None, bronze=0, kept=0, silver=0, rejected=0) -> DataFrame:
+    """Signed contributions (table_name, day, reason, bronze, kept, silver, rejected)."""
+    def n(v):
+        return (v if isinstance(v, F.Column) else F.lit(v)).cast("long")
+    return df.select(
+        F.lit(table).alias("table_name"), utc_date(ts).alias("day"),
+        (reason if reason is not None else F.lit(None).cast("string")).alias("reason"),
+        n(bronze).alias("bronze"), n(kept).alias("kept"), n(silver).alias("silver"), n(rejected).alias("rejected"),
+    )
+
+
+def reconcile_by_day(users: DataFrame, txns: DataFrame, events: DataFrame,
+                     cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per table and UTC day of the row's own time (NULL for a NULL time):
+    Bronze rows, the Bronze rows that reach Silver (``kept_rows``), the rows
+    Silver drops (``rejected_rows``, and per first failing rule in
+    ``rejected_by_reason``), the Silver rows produced (``silver_rows``, more
+    than ``kept_rows`` where repeated user ids multiply fact rows), and
+    ``balanced``: every Bronze row is either kept or rejected.
+
+    Every figure arrives as a signed contribution keyed by (table, day,
+    reason) and one aggregation adds them up; superseded transactions are
+    the rows with an id minus the chosen versions, so no row numbering or
+    sort of an id group is needed.
+    """
+    su = clean.silver_users(users)
+    u_reason = user_reject_reason()
+    parts = [
+        _tally(users, "users", "signup_ts", reason=u_reason, bronze=1,
+               kept=F.when(u_reason.isNull(), 1).otherwise(0), silver=F.when(u_reason.isNull(), 1).otherwise(0),
+               rejected=F.when(u_reason.isNotNull(), 1).otherwise(0)),
+    ]
+
+    has_id = F.col("transaction_id").isNotNull()
+    parts.append(_tally(
+        txns, "transactions", "created_ts", bronze=1,
+        reason=F.when(has_id, F.lit("superseded")).otherwise(F.lit("missing_transaction_id")), rejected=1,
+    ))
+    versions = _version_reason(clean.latest_transaction_versions(txns), su, cfg)
+    v_kept = F.col("reason").isNull()
+    parts.append(_tally(versions, "transactions", "created_ts", reason=F.col("reason"),
+                        kept=F.when(v_kept, 1).otherwise(0), rejected=F.when(v_kept, 0).otherwise(1)))
+    parts.append(_tally(versions, "transactions", "created_ts", reason=F.lit("superseded"), rejected=-1))
+    parts.append(_tally(clean.silver_transactions(txns, su), "transactions", "created_ts", silver=1))
+
+    e_reason = event_reject_reason()
+    flags = event_rule_flags(events, su)
+    parts.append(_tally(flags, "app_events", "event_ts", reason=e_reason, bronze=1,
+                        kept=F.when(e_reason.isNull(), 1).otherwise(0),
+                        rejected=F.when(e_reason.isNotNull(), 1).otherwise(0)))
+    parts.append(_tally(clean.silver_app_events(events, su), "app_events", "event_ts", silver=1))
+
+    tallies = parts[0]
+    for p in parts[1:]:
+        tallies = tallies.unionByName(p)
+    per_reason = tallies.groupBy("table_name", "day", "reason").agg(
+        *[F.sum(c).alias(c) for c in ("bronze", "kept", "silver", "rejected")]
+    )
+    counted = F.col("reason").isNotNull() & (F.col("rejected") > 0)
+    per_day = per_reason.groupBy("table_name", "day").agg(
+        F.sum("bronze").alias("bronze_rows"), F.sum("kept").alias("kept_rows"),
+        F.sum("rejected").alias("rejected_rows"), F.sum("silver").alias("silver_rows"),
+        F.map_from_entries(F.collect_list(F.when(counted, F.struct("reason", "rejected")))).alias("rejected_by_reason"),
+    )
+    return per_day.select(
+        "table_name", "day", *[F.col(c).cast("long") for c in ("bronze_rows", "kept_rows", "rejected_rows",
+                                                                  "silver_rows")],
+        "rejected_by_reason",
+        (F.col("bronze_rows") == F.col("kept_rows") + F.col("rejected_rows")).alias("balanced"),
+    )

@@ -481,6 +481,122 @@ SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, platform, COUNT(DISTINC
 FROM silver_app_events GROUP BY 1, 2
 """)
 
+# Each Bronze event that reaches Silver, once, then sessions split on gaps
+# of more than 30 minutes by a plain window over each user's events.
+USER_ACTIVITY_SESSIONS = _with(f"""
+, active AS (
+  SELECT e.user_id, e.event_ts FROM bronze_app_events e
+  WHERE e.event_id IS NOT NULL AND e.event_ts IS NOT NULL AND e.event_type IS NOT NULL
+    AND e.user_id IS NOT NULL AND {_EVENT_LIVED}
+),
+gaps AS (
+  SELECT user_id, event_ts,
+    CASE WHEN LAG(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) IS NULL
+           OR event_ts - LAG(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) > INTERVAL 30 MINUTE
+         THEN 1 ELSE 0 END AS starts
+  FROM active
+),
+numbered AS (
+  SELECT user_id, event_ts,
+    SUM(starts) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS session_index
+  FROM gaps
+)
+SELECT user_id, CAST(session_index AS BIGINT), MIN(event_ts), MAX(event_ts), COUNT(*),
+       (epoch_us(MAX(event_ts)) - epoch_us(MIN(event_ts))) / 1000000.0
+FROM numbered GROUP BY user_id, session_index
+""")
+
+PARTY_CONCENTRATION = _with("""
+, ok AS (
+  SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, sender_user_id, receiver_user_id, amount
+  FROM silver_transactions WHERE status = 'succeeded'
+),
+sides AS (
+  SELECT day, 'sender' AS side, sender_user_id AS party, amount FROM ok
+  UNION ALL
+  SELECT day, 'receiver', receiver_user_id, amount FROM ok
+),
+per_party AS (
+  SELECT day, side, party, SUM(amount) AS v, COUNT(*) AS n FROM sides GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY day, side ORDER BY v DESC, n DESC, party ASC) AS rk
+  FROM per_party
+)
+SELECT day, side, 10, COUNT(*),
+       list(party ORDER BY rk) FILTER (WHERE rk <= 10),
+       CAST(SUM(v) FILTER (WHERE rk <= 10) AS DECIMAL(38,9)), CAST(SUM(v) AS DECIMAL(38,9)),
+       CAST(SUM(v) FILTER (WHERE rk <= 10) AS DOUBLE) / CAST(SUM(v) AS DOUBLE),
+       SUM(n) FILTER (WHERE rk <= 10), SUM(n),
+       SUM(n) FILTER (WHERE rk <= 10) / SUM(n)
+FROM ranked GROUP BY day, side
+""")
+
+# Every Bronze row labelled with its first failing rule (NULL when kept),
+# counted per table and day next to the Silver rows of that day.
+RECONCILE_BRONZE_SILVER = _with("," + _NUMBERED_TXNS + f"""
+, labelled AS (
+  SELECT 'users' AS table_name, CAST(signup_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+    CASE WHEN user_id IS NULL THEN 'missing_user_id' WHEN signup_ts IS NULL THEN 'missing_signup_ts' END AS reason
+  FROM bronze_users
+  UNION ALL
+  SELECT 'transactions', CAST(created_ts AT TIME ZONE 'UTC' AS DATE),
+    CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
+         WHEN rn > 1 THEN 'superseded'
+         ELSE {_TXN_VERSION_REASON} END
+  FROM numbered t
+  UNION ALL
+  SELECT 'app_events', CAST(event_ts AT TIME ZONE 'UTC' AS DATE), CASE
+    WHEN e.event_id IS NULL OR e.event_ts IS NULL OR e.event_type IS NULL OR e.user_id IS NULL THEN 'missing_field'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id) THEN 'unknown_user'
+    WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id AND u.signup_ts <= e.event_ts) THEN 'before_signup'
+    WHEN NOT {_EVENT_LIVED} THEN 'after_deletion'
+  END
+  FROM bronze_app_events e
+),
+per_reason AS (
+  SELECT table_name, day, reason, COUNT(*) AS n FROM labelled GROUP BY ALL
+),
+produced AS (
+  SELECT 'users' AS table_name, CAST(signup_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS silver_rows
+  FROM silver_users GROUP BY ALL
+  UNION ALL
+  SELECT 'transactions', CAST(created_ts AT TIME ZONE 'UTC' AS DATE), COUNT(*) FROM silver_transactions GROUP BY ALL
+  UNION ALL
+  SELECT 'app_events', CAST(event_ts AT TIME ZONE 'UTC' AS DATE), COUNT(*) FROM silver_app_events GROUP BY ALL
+),
+per_day AS (
+  SELECT table_name, day, SUM(n) AS bronze_rows,
+    COALESCE(SUM(n) FILTER (WHERE reason IS NULL), 0) AS kept_rows,
+    COALESCE(SUM(n) FILTER (WHERE reason IS NOT NULL), 0) AS rejected_rows,
+    COALESCE(map_from_entries(list((reason, n)) FILTER (WHERE reason IS NOT NULL)), MAP {{}}) AS by_reason
+  FROM per_reason GROUP BY ALL
+)
+SELECT d.table_name, d.day, d.bronze_rows, d.kept_rows, d.rejected_rows, COALESCE(p.silver_rows, 0),
+       d.by_reason, d.bronze_rows = d.kept_rows + d.rejected_rows
+FROM per_day d LEFT JOIN produced p ON p.table_name = d.table_name AND p.day IS NOT DISTINCT FROM d.day
+""")
+
+USER_RECORD_CONFLICTS = """
+WITH long AS (
+  SELECT user_id, 'signup_ts' AS column_name, strftime(signup_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS value
+  FROM bronze_users WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, 'country', country FROM bronze_users WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, 'kyc_status', kyc_status FROM bronze_users WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, 'device_os', device_os FROM bronze_users WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, 'is_deleted', CAST(is_deleted AS VARCHAR) FROM bronze_users WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, 'deleted_ts', strftime(deleted_ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')
+  FROM bronze_users WHERE user_id IS NOT NULL
+),
+per_value AS (
+  SELECT user_id, column_name, value, COUNT(*) AS rows FROM long GROUP BY ALL
+)
+SELECT user_id, column_name, value, rows,
+       SUM(rows) OVER (PARTITION BY user_id, column_name) AS id_rows
+FROM per_value
+QUALIFY COUNT(*) OVER (PARTITION BY user_id, column_name) >= 2
+"""
+
 BY_QUERY = {
     "silver_users": SILVER_USERS,
     "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
@@ -514,6 +630,10 @@ BY_QUERY = {
     "kpi_distortion_by_day": KPI_DISTORTION_BY_DAY,
     "daily_status_mix": DAILY_STATUS_MIX,
     "daily_active_users_by_platform": DAILY_ACTIVE_USERS_BY_PLATFORM,
+    "user_activity_sessions": USER_ACTIVITY_SESSIONS,
+    "party_concentration": PARTY_CONCENTRATION,
+    "reconcile_bronze_silver": RECONCILE_BRONZE_SILVER,
+    "user_record_conflicts": USER_RECORD_CONFLICTS,
     # Once a stream has processed all input, it holds the batch result.
     "stream_silver_app_events": SILVER_APP_EVENTS,
     "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,

@@ -29,6 +29,10 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.quantize(decimal.Decimal("0.000000001"), context=decimal.Context(prec=60))
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     return v
 
 
