@@ -401,3 +401,7 @@ def reconcile_bronze_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.user_record_conflicts(_bronze(spark, tables_dir).users)
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_funnel(_active_events(_bronze(spark, tables_dir)))

@@ -597,6 +597,41 @@ FROM per_value
 QUALIFY COUNT(*) OVER (PARTITION BY user_id, column_name) >= 2
 """
 
+# Sessions as above; each step is the earliest event of its type at or
+# after the step before it, per session, counted per day of session start.
+SESSION_FUNNEL = _with(f"""
+, active AS (
+  SELECT e.user_id, e.event_ts, e.event_type FROM bronze_app_events e
+  WHERE e.event_id IS NOT NULL AND e.event_ts IS NOT NULL AND e.event_type IS NOT NULL
+    AND e.user_id IS NOT NULL AND {_EVENT_LIVED}
+),
+gaps AS (
+  SELECT *, CASE WHEN LAG(event_ts) OVER w IS NULL OR event_ts - LAG(event_ts) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS starts
+  FROM active WINDOW w AS (PARTITION BY user_id ORDER BY event_ts)
+),
+tagged AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS s FROM gaps
+),
+sess AS (SELECT user_id, s, MIN(event_ts) AS session_start FROM tagged GROUP BY ALL),
+s1 AS (SELECT user_id, s, MIN(event_ts) AS t1 FROM tagged WHERE event_type = 'login' GROUP BY ALL),
+s2 AS (
+  SELECT t.user_id, t.s, MIN(t.event_ts) AS t2 FROM tagged t JOIN s1 USING (user_id, s)
+  WHERE t.event_type = 'p2p_initiate' AND t.event_ts >= s1.t1 GROUP BY ALL
+),
+s3 AS (
+  SELECT t.user_id, t.s, MIN(t.event_ts) AS t3 FROM tagged t JOIN s2 USING (user_id, s)
+  WHERE t.event_type = 'p2p_confirm' AND t.event_ts >= s2.t2 GROUP BY ALL
+),
+per_day AS (
+  SELECT CAST(session_start AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS sessions,
+         COUNT(t1) AS a, COUNT(t2) AS b, COUNT(t3) AS c
+  FROM sess LEFT JOIN s1 USING (user_id, s) LEFT JOIN s2 USING (user_id, s) LEFT JOIN s3 USING (user_id, s)
+  GROUP BY ALL
+)
+SELECT day, sessions, a, b, c, CASE WHEN a > 0 THEN c / a END FROM per_day
+""")
+
 BY_QUERY = {
     "silver_users": SILVER_USERS,
     "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
@@ -634,6 +669,7 @@ BY_QUERY = {
     "party_concentration": PARTY_CONCENTRATION,
     "reconcile_bronze_silver": RECONCILE_BRONZE_SILVER,
     "user_record_conflicts": USER_RECORD_CONFLICTS,
+    "session_funnel": SESSION_FUNNEL,
     # Once a stream has processed all input, it holds the batch result.
     "stream_silver_app_events": SILVER_APP_EVENTS,
     "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,

@@ -23,6 +23,9 @@ def monthly_report_datasets(spark: SparkSession, bronze: Bronze, root: str,
         "amount_histogram": reports.amount_histogram(bronze.transactions, cfg=cfg),
         "headline_metrics": reports.headline_metrics(bronze.transactions, bronze.app_events, cfg),
     }
-    counts = {name: store.write(name, run, df.coalesce(1)).count() for name, df in datasets.items()}
+    # Each dataset is a few hundred rows at most (days, bins, one headline row):
+    # one file each.  repartition, not coalesce, so the aggregations above it
+    # keep their parallelism and only the finished rows meet in one task.
+    counts = {name: store.write(name, run, df.repartition(1)).count() for name, df in datasets.items()}
     store.commit(run, counts)
     return store.summary(run).withColumnRenamed("table_name", "dataset")

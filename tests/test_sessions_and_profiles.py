@@ -1,6 +1,7 @@
-"""Activity sessions against a direct walk over sorted events, account
-concentration against a direct ranking, the per-day reconciliation against
-the reject counts, and user-record conflicts on hand-built rows."""
+"""Activity sessions and the session funnel against direct walks over sorted
+events, account concentration against a direct ranking, the per-day
+reconciliation against the reject counts, and user-record conflicts on
+hand-built rows."""
 
 from __future__ import annotations
 
@@ -120,3 +121,59 @@ def test_user_record_conflicts(spark):
         ("u1", "kyc_status", "approved", 1, 3), ("u1", "kyc_status", "pending", 2, 3),
         ("u1", "is_deleted", "false", 2, 3), ("u1", "is_deleted", None, 1, 3),
     }
+
+
+FUNNEL_EVENTS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("event_ts", T.TimestampType()),
+                              T.StructField("event_type", T.StringType())])
+
+
+def walk_funnel(rows, steps=("login", "p2p_initiate", "p2p_confirm"), gap_minutes=30):
+    """Funnel by walking each session's events in time order."""
+    by_user = defaultdict(list)
+    for user, ts, kind in rows:
+        if user is not None and ts is not None:
+            by_user[user].append((ts, kind))
+    per_day = defaultdict(lambda: [0] * (len(steps) + 1))
+    gap = dt.timedelta(minutes=gap_minutes)
+    for events in by_user.values():
+        events.sort(key=lambda e: e[0])
+        cut, current = [], [events[0]]
+        for prev, ev in zip(events, events[1:]):
+            if ev[0] - prev[0] > gap:
+                cut.append(current)
+                current = []
+            current.append(ev)
+        cut.append(current)
+        for sess in cut:
+            counts = per_day[sess[0][0].date()]
+            counts[0] += 1
+            done, last = 0, None
+            while done < len(steps):
+                later = [ts for ts, kind in sess if kind == steps[done] and (last is None or ts >= last)]
+                if not later:
+                    break
+                last, done = min(later), done + 1
+            for i in range(done):
+                counts[i + 1] += 1
+    return {(day, *c, (c[-1] / c[1]) if c[1] else None) for day, c in per_day.items()}
+
+
+def test_session_funnel_against_walk(spark):
+    t0 = dt.datetime(2026, 1, 5, 10, 0, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        ("a", t0, "login"), ("a", t0 + 5 * m, "p2p_initiate"), ("a", t0 + 6 * m, "p2p_confirm"),   # full path
+        ("b", t0, "p2p_confirm"), ("b", t0 + m, "login"), ("b", t0 + 2 * m, "p2p_initiate"),     # confirm too early
+        ("c", t0, "login"), ("c", t0, "p2p_initiate"), ("c", t0, "p2p_confirm"),                   # all at one time
+        ("d", t0, "login"), ("d", t0 + 31 * m, "p2p_initiate"),                                    # next session
+        ("e", t0, "page_view"), ("e", t0 + m, "Login"),                                             # no exact step
+        ("f", t0 + 30 * m, "p2p_initiate"), ("f", t0 + 60 * m, "login"), ("f", None, "login"),
+    ]
+    got = {tuple(r) for r in sessions.session_funnel(spark.createDataFrame(rows, FUNNEL_EVENTS)).collect()}
+    assert got == walk_funnel(rows)
+    rng = random.Random(11)
+    kinds = ["login", "p2p_initiate", "p2p_confirm", "page_view"]
+    rows = [(f"u{rng.randrange(30)}", t0 + dt.timedelta(seconds=rng.randrange(3 * 86400)), rng.choice(kinds))
+            for _ in range(2500)]
+    got = {tuple(r) for r in sessions.session_funnel(spark.createDataFrame(rows, FUNNEL_EVENTS)).collect()}
+    assert got == walk_funnel(rows)
