@@ -2,8 +2,9 @@
 
 The model is a least-squares linear trend in the day number plus a mean
 weekday effect of the residuals; the band is +-1.96 standard deviations of
-what remains.  The fit uses only aggregates over the daily series, so it is
-a handful of one-row scalar subqueries however long the history is.
+what remains.  The fit uses only aggregates over the daily series (one row
+per day, however many events it summarises): a few one-row results,
+whatever the length of the history.
 """
 
 from __future__ import annotations
@@ -19,39 +20,38 @@ def dau_forecast(daily: DataFrame, horizon: int = 7) -> DataFrame:
     and dau_upper for the ``horizon`` days after the last day.
 
     The daily series (one row per day, however many events it summarises)
-    is checkpointed first, so the fit's scalar subqueries read it instead of
+    is checkpointed first, so the fit's aggregates read it instead of
     recomputing the events pipeline each time.
     """
     daily = daily.select("day", "dau").checkpoint()
-    first = daily.agg(F.min("day")).scalar()
-    last = daily.agg(F.max("day")).scalar()
+    # The fit needs a few one-row aggregates of the (checkpointed) series;
+    # each is fetched as one row of numbers and used as literals, which
+    # keeps the plans flat instead of nesting subqueries in every term.
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return daily.sparkSession.createDataFrame(
+            [], "day date, dau_forecast double, dau_lower double, dau_upper double")
     series = daily.select(
-        F.datediff("day", first).cast("double").alias("t"),
+        F.datediff("day", F.lit(first)).cast("double").alias("t"),
         F.dayofweek("day").alias("dow"),
         F.col("dau").cast("double").alias("y"),
     )
-    s = series.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
-    )
-    n, st, sy, stt, sty = (s.select(c).scalar() for c in ["n", "st", "sy", "stt", "sty"])
+    n, st, sy, stt, sty = series.agg(
+        F.count(F.lit(1)), F.sum("t"), F.sum("y"), F.sum(F.col("t") * F.col("t")), F.sum(F.col("t") * F.col("y"))
+    ).first()
     denom = n * stt - st * st
-    slope = F.when(denom != 0, (n * sty - st * sy) / denom).otherwise(F.lit(0.0))
+    slope = (n * sty - st * sy) / denom if denom != 0 else 0.0
     intercept = (sy - slope * st) / n
-    resid = series.select("t", "dow", (F.col("y") - (intercept + slope * F.col("t"))).alias("r"))
-    weekday = resid.groupBy("dow").agg(F.avg("r").alias("effect"))
-    spread = (
-        resid.join(weekday, "dow")
-        .agg(F.coalesce(F.stddev_samp(F.col("r") - F.col("effect")), F.lit(0.0)))
-        .scalar()
-    )
+    resid = series.select("t", "dow", (F.col("y") - (F.lit(intercept) + F.lit(slope) * F.col("t"))).alias("r"))
+    weekday = resid.groupBy("dow").agg(F.avg("r").alias("effect")).checkpoint()
+    spread = resid.join(weekday, "dow").agg(F.stddev_samp(F.col("r") - F.col("effect"))).first()[0] or 0.0
     future = (
         daily.sparkSession.range(1, horizon + 1)
-        .select(F.date_add(last, F.col("id").cast("int")).alias("day"))
-        .select("day", F.datediff("day", first).cast("double").alias("t"), F.dayofweek("day").alias("dow"))
+        .select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"))
+        .select("day", F.datediff("day", F.lit(first)).cast("double").alias("t"), F.dayofweek("day").alias("dow"))
         .join(weekday, "dow", "left")
     )
-    point = intercept + slope * F.col("t") + F.coalesce(F.col("effect"), F.lit(0.0))
+    point = F.lit(intercept) + F.lit(slope) * F.col("t") + F.coalesce(F.col("effect"), F.lit(0.0))
     return future.select(
         "day",
         F.greatest(point, F.lit(0.0)).alias("dau_forecast"),

@@ -154,3 +154,8 @@ def test_estimates_within_bounds(spark):
         target = math.ceil(p * n)
         ranks = [i + 1 for i, a in enumerate(amounts) if a == v]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_forecast_of_empty_series_is_empty(spark):
+    empty = spark.createDataFrame([], "day date, dau long")
+    assert forecast.dau_forecast(empty).collect() == []
