@@ -36,3 +36,8 @@ def month_bounds(month: str) -> tuple[datetime, datetime]:
 def ts_literal(value: datetime) -> Column:
     """A timestamp literal for an aware datetime."""
     return F.lit(value).cast("timestamp")
+
+
+def utc_week(ts: Column | str) -> Column:
+    """The Monday starting the UTC calendar week of a timestamp."""
+    return F.trunc(utc_date(ts), "week")

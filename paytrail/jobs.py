@@ -405,3 +405,8 @@ def user_record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_funnel(_active_events(_bronze(spark, tables_dir)))
+
+
+def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return metrics.signup_cohort_retention(clean.silver_users(b.users), _active_events(b))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
-from paytrail.functions.time import utc_date, utc_month
+from paytrail.functions.time import utc_date, utc_month, utc_week
+from paytrail.operators.users_index import first_signups
 from paytrail.schemas import AMOUNT_TYPE
 
 
@@ -199,3 +200,32 @@ def party_concentration(silver_txns: DataFrame, top_k: int = 10,
         F.col("top_transfers").cast("long"), F.col("transfers").cast("long"),
         (F.col("top_transfers") / F.col("transfers")).cast("double").alias("transfer_share"),
     )
+
+
+def signup_cohort_retention(silver_users_df: DataFrame, silver_events: DataFrame) -> DataFrame:
+    """Weekly signup cohorts and how many of their users are active in each
+    later week.
+
+    A user's cohort is the UTC week (starting Monday) of their earliest
+    signup over their Silver rows; a user is active in a week when they have
+    a clean event in it.  Columns: cohort_week, week_offset (0 for the
+    signup week), active_users, cohort_users and retention
+    (active_users / cohort_users).  Offsets where nobody in the cohort was
+    active are absent.
+
+    Events are reduced to distinct (user, week) pairs with a map-side
+    combine and joined to one row per user, so no event row is repeated and
+    a very active user adds one row per week.
+    """
+    firsts = first_signups(silver_users_df).select(
+        F.col("id").alias("user_id"), utc_week("first_signup").alias("cohort_week")
+    )
+    sizes = firsts.groupBy(F.col("cohort_week").alias("_cw")).agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = silver_events.select("user_id", utc_week("event_ts").alias("week")).distinct()
+    per = active.join(firsts, "user_id").groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("week_offset")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    return per.join(sizes, per.cohort_week == sizes._cw).select(
+        "cohort_week", "week_offset", F.col("active_users").cast("long"), F.col("cohort_users").cast("long"),
+        (F.col("active_users") / F.col("cohort_users")).cast("double").alias("retention"),
+    )

@@ -632,6 +632,24 @@ per_day AS (
 SELECT day, sessions, a, b, c, CASE WHEN a > 0 THEN c / a END FROM per_day
 """)
 
+SIGNUP_COHORT_RETENTION = _with(f"""
+, firsts AS (
+  SELECT user_id, CAST(date_trunc('week', CAST(MIN(signup_ts) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS cohort_week
+  FROM silver_users GROUP BY user_id
+),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_users FROM firsts GROUP BY cohort_week),
+active AS (
+  SELECT DISTINCT e.user_id, CAST(date_trunc('week', CAST(e.event_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week
+  FROM bronze_app_events e
+  WHERE e.event_id IS NOT NULL AND e.event_ts IS NOT NULL AND e.event_type IS NOT NULL
+    AND e.user_id IS NOT NULL AND {_EVENT_LIVED}
+)
+SELECT f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS week_offset, COUNT(*) AS active_users,
+       s.cohort_users, COUNT(*) / s.cohort_users AS retention
+FROM active a JOIN firsts f USING (user_id) JOIN sizes s USING (cohort_week)
+GROUP BY f.cohort_week, week_offset, s.cohort_users
+""")
+
 BY_QUERY = {
     "silver_users": SILVER_USERS,
     "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
@@ -670,6 +688,7 @@ BY_QUERY = {
     "reconcile_bronze_silver": RECONCILE_BRONZE_SILVER,
     "user_record_conflicts": USER_RECORD_CONFLICTS,
     "session_funnel": SESSION_FUNNEL,
+    "signup_cohort_retention": SIGNUP_COHORT_RETENTION,
     # Once a stream has processed all input, it holds the batch result.
     "stream_silver_app_events": SILVER_APP_EVENTS,
     "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,

@@ -1,7 +1,7 @@
 """Activity sessions and the session funnel against direct walks over sorted
 events, account concentration against a direct ranking, the per-day
-reconciliation against the reject counts, and user-record conflicts on
-hand-built rows."""
+reconciliation against the reject counts, and user-record conflicts and
+signup cohorts on hand-built rows."""
 
 from __future__ import annotations
 
@@ -177,3 +177,21 @@ def test_session_funnel_against_walk(spark):
             for _ in range(2500)]
     got = {tuple(r) for r in sessions.session_funnel(spark.createDataFrame(rows, FUNNEL_EVENTS)).collect()}
     assert got == walk_funnel(rows)
+
+
+def test_signup_cohort_retention(spark):
+    sun, mon = dt.datetime(2026, 1, 4, 23, 59, 59), dt.datetime(2026, 1, 5, 0, 0, 0)
+    users = spark.createDataFrame([
+        ("u1", sun, "GB", "approved", "ios", False, None),
+        ("u1", mon, "GB", "approved", "ios", False, None),   # repeated user: the earliest signup decides
+        ("u2", mon, "US", "approved", "web", False, None),
+        ("u3", mon, "DE", "approved", "web", False, None),   # never active
+    ], schemas.USERS)
+    events = spark.createDataFrame([
+        ("u1", sun), ("u1", sun),                            # signup week of the cohort starting 2025-12-29
+        ("u1", mon + dt.timedelta(days=7)),                  # two weeks after that Monday
+        ("u2", mon), ("u2", mon + dt.timedelta(days=6, hours=23)),
+    ], EVENTS)
+    got = {tuple(r) for r in metrics.signup_cohort_retention(users, events).collect()}
+    w1, w2 = dt.date(2025, 12, 29), dt.date(2026, 1, 5)
+    assert got == {(w1, 0, 1, 1, 1.0), (w1, 2, 1, 1, 1.0), (w2, 0, 1, 2, 0.5)}
