@@ -30,9 +30,10 @@ def transaction_amount_outliers(silver_txns: DataFrame, prior_weight: float = 5.
     transfers of the sender), expected_amount, z_score and is_outlier.
     """
     txns = silver_txns.dropDuplicates(["transaction_id"]).withColumn("_x", F.log(F.col("amount").cast("double")))
-    pop = txns.agg(F.avg("_x").alias("mu"), F.var_samp("_x").alias("var"))
-    mu0 = pop.select("mu").scalar()
-    var0 = pop.select(F.coalesce("var", F.lit(1.0))).scalar()
+    # Population mean and variance: one struct-valued scalar subquery, so a
+    # single pass over the transfers serves both statistics.
+    pop = txns.agg(F.struct(F.avg("_x").alias("mu"), F.coalesce(F.var_samp("_x"), F.lit(1.0)).alias("var"))).scalar()
+    mu0, var0 = pop["mu"], pop["var"]
     per_sender = txns.groupBy(F.col("sender_user_id").alias("_s")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx")
     )
