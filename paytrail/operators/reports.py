@@ -58,8 +58,10 @@ def amount_histogram(txns: DataFrame, clip: float = 500.0, bins: int = 40,
     stats = capped.agg(F.min("v").alias("a"), F.max("v").alias("b"))
     lo_expr = F.when(F.col("a").isNull(), F.lit(0.0)).when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a"))
     hi_expr = F.when(F.col("b").isNull(), F.lit(1.0)).when(F.col("a") == F.col("b"), F.col("b") + 0.5).otherwise(F.col("b"))
-    a = stats.select(lo_expr).scalar()
-    b = stats.select(hi_expr).scalar()
+    # Both ends come from one struct-valued scalar subquery: one pass over
+    # the amounts, reused by every reference below.
+    ends = stats.select(F.struct(lo_expr.alias("lo"), hi_expr.alias("hi"))).scalar()
+    a, b = ends["lo"], ends["hi"]
     w = (b - a) / F.lit(float(bins))
 
     k0 = F.least(F.greatest(F.floor((F.col("v") - a) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
