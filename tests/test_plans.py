@@ -1,6 +1,7 @@
 """Shapes of the physical plans: built-in expressions only, filters pushed
-to the scan, the amount rule kept above the latest-version choice, and
-partial aggregation before every shuffle of an aggregate."""
+to the scan, the amount rule kept above the latest-version choice, partial
+aggregation before every shuffle of an aggregate, session windows over slot
+summaries and top-k limits applied before the shuffle."""
 
 from __future__ import annotations
 
@@ -19,6 +20,8 @@ ALL_BATCH = [
     "transaction_rejects", "event_rejects", "reject_reason_counts", "amount_histogram", "kpi_distortion_by_day",
     "load_transactions_csv", "quarantine_bad_csv_lines", "synth_users", "inject_invalid_amounts",
     "transaction_amount_outliers", "duplicate_id_report", "null_profile",
+    "user_activity_sessions", "session_funnel", "party_concentration", "reconcile_bronze_silver",
+    "user_record_conflicts", "signup_cohort_retention",
 ]
 
 
@@ -64,3 +67,21 @@ def test_amount_rule_stays_above_the_dedup(spark, sf0001):
 def test_aggregates_combine_before_the_shuffle(spark, sf0001):
     for name in ["gold_daily_active_users", "avg_txn_amount_by_sender", "duplicate_id_report", "reject_reason_counts"]:
         assert "partial_" in plan(getattr(jobs, name)(spark, sf0001)), name
+
+
+def test_session_window_runs_over_slot_summaries(spark, sf0001):
+    """The ordered window sits above the per-(user, slot) aggregation, so it
+    never sorts a user's raw events."""
+    text = plan(jobs.user_activity_sessions(spark, sf0001))
+    lines = text.splitlines()
+    window_at = min(i for i, line in enumerate(lines) if "Window [" in line)
+    below = "\n".join(lines[window_at:])
+    assert "HashAggregate(keys=[user_id" in below and "partial_min(event_ts" in below
+
+
+def test_top_accounts_are_limited_before_the_shuffle(spark, sf0001):
+    text = plan(jobs.party_concentration(spark, sf0001))
+    lines = text.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(day" in line]
+    assert len(limits) == 2 and exchanges and limits[0] < min(e for e in exchanges if e > limits[0]) < limits[1]
