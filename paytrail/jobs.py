@@ -410,3 +410,8 @@ def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return metrics.signup_cohort_retention(clean.silver_users(b.users), _active_events(b))
+
+
+def transfer_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return metrics.transfer_corridors(_silver_txns(b), clean.latest_user_records(b.users))

@@ -229,3 +229,31 @@ def signup_cohort_retention(silver_users_df: DataFrame, silver_events: DataFrame
         "cohort_week", "week_offset", F.col("active_users").cast("long"), F.col("cohort_users").cast("long"),
         (F.col("active_users") / F.col("cohort_users")).cast("double").alias("retention"),
     )
+
+
+def transfer_corridors(silver_txns: DataFrame, user_records: DataFrame,
+                       cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per UTC day and (sender country, receiver country): clean succeeded
+    transfers and their exact volume, with ``cross_border`` when both
+    countries are known and differ.
+
+    Each transfer id counts once (repeated user rows repeat identical Silver
+    rows); countries come from ``user_records``, one row per user id (the
+    latest record), so the joins never multiply transfers.  A party without
+    a country falls in a NULL-country group.
+    """
+    once = succeeded(silver_txns, cfg).dropDuplicates(["transaction_id"])
+    snd = user_records.select(F.col("user_id").alias("_s"), F.col("country").alias("sender_country"))
+    rcv = user_records.select(F.col("user_id").alias("_r"), F.col("country").alias("receiver_country"))
+    joined = (
+        once.join(snd, once.sender_user_id == snd._s, "left")
+        .join(rcv, once.receiver_user_id == rcv._r, "left")
+    )
+    per = joined.groupBy(utc_date("created_ts").alias("day"), "sender_country", "receiver_country").agg(
+        F.count(F.lit(1)).alias("transfers"), F.sum("amount").alias("volume")
+    )
+    return per.select(
+        "day", "sender_country", "receiver_country", F.col("transfers").cast("long"),
+        F.col("volume").cast(AMOUNT_TYPE),
+        F.coalesce(F.col("sender_country") != F.col("receiver_country"), F.lit(False)).alias("cross_border"),
+    )

@@ -650,6 +650,17 @@ FROM active a JOIN firsts f USING (user_id) JOIN sizes s USING (cohort_week)
 GROUP BY f.cohort_week, week_offset, s.cohort_users
 """)
 
+TRANSFER_CORRIDORS = _with(", records AS (" + LATEST_USER_RECORDS + """),
+once AS (SELECT DISTINCT * FROM silver_transactions WHERE status = 'succeeded')
+SELECT CAST(t.created_ts AT TIME ZONE 'UTC' AS DATE) AS day, us.country AS sender_country,
+       ur.country AS receiver_country, COUNT(*) AS transfers, CAST(SUM(t.amount) AS DECIMAL(38,9)) AS volume,
+       COALESCE(us.country <> ur.country, FALSE) AS cross_border
+FROM once t
+LEFT JOIN records us ON us.user_id = t.sender_user_id
+LEFT JOIN records ur ON ur.user_id = t.receiver_user_id
+GROUP BY ALL
+""")
+
 BY_QUERY = {
     "silver_users": SILVER_USERS,
     "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
@@ -689,6 +700,7 @@ BY_QUERY = {
     "user_record_conflicts": USER_RECORD_CONFLICTS,
     "session_funnel": SESSION_FUNNEL,
     "signup_cohort_retention": SIGNUP_COHORT_RETENTION,
+    "transfer_corridors": TRANSFER_CORRIDORS,
     # Once a stream has processed all input, it holds the batch result.
     "stream_silver_app_events": SILVER_APP_EVENTS,
     "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,

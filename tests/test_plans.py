@@ -21,7 +21,7 @@ ALL_BATCH = [
     "load_transactions_csv", "quarantine_bad_csv_lines", "synth_users", "inject_invalid_amounts",
     "transaction_amount_outliers", "duplicate_id_report", "null_profile",
     "user_activity_sessions", "session_funnel", "party_concentration", "reconcile_bronze_silver",
-    "user_record_conflicts", "signup_cohort_retention",
+    "user_record_conflicts", "signup_cohort_retention", "transfer_corridors",
 ]
 
 

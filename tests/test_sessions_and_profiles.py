@@ -1,13 +1,14 @@
 """Activity sessions and the session funnel against direct walks over sorted
 events, account concentration against a direct ranking, the per-day
-reconciliation against the reject counts, and user-record conflicts and
-signup cohorts on hand-built rows."""
+reconciliation against the reject counts, and user-record conflicts, signup
+cohorts and transfer corridors on hand-built rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,3 +196,24 @@ def test_signup_cohort_retention(spark):
     got = {tuple(r) for r in metrics.signup_cohort_retention(users, events).collect()}
     w1, w2 = dt.date(2025, 12, 29), dt.date(2026, 1, 5)
     assert got == {(w1, 0, 1, 1, 1.0), (w1, 2, 1, 1, 1.0), (w2, 0, 1, 2, 0.5)}
+
+
+def test_transfer_corridors_count_each_transfer_once(spark):
+    ts = dt.datetime(2026, 1, 5, 12, 0, 0)
+    users = spark.createDataFrame([
+        ("u1", dt.datetime(2025, 12, 1), "GB", "approved", "ios", False, None),
+        ("u1", dt.datetime(2025, 12, 2), "FR", "approved", "ios", False, None),   # repeated: latest record is FR
+        ("u2", dt.datetime(2025, 12, 1), "US", "approved", "web", False, None),
+        ("u3", dt.datetime(2025, 12, 1), None, "approved", "web", False, None),   # no country
+    ], schemas.USERS)
+    txns = spark.createDataFrame([
+        ("t1", ts, "u1", "u2", Decimal(10), "GBP", "succeeded", "p2p_send"),
+        ("t2", ts, "u2", "u3", Decimal(5), "USD", "succeeded", "p2p_send"),
+        ("t3", ts, "u2", "u1", Decimal(7), "USD", "failed", "p2p_send"),
+    ], "transaction_id string, created_ts timestamp, sender_user_id string, receiver_user_id string, "
+       "amount decimal(38,9), currency string, status string, channel string")
+    silver = clean.silver_transactions(txns, clean.silver_users(users))
+    assert silver.count() == 5   # t1 and t3 repeat once per row of u1, as Silver does
+    got = {(r.sender_country, r.receiver_country, r.transfers, int(r.volume), r.cross_border)
+           for r in metrics.transfer_corridors(silver, clean.latest_user_records(users)).collect()}
+    assert got == {("FR", "US", 1, 10, True), ("US", None, 1, 5, False)}
