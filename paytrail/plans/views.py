@@ -81,7 +81,7 @@ def publish_silver_gold_views(spark: SparkSession, bronze_dir: str,
     """Registers (or replaces) the Bronze, Silver and Gold views and returns
     (view_name, row_count) of the six Silver and Gold views."""
     for name in ["bronze_users", "bronze_transactions", "bronze_app_events"]:
-        spark.sql(_bronze_view(name, table_path(bronze_dir, name)))
+        spark.sql(_bronze_view(name, table_path(spark, bronze_dir, name)))
     statements = view_statements(cfg)
     for name, body in statements.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")

@@ -9,7 +9,6 @@ still comes back with the Bronze types.
 
 from __future__ import annotations
 
-import os
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +24,15 @@ class Bronze(NamedTuple):
     app_events: DataFrame
 
 
-def table_path(base: str, name: str) -> str:
-    """Path of a stored table: ``name.parquet`` when such a file exists, else ``name``."""
-    base = base.rstrip("/")
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" not in local and os.path.exists(f"{local}/{name}.parquet"):
-        return f"{base}/{name}.parquet"
-    return f"{base}/{name}"
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Path of a stored table: ``name.parquet`` when it exists, else ``name``.
+
+    Spark's own file systems are asked, so ``base`` can be in any store they reach.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return str(path)
+    return f"{base.rstrip('/')}/{name}"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -40,7 +41,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    df = spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(spark, base, name))
     return conform(df, schema) if schema is not None else df
 
 
