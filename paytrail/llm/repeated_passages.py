@@ -195,14 +195,14 @@ def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     mixed = content.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
     open_ = content.join(mixed, "anchor", "left_semi")
     by_doc = open_.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "windows", "content")).alias("open"))
-    texts = stored(
-        rows.join(suspect.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]),
-        "suspect-texts")
+    # The conditions on n and a < b always hold; they let Spark filter texts and windows before it shuffles them.
+    owners = stored(suspect.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")), "owners").filter("n > 0")
+    texts = stored(rows.join(owners.drop("n"), ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]), "suspect-texts")
     single = stored(
         texts.join(by_doc, ["doc_id", "text_hash"]).select("doc_id", "open", "text")
         .mapInArrow(by_chunk("text", _single_windows), "content long, offset int, window long, doc_id long"), "windows")
     earliest = stored(single.groupBy("window").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b"), "earliest")
-    partly = single.join(earliest, "window").filter("a < doc_id").select("content", "offset")
+    partly = single.join(earliest.filter("a < b"), "window").filter("a < doc_id").select("content", "offset")
 
     whole = suspect.join(content.select("content", F.col("doc_id").alias("least")), "content")
     spans = whole.filter("least < doc_id").select(

@@ -13,6 +13,9 @@ from paytrail.session import prepare_session, workspace
 def prepare(spark: SparkSession) -> SparkSession:
     """The library's settings, and Arrow batches small enough for long texts."""
     prepare_session(spark)
+    # Joins with a small filtered table drop other rows by a Bloom filter before they are shuffled.
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", "64MB")
     # Python workers import this package; a source checkout may be on the driver's path alone.
     root, env = str(Path(__file__).parents[2]), spark.sparkContext.environment
     if root not in env.get("PYTHONPATH", "").split(":"):
