@@ -20,6 +20,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BREAK = _SPACE.copy()  # any ASCII character but letters and digits
 _BREAK[[c for c in range(128) if not chr(c).isalnum()]] = True
+_MARK = np.zeros(256, bool)
+_MARK[list(b".,;:!?")] = True
 _EXACT = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
@@ -70,9 +72,10 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         i = j
 
 
-def words(texts: pa.Array, fold: bool = True, plain: bool = False) -> Words:
+def words(texts: pa.Array, fold: bool = True, plain: bool = False, marks: bool = False) -> Words:
     """The words of ``texts`` (null: none); ``fold`` hashes A-Z as a-z; ``plain``
-    also ends words at ASCII punctuation."""
+    also ends words at ASCII punctuation; ``marks`` makes a punctuation mark that
+    ends a word a word of its own."""
     texts = texts.fill_null("") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
     offsets = offsets[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -89,6 +92,9 @@ def words(texts: pa.Array, fold: bool = True, plain: bool = False) -> Words:
     start[1:] &= ~inside[:-1] | edge[1:n]
     end = inside
     end[:-1] &= ~inside[1:] | edge[1:n]
+    if marks:
+        alone = np.flatnonzero(end[1:] & _MARK[data[1:]] & ~_BREAK[data[:-1]] & (data[:-1] < 128) & ~edge[1:n]) + 1
+        start[alone] = end[alone - 1] = True
     start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
     power, unpower = (_POWER, _UNPOWER) if n <= CHUNK_BYTES else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
     sums = np.zeros(n + 1, np.uint64)

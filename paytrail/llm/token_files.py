@@ -34,7 +34,7 @@ COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 ESCAPE = 15
 FRAME = 1 << 16
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1_500_000
 _SEPARATOR = "\n" * 8
 _NULL = np.iinfo(np.int64).min
 
@@ -120,8 +120,9 @@ def read_blocks(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 class Encoder:
     """Tokenizes texts word by word and remembers the words' ids.
 
-    White space separates words for the tokenizer, too, so a text's ids are its
-    words' ids in a row.
+    For tokenizers that never join what white space separates, nor a letter or digit with
+    the mark behind it, a text's ids are its words' ids in a row. Where the tokenizer
+    folds letters to lower case, words that differ in case are remembered once.
     """
 
     def __init__(self, path: str):
@@ -129,6 +130,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.fold = '"type":"Lowercase"' in self.tokenizer.to_str().partition('"pre_tokenizer"')[0]
         self.forget()
 
     def forget(self) -> None:
@@ -137,7 +139,7 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of ids of the texts, and all ids."""
-        found = words(texts, fold=False)
+        found = words(texts, fold=self.fold, marks=True)
         if len(self.place) > REMEMBERED:
             self.forget()
         distinct, at, inverse = np.unique(found.hash, return_index=True, return_inverse=True)
