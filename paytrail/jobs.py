@@ -201,20 +201,32 @@ def _area(spark: SparkSession, job: str, tables_dir: str) -> str:
     return workspace(spark, job, short_key(tables_dir))
 
 
+def _load_kind(spark: SparkSession, tables_dir: str, kind: upload_csv.UploadKind) -> DataFrame:
+    """Appends the files of one kind to the Bronze store and their rejected lines
+    to its quarantine, once per file; returns the batch's accepted rows."""
+    lines = _upload(spark, tables_dir)
+    store = _area(spark, "bronze_store", tables_dir)
+    ingest.append_upload_to_bronze(spark, store, lines.filter(F.col("file_name").endswith(kind.suffix)))
+    return upload_csv.load_csv(lines, kind)
+
+
 def load_users_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upload_csv.load_csv(_upload(spark, tables_dir), upload_csv.USERS_CSV)
+    return _load_kind(spark, tables_dir, upload_csv.USERS_CSV)
 
 
 def load_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upload_csv.load_csv(_upload(spark, tables_dir), upload_csv.TRANSACTIONS_CSV)
+    return _load_kind(spark, tables_dir, upload_csv.TRANSACTIONS_CSV)
 
 
 def load_app_events_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upload_csv.load_csv(_upload(spark, tables_dir), upload_csv.APP_EVENTS_CSV)
+    return _load_kind(spark, tables_dir, upload_csv.APP_EVENTS_CSV)
 
 
 def quarantine_bad_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upload_csv.quarantine_bad_csv_lines(_upload(spark, tables_dir))
+    """Loads the batch, which stores its rejected lines in the quarantine, and lists them."""
+    lines = _upload(spark, tables_dir)
+    ingest.append_upload_to_bronze(spark, _area(spark, "bronze_store", tables_dir), lines)
+    return upload_csv.quarantine_bad_csv_lines(lines)
 
 
 def append_upload_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,8 +241,7 @@ def append_upload_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _upload(spark, tables_dir)
     b = _bronze(spark, tables_dir)
-    batch = short_key(tables_dir + "/upload_lines")
-    return ingest.upsert_silver_transactions(spark, b, lines, _area(spark, "silver_upserts", tables_dir), batch)
+    return ingest.upsert_silver_transactions(spark, b, lines, _area(spark, "silver_upserts", tables_dir))
 
 
 def export_bronze_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

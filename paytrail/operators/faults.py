@@ -46,7 +46,9 @@ def unknown_ids(df: DataFrame, users: DataFrame, seed: int) -> F.Column:
     them (equal strings have equal lengths).
     """
     longest = users.agg(F.coalesce(F.max(F.length("user_id")), F.lit(0))).scalar()
-    digest = F.sha2(F.to_json(F.struct(F.lit(seed).alias("seed"), *[F.col(c) for c in df.columns])), 256)
+    # JSON text would cut times to milliseconds.
+    exact = [F.unix_micros(c).alias(c) if kind.startswith("timestamp") else F.col(c) for c, kind in df.dtypes]
+    digest = F.sha2(F.to_json(F.struct(F.lit(seed).alias("seed"), *exact)), 256)
     candidate = F.concat(F.lit(ORPHAN_PREFIX), digest)
     return F.rpad(candidate, F.greatest(F.length(candidate), longest + 1), "-")
 

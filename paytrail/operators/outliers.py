@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from paytrail.schemas import TRANSACTION_COLUMNS
 
+#: Keeps scores finite when all amounts are equal.
+LEAST_VARIANCE = 1e-9
+
 
 def transaction_amount_outliers(silver_txns: DataFrame, prior_weight: float = 5.0,
                                 threshold: float = 3.5) -> DataFrame:
@@ -32,7 +35,7 @@ def transaction_amount_outliers(silver_txns: DataFrame, prior_weight: float = 5.
     txns = silver_txns.dropDuplicates(["transaction_id"]).withColumn("_x", F.log(F.col("amount").cast("double")))
     # Population mean and variance: one struct-valued scalar subquery, so a
     # single pass over the transfers serves both statistics.
-    pop = txns.agg(F.struct(F.avg("_x").alias("mu"), F.coalesce(F.var_samp("_x"), F.lit(1.0)).alias("var"))).scalar()
+    pop = txns.agg(F.struct(F.avg("_x").alias("mu"), F.greatest(F.coalesce(F.var_samp("_x"), F.lit(1.0)), F.lit(LEAST_VARIANCE)).alias("var"))).scalar()
     mu0, var0 = pop["mu"], pop["var"]
     per_sender = txns.groupBy(F.col("sender_user_id").alias("_s")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx")

@@ -67,8 +67,8 @@ def amount_histogram(txns: DataFrame, clip: float = 500.0, bins: int = 40,
     k0 = F.least(F.greatest(F.floor((F.col("v") - a) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
     # Settle values that floating-point division puts one bin off.
     k1 = (
-        F.when(F.col("k0") > 1, F.when(F.col("v") < a + (F.col("k0") - 1) * w, F.col("k0") - 1))
-        .when(F.col("k0") < bins, F.when(F.col("v") >= a + F.col("k0") * w, F.col("k0") + 1))
+        F.when((F.col("k0") > 1) & (F.col("v") < a + (F.col("k0") - 1) * w), F.col("k0") - 1)
+        .when((F.col("k0") < bins) & (F.col("v") >= a + F.col("k0") * w), F.col("k0") + 1)
     )
     counts = (
         capped.withColumn("k0", k0)

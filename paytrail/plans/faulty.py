@@ -10,23 +10,6 @@ from paytrail.plans.store import VersionedStore
 from paytrail.sources import export_csv
 
 
-def faulty_bronze(user_keys: DataFrame, txn_keys: DataFrame, event_keys: DataFrame,
-                  cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Users, transactions and events from key DataFrames (columns user_id,
-    transaction_id, event_id), with the generator's faults: invalid amounts,
-    orphan receivers, time shifts then the sender-signup repair, and unknown
-    event users."""
-    users = synth.synth_users(user_keys, cfg.month, cfg.seed)
-    txns = synth.synth_transactions(txn_keys, users, cfg.month, cfg.seed)
-    txns = faults.inject_invalid_amounts(txns, cfg.seed, cfg.rate_invalid_amount)
-    txns = faults.inject_orphan_receivers(txns, users, cfg.seed, cfg.rate_orphan_receiver)
-    txns = faults.inject_time_shift(txns, cfg.seed, cfg.rate_time_shift)
-    txns = faults.repair_before_signup(txns, users, cfg.seed)
-    events = synth.synth_app_events(event_keys, users, cfg.month, cfg.seed)
-    events = faults.inject_unknown_users(events, users, cfg.seed, cfg.rate_unknown_user)
-    return users, txns, events
-
-
 def build_faulty_bronze(spark: SparkSession, user_keys: DataFrame, txn_keys: DataFrame, event_keys: DataFrame,
                         root: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Writes the faulty set under ``root`` as Parquet tables (a committed

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paytrail import schemas
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
@@ -41,25 +40,31 @@ def read_store(spark: SparkSession, store: str) -> Bronze:
     ))
 
 
-def import_bronze(spark: SparkSession, store: str, source_dir: str) -> bool:
-    """Imports Bronze tables exported under ``source_dir`` as the store's
-    initial load, once; returns False when the store already has it."""
+def _fingerprint(df: DataFrame) -> str:
+    """The number of rows and the sum of their hashes."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row.n}:{row.h}"
+
+
+def import_bronze(spark: SparkSession, store: str, source_dir: str) -> list[str]:
+    """Brings the store's copy of the Bronze tables under ``source_dir`` up to
+    date and returns the names of the tables that had changed."""
     ledger = try_read_parquet(spark, f"{store}/{LEDGER}")
-    if ledger is not None and ledger.filter(F.col("load") == "initial").limit(1).count() > 0:
-        return False
-    source = read_bronze(spark, source_dir)
-    marks = []
-    for short, df in zip(("users", "transactions", "app_events"), source):
+    known = set() if ledger is None else {r[0] for r in ledger.filter("load like 'initial%'").select("file_name").collect()}
+    changed = []
+    for short, df in zip(("users", "transactions", "app_events"), read_bronze(spark, source_dir)):
         table = schemas.BRONZE[short][0]
+        name = f"{source_dir}/{table}#{_fingerprint(df)}"
+        if name in known:
+            continue
+        changed.append(table)
         write_loads(df.withColumn("load", F.lit("initial")), f"{store}/{table}")
-        marks.append((f"{source_dir}/{table}", table))
-    mark = spark.createDataFrame(marks, "file_name string, target_table string").select(
-        "file_name", "target_table",
-        *[F.lit(None).cast("long").alias(c) for c in ("data_lines", "rows_loaded", "rows_rejected")],
-        F.lit("initial").alias("load"),
-    )
-    write_loads(mark, f"{store}/{LEDGER}")
-    return True
+        write_loads(spark.createDataFrame([(name, table)], "file_name string, target_table string").select(
+            "file_name", "target_table",
+            *[F.lit(None).cast("long").alias(c) for c in ("data_lines", "rows_loaded", "rows_rejected")],
+            F.lit(f"initial-{short}").alias("load"),
+        ), f"{store}/{LEDGER}")
+    return changed
 
 
 def append_upload_to_bronze(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
@@ -100,7 +105,9 @@ def append_upload_to_bronze(spark: SparkSession, store: str, lines: DataFrame) -
         write_loads(_union(stats).withColumn("load", _load_id(F.col("file_name"))), f"{store}/{LEDGER}")
         for _, p in parsed_kinds:
             p.unpersist()
-    ledger = spark.read.parquet(f"{store}/{LEDGER}")
+    ledger = try_read_parquet(spark, f"{store}/{LEDGER}")
+    if ledger is None:  # no file of a known kind has come yet
+        return spark.createDataFrame([], "file_name string, target_table string, data_lines long, rows_loaded long, rows_rejected long")
     batch = lines.select("file_name").distinct()
     return ledger.join(batch, "file_name").select(*LEDGER_COLUMNS)
 
@@ -116,40 +123,27 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{QUARANTINE}").select("file_name", "line_no", "line", "reason")
 
 
-MERGED_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
-
-
 def upsert_silver_transactions(spark: SparkSession, bronze: Bronze, lines: DataFrame, root: str,
-                               batch_id: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Merges an upload batch into the stored Silver transactions under ``root``.
-
-    The store keeps, next to ``silver_transactions``, the latest version of
-    every transaction id and the user rows seen so far (initially from
-    Bronze).  A batch's accepted transactions are merged into the latest
-    versions (a later time wins), its accepted users are added, and Silver is
-    derived again, so the result equals ``silver_transactions`` over all
-    merged input: an id whose new latest version breaks a rule disappears.
-    Each merge is committed as a new version together with the batch id; a
-    batch already merged returns the stored table unchanged.
+                               cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Merges upload files into the stored Silver transactions under ``root``.
+
+    Accepted rows of every file enter a store of uploads once, by file name.
+    Silver is then derived from the current Bronze tables and all uploads so
+    far, so the result equals ``silver_transactions`` over both: an id whose
+    latest version breaks a rule disappears. Each result is committed as a new version.
     """
+    uploads = f"{root}/uploads"
+    append_upload_to_bronze(spark, uploads, lines)
+    users, txns = bronze.users.select(*schemas.USER_COLUMNS), bronze.transactions.select(*schemas.TRANSACTION_COLUMNS)
+    for table in ("users", "transactions"):
+        name, schema = schemas.BRONZE[table]
+        loaded = try_read_parquet(spark, f"{uploads}/{name}")
+        if loaded is not None and table == "users":
+            users = users.unionByName(conform(loaded, schema))
+        elif loaded is not None:
+            txns = txns.unionByName(conform(loaded, schema))
     store = VersionedStore(spark, root)
-    commits = store.commits()
-    if commits is not None and commits.filter(F.col("table_name") == F.lit(f"batch:{batch_id}")).limit(1).count():
-        return store.read("silver_transactions")
-    current = store.current_run()
-    if current is None:
-        base_versions = clean.latest_transaction_versions(bronze.transactions)
-        base_users = bronze.users
-    else:
-        base_versions = store.read("latest_transaction_versions", current)
-        base_users = store.read("users", current)
-    up_users = upload_csv.load_csv(lines, upload_csv.USERS_CSV).select(*schemas.USER_COLUMNS)
-    up_txns = upload_csv.load_csv(lines, upload_csv.TRANSACTIONS_CSV).select(*schemas.TRANSACTION_COLUMNS)
     run = store.new_run()
-    versions = store.write("latest_transaction_versions", run,
-                           clean.latest_transaction_versions(base_versions.unionByName(up_txns)))
-    users = store.write("users", run, base_users.select(*schemas.USER_COLUMNS).unionByName(up_users))
-    merged = store.write("silver_transactions", run,
-                         clean.silver_transactions(versions, clean.silver_users(users), cfg))
-    store.commit(run, {"silver_transactions": merged.count(), f"batch:{batch_id}": 0})
+    merged = store.write("silver_transactions", run, clean.silver_transactions(txns, clean.silver_users(users), cfg))
+    store.commit(run, {"silver_transactions": merged.count()})
     return merged

@@ -26,6 +26,7 @@ def read_bronze_csv_files(spark: SparkSession, path: str, short: str) -> DataFra
         spark.read.option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # a quote inside a quoted field is doubled
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .option("ignoreLeadingWhiteSpace", "false")

@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from paytrail import schemas
 
 # One CSV field: a quoted field with "" escapes, or unquoted text without
-# commas or quotes.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# commas or quotes. The possessive loops don't recurse, however long the field.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 UTC_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{1,9})?$"

@@ -68,6 +68,11 @@ def _day_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 86400) * 86400)
 
 
+def _day_lateness(lateness: str) -> str:
+    """The watermark's delay on day starts: a day's start is up to a day older than its rows."""
+    return f"{lateness} 24 hours"
+
+
 def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
@@ -89,7 +94,7 @@ def stream_silver_app_events(spark: SparkSession, events: DataFrame, silver_user
 # ---------------------------------------------------------------- distinct users per day
 
 def _distinct_pairs(pairs: DataFrame, lateness: str) -> DataFrame:
-    return pairs.withWatermark("_day", lateness).dropDuplicates(["_day", "user_id"])
+    return pairs.withWatermark("_day", _day_lateness(lateness)).dropDuplicates(["_day", "user_id"])
 
 
 def _stream_dau(spark: SparkSession, pairs: DataFrame, root: str, lateness: str,
@@ -142,7 +147,7 @@ def stream_raw_daily_volume(spark: SparkSession, txns: DataFrame, root: str, lat
     rows = reports.cleanish_transactions(txns, cfg).filter(F.col("created_ts").isNotNull())
     sums = (
         rows.select(_day_start(F.col("created_ts")).alias("_day"), "amount")
-        .withWatermark("_day", lateness)
+        .withWatermark("_day", _day_lateness(lateness))
         .groupBy("_day").agg(F.sum("amount").alias("volume"))
     )
     updates = f"{root}/updates"

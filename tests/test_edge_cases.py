@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from paytrail.operators import clean, metrics, profile, rejects, reports
+from paytrail import schemas
+from paytrail.operators import clean, faults, metrics, outliers, profile, rejects, reports
+from paytrail.sources import upload_csv
 from tests.fixtures import edge_case_bronze
 
 
@@ -158,3 +160,37 @@ def test_cleaning_is_idempotent(b, su):
     assert sorted(u2.collect()) == sorted(su.collect())
     assert sorted(t2.collect()) == sorted(txns.collect())
     assert sorted(e2.collect()) == sorted(events.collect())
+
+
+def _transfers(spark, amounts):
+    rows = [(f"t{i}", dt.datetime(2026, 1, 5, 12, 0, 0, i), "a", "b", Decimal(x), "GBP", "succeeded", None) for i, x in enumerate(amounts)]
+    return spark.createDataFrame(rows, schemas.TRANSACTIONS)
+
+
+def test_histogram_edge_belongs_to_the_upper_bin(spark):
+    rows = reports.amount_histogram(_transfers(spark, ["0.12", "375.03", "500"])).collect()
+    (own,) = [r for r in rows if r["count"] and r.lo <= 375.03 < r.hi]
+    assert own["count"] == 1
+
+
+def test_equal_amounts_have_finite_outlier_scores(spark):
+    scores = outliers.transaction_amount_outliers(_transfers(spark, ["5", "5", "5"])).collect()
+    assert len(scores) == 3 and all(abs(r.z_score) < 1e-6 for r in scores)
+
+
+def test_unknown_ids_differ_within_a_millisecond(spark):
+    users = spark.createDataFrame([], schemas.USERS)
+    twins = _transfers(spark, ["5", "5"]).withColumn("transaction_id", F.lit("same"))
+    ids = faults.inject_orphan_receivers(twins, users, rate=1.1).select("receiver_user_id").distinct()
+    assert ids.count() == 2
+
+
+def test_long_quoted_field_loads_and_an_open_one_is_rejected(spark):
+    # Made-up upload lines: one page of a megabyte, one whose quote never closes.
+    tail = ',"{}",,web'
+    row = "e{},2026-02-01T10:00:00Z,u,page_view,s"
+    lines = spark.createDataFrame(
+        [("x/app_events.csv", 1, upload_csv.APP_EVENTS_CSV.header), ("x/app_events.csv", 2, row.format(1) + tail.format('a""' * 350_000)),
+         ("x/app_events.csv", 3, row.format(2) + ',"open' + "a" * 5000)], "file_name string, line_no long, line string")
+    assert [len(r.page) for r in upload_csv.load_csv(lines, upload_csv.APP_EVENTS_CSV).collect()] == [700_000]
+    assert [r.line_no for r in upload_csv.quarantine_bad_csv_lines(lines).collect()] == [3]

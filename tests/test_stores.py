@@ -25,8 +25,8 @@ def multiset(df):
 def test_append_upload_exactly_once_and_restart(spark, sf001, scratch_dir):
     store = os.path.join(scratch_dir, "store")
     lines = read_upload_lines(spark, sf001)
-    assert ingest.import_bronze(spark, store, sf001) is True
-    assert ingest.import_bronze(spark, store, sf001) is False
+    assert len(ingest.import_bronze(spark, store, sf001)) == 3
+    assert ingest.import_bronze(spark, store, sf001) == []
     before = ingest.read_store(spark, store)
     old = {name: multiset(df) for name, df in zip(["u", "t", "e"], before)}
 
@@ -136,10 +136,40 @@ def test_upsert_merges_once(spark, sf001, scratch_dir):
     b = read_bronze(spark, sf001)
     lines = read_upload_lines(spark, sf001)
     root = os.path.join(scratch_dir, "upserts")
-    merged = multiset(ingest.upsert_silver_transactions(spark, b, lines, root, "batch-1"))
+    merged = multiset(ingest.upsert_silver_transactions(spark, b, lines, root))
     up_users = upload_csv.load_csv(lines, upload_csv.USERS_CSV).select(*schemas.USER_COLUMNS)
     up_txns = upload_csv.load_csv(lines, upload_csv.TRANSACTIONS_CSV).select(*schemas.TRANSACTION_COLUMNS)
     want = clean.silver_transactions(b.transactions.unionByName(up_txns),
                                      clean.silver_users(b.users.unionByName(up_users)))
     assert merged == multiset(want)
-    assert multiset(ingest.upsert_silver_transactions(spark, b, lines, root, "batch-1")) == merged
+    assert multiset(ingest.upsert_silver_transactions(spark, b, lines, root)) == merged
+
+
+def test_upsert_takes_in_new_files_and_new_bronze_rows(spark, sf001, scratch_dir):
+    b = read_bronze(spark, sf001)
+    lines = read_upload_lines(spark, sf001)
+    root = os.path.join(scratch_dir, "upserts")
+    half = b._replace(transactions=b.transactions.filter(F.crc32("transaction_id") % 2 == 0))
+    ingest.upsert_silver_transactions(spark, half, lines.filter("file_name like '%/users.csv'"), root)
+    merged = multiset(ingest.upsert_silver_transactions(spark, b, lines, root))
+    up_users = upload_csv.load_csv(lines, upload_csv.USERS_CSV).select(*schemas.USER_COLUMNS)
+    up_txns = upload_csv.load_csv(lines, upload_csv.TRANSACTIONS_CSV).select(*schemas.TRANSACTION_COLUMNS)
+    assert merged == multiset(clean.silver_transactions(
+        b.transactions.unionByName(up_txns), clean.silver_users(b.users.unionByName(up_users))))
+
+
+def test_import_follows_changed_bronze(spark, scratch_dir):
+    source, store = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "store")
+    for name, schema in schemas.BRONZE.values():
+        spark.createDataFrame([(None,) * len(schema)], schema).write.parquet(f"{source}/{name}")
+    ingest.import_bronze(spark, store, source)
+    user = spark.createDataFrame([("u1", None, None, None, None, None, None)], schemas.USERS)
+    user.write.mode("append").parquet(f"{source}/bronze_users")
+    assert ingest.import_bronze(spark, store, source) == ["bronze_users"]
+    assert ingest.read_store(spark, store).users.count() == 2
+
+
+def test_export_writes_plain_amounts(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv")
+    export_csv.write_csv(spark.sql("select cast(x as decimal(38,9)) as amount from values ('0'), ('0.0000001'), ('-12.5'), (null) as t(x)").coalesce(1), path)
+    assert {r[0] for r in spark.read.text(path).collect()} >= {"amount", "0.000000000", "0.000000100", "-12.500000000"}

@@ -103,3 +103,18 @@ def test_upsert_stream(spark, bronze, landing, tmp_path):
     got = streams.stream_upsert_silver_transactions(
         spark, stream(spark, os.path.join(landing, "txns"), copy_schema(schemas.TRANSACTIONS)), su, str(tmp_path))
     assert multiset(got) == multiset(clean.silver_transactions(bronze.transactions, su))
+
+
+def test_rows_within_the_lateness_count(spark, tmp_path):
+    """An event almost two days old counts when three days are allowed."""
+    folder = tmp_path / "feed"
+    at = lambda i, ts: spark.sql(f"select 'e{i}' as event_id, timestamp '{ts}' as event_ts, 'u{i}' as user_id")
+    run = lambda: {str(r.day): r.dau for r in streams.stream_raw_daily_active_users(
+        spark, spark.readStream.schema("event_id string, event_ts timestamp, user_id string").parquet(str(folder)), str(tmp_path / "out"),
+        lateness="3 days").collect()}
+    at(1, "2026-01-04 00:06:00").write.mode("append").parquet(str(folder))
+    run()
+    at(2, "2026-01-04 00:07:00").write.mode("append").parquet(str(folder))
+    run()
+    at(3, "2026-01-01 23:50:00").write.mode("append").parquet(str(folder))
+    assert run() == {"2026-01-04": 2, "2026-01-01": 1}
