@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ ESCAPE = 15
 FRAME = 1 << 16
 #: Words whose ids a Python worker remembers.
 REMEMBERED = 1_500_000
+#: Words that go to the tokenizer as one text, and the character put between them.
+JOINED = 100
+_BETWEEN = "\x1f"
 _SEPARATOR = "\n" * 8
 _NULL = np.iinfo(np.int64).min
 
@@ -131,27 +135,46 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.fold = '"type":"Lowercase"' in self.tokenizer.to_str().partition('"pre_tokenizer"')[0]
+        self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[int, int] = {}
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def tokenize(self, words_: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of ids of single words, and all ids. Many words share a call, with
+        a character between them that shows where each one's ids end."""
+        joined = [words_[i : i + JOINED] for i in range(0, len(words_), JOINED)]
+        counts, ids = [], []
+        for group, found in zip(joined, self.tokenizer.encode_batch_fast([f" {_BETWEEN} ".join(g) for g in joined], add_special_tokens=False)):
+            own = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(own == self.between[0]) if len(self.between) == 1 else own[:0]
+            if len(ends) == len(group) - 1 and not any(_BETWEEN in w for w in group):
+                counts.append(np.diff(ends, prepend=-1, append=len(own)) - 1)
+                ids.append(np.delete(own, ends))
+            else:
+                alone = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                counts.append(np.array([len(x) for x in alone]))
+                ids.append(np.array([i for x in alone for i in x], np.uint32))
+        return np.concatenate(counts), np.concatenate(ids)
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of ids of the texts, and all ids."""
         found = words(texts, fold=self.fold, marks=True)
         if len(self.place) > REMEMBERED:
             self.forget()
-        distinct, at, inverse = np.unique(found.hash, return_index=True, return_inverse=True)
+        inverse, distinct = pd.factorize(found.hash)
+        at = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))  # where each occurs first
         keys = distinct.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.place]
         if new:
             data = found.data.tobytes()
             texts_ = [data[found.start[at[i]] : found.end[at[i]]].decode() for i in new]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts_, add_special_tokens=False)]
+            counts, ids = self.tokenize(texts_)
             self.place.update(zip((keys[i] for i in new), range(len(self.place), len(self.place) + len(new))))
-            self.first = np.append(self.first, self.first[-1] + np.cumsum([len(x) for x in ids]))
-            self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), np.uint32))
+            self.first = np.append(self.first, self.first[-1] + np.cumsum(counts))
+            self.ids = np.append(self.ids, ids)
         place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[inverse]
         size = self.first[place + 1] - self.first[place]
         ends = np.cumsum(size)
