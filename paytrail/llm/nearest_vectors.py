@@ -7,10 +7,11 @@ centre. Lists are cut into blocks of bounded size, and each query visits
 the lists with the nearest centres. How many it visits follows from the sample:
 as many as hold 97 % of the true neighbours there.
 
-After the rotation any few components show a random part of a distance. The scan
-reads the components in column blocks and drops a candidate as soon as the
-distance so far, scaled up, exceeds the query's bound by more than
-chance allows. Survivors are compared by their exact inner products.
+A query's nearest vectors in the sample bound the distance of its nearest vectors
+in the whole table. After the rotation any few components show a random part of a
+distance. The scan reads the components in column blocks and drops a candidate as
+soon as the distance so far is more than chance allows for one within the bound.
+Survivors are compared by their exact inner products.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ TRIALS = 500
 BLOCK_ROWS = 2048
 COLUMNS = 16
 #: Standard deviations of the distance test.
-CERTAINTY = 2.5
+CERTAINTY = 3.0
+#: Share of surviving pairs below which they are followed one by one.
+FEW = 0.02
 
 
 class Space:
@@ -45,7 +48,7 @@ class Space:
         self.dims = sample.shape[1]
         self.longest = longest
         self.rotation = np.linalg.qr(draw.standard_normal((self.dims + 1, self.dims + 1)))[0].astype(np.float32)
-        points = self.turn(sample)
+        self.sample = points = self.turn(sample)
         lists = int(np.clip(min(rows / LIST_ROWS, len(points) / 16), 1, 4096))
         self.centres = points[draw.choice(len(points), lists, replace=False)] if len(points) else points
         for _ in range(8 if lists > 1 else 0):
@@ -65,6 +68,14 @@ class Space:
         n = min(n, len(self.centres))
         return np.argpartition(far, n - 1, axis=1)[:, :n]
 
+    def bounds(self, points: np.ndarray, keep: int) -> np.ndarray:
+        """Squared distances within which each query has ``keep`` others, at least."""
+        if len(self.sample) <= keep:
+            return np.full(len(points), np.inf)
+        # One more than asked for, as the query may be in the sample itself.
+        cut = [np.partition(_apart(points[i : i + 256], self.sample), keep, axis=1)[:, keep] for i in range(0, len(points), 256)]
+        return np.concatenate(cut or [np.zeros(0)]).astype(float)
+
     def probes(self, sample: np.ndarray, keep: int) -> int:
         """Lists to visit so that TARGET_RECALL of the sample's neighbours are met."""
         if len(sample) <= keep or len(self.centres) == 1:
@@ -78,24 +89,35 @@ class Space:
         return int(np.quantile(np.take_along_axis(place, home[near], axis=1), TARGET_RECALL, method="higher")) + 1
 
 
-def scan(q: np.ndarray, x: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of q, row of x) that can be among the ``keep`` nearest."""
-    dims = q.shape[1]
-    part = lambda a, b, i, j: np.maximum((a[:, i:j] ** 2).sum(axis=1)[:, None] + (b[:, i:j] ** 2).sum(axis=1) - 2 * a[:, i:j] @ b[:, i:j].T, 0)
-    far = part(q, x, 0, COLUMNS)
-    if len(x) <= 2 * keep:
-        return tuple(np.indices(far.shape).reshape(2, -1))
-    # The whole distances of the most promising candidates bound the rest.
-    first = np.argpartition(far, keep, axis=1)[:, : keep + 1]
-    bound = ((x[first] - q[:, None, :]) ** 2).sum(axis=2).max(axis=1)
-    seen = min(COLUMNS, dims)
-    row, col = np.nonzero(far <= (bound * (seen / dims) * (1 + CERTAINTY / seen**0.5) ** 2 + 1e-6)[:, None])
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows of a to all rows of b."""
+    return np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0)
+
+
+def _most(seen: int, dims: int) -> float:
+    """The part of a squared distance that ``seen`` random components hold at most, by the test."""
+    return min(1.0, seen / dims + CERTAINTY * (2 * seen * (dims - seen) / (dims + 2)) ** 0.5 / dims)
+
+
+def scan(q: np.ndarray, x: np.ndarray, keep: int, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of q, row of x) that can be among the ``keep`` nearest;
+    ``bound``: squared distances beyond which no candidate counts."""
+    dims, seen, far = q.shape[1], 0, np.float32(0)
+    bound = bound * (1 + 1e-5) + 1e-6
+    while True:
+        to = min(seen + COLUMNS, dims)
+        far, seen = far + _apart(q[:, seen:to], x[:, seen:to]), to
+        near = far <= (bound * _most(seen, dims))[:, None]
+        if seen == dims or np.count_nonzero(near) < FEW * near.size:
+            break
+    if seen == dims and len(x) > keep and np.count_nonzero(near) > 2 * keep * len(q):
+        near &= far <= (np.partition(far, keep, axis=1)[:, keep] * (1 + 1e-5) + 1e-6)[:, None]
+    row, col = np.nonzero(near)
     sums = far[row, col]
     while seen < dims:
         to = min(seen + COLUMNS, dims)
         sums = sums + ((q[row, seen:to] - x[col, seen:to]) ** 2).sum(axis=1)
-        slack = (1 + CERTAINTY / to**0.5) ** 2 if to < dims else 1 + 1e-5
-        stay = sums <= bound[row] * (to / dims) * slack + 1e-6
+        stay = sums <= bound[row] * _most(to, dims)
         row, col, sums, seen = row[stay], col[stay], sums[stay], to
     return row, col
 
@@ -137,13 +159,16 @@ def nearest(vectors: DataFrame, is_query, keep: int = 20) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    near = space.value.lists(space.value.turn(_matrix(batch.column(1)), query), n)
-                    every = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
+                    points = space.value.turn(_matrix(batch.column(1)), query)
+                    near = space.value.lists(points, n)
+                    every = np.repeat(np.arange(len(near)), near.shape[1])
+                    bound = space.value.bounds(points, keep) if query else np.zeros(len(points))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(every), batch.column(1).take(every), pa.array(near.ravel(), pa.int32())], ["vec_id", "embedding", "list"])
+                        [batch.column(0).take(pa.array(every)), batch.column(1).take(pa.array(every)), pa.array(bound[every]), pa.array(near.ravel(), pa.int32())],
+                        ["vec_id", "embedding", "bound", "list"])
         return run
 
-    schema = "vec_id long, embedding array<double>, list int"
+    schema = "vec_id long, embedding array<double>, bound double, list int"
     member = stored(rows.mapInArrow(to_lists(1, False), schema), "lists")
     query = stored(rows.filter(is_query).mapInArrow(to_lists(probes, True), schema), "queries")
 
@@ -153,16 +178,16 @@ def nearest(vectors: DataFrame, is_query, keep: int = 20) -> DataFrame:
         return stored(
             df.join(F.broadcast(sizes), "list")  # one row per list, at most 4096
             .groupBy("list", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"))
-            .agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name)).select("list", name), name)
+            .agg(F.collect_list(F.struct("vec_id", "embedding", "bound")).alias(name)).select("list", name), name)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for left, right in zip(batch.column(0), batch.column(1)):
                 qi, xi = (side.values.field("vec_id").to_numpy() for side in (left, right))
                 q, x = (_matrix(side.values.field("embedding")) for side in (left, right))
-                turned = space.value.turn(x)
+                turned, bound = space.value.turn(x), left.values.field("bound").to_numpy()
                 for i in range(0, len(q), 256):
-                    row, col = scan(space.value.turn(q[i : i + 256], True), turned, keep)
+                    row, col = scan(space.value.turn(q[i : i + 256], True), turned, keep, bound[i : i + 256])
                     row = row + i
                     other = qi[row] != xi[col]
                     row, col = row[other], col[other]
