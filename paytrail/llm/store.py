@@ -16,6 +16,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     # Joins with a small filtered table drop other rows by a Bloom filter before they are shuffled.
     spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
     spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", "64MB")
+    # Each step is stored, so its shuffle files can go when it is done instead of filling the executors' disks.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     # Python workers import this package; a source checkout may be on the driver's path alone.
     root, env = str(Path(__file__).parents[2]), spark.sparkContext.environment
     if root not in env.get("PYTHONPATH", "").split(":"):
