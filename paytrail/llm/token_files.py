@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -57,10 +58,11 @@ def pack(ids: np.ndarray) -> np.ndarray:
         size = 1 << (count.bit_length() - 1)
         most = np.maximum(widest[size][:n], widest[size][count - size : count - size + n])
         step[most <= 60 // count] = count
-    jump, places, i = step.tobytes(), [], 0
+    jump, places, i = np.maximum(step, 1).tobytes(), [], 0
+    add = places.append
     while i < n:
-        places.append(i)
-        i += jump[i] or 1
+        add(i)
+        i += jump[i]
     at = np.array(places, np.int64)
     size = step[at]
     place = np.arange(len(at)) + np.cumsum(size == 0) - (size == 0)  # an escape takes two words
@@ -167,15 +169,17 @@ class Encoder:
         inverse, distinct = pd.factorize(found.hash)
         at = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))  # where each occurs first
         keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.place]
-        if new:
+        place = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(place < 0)
+        if len(new):
             data = found.data.tobytes()
-            texts_ = [data[found.start[at[i]] : found.end[at[i]]].decode() for i in new]
+            texts_ = [data[a:b].decode() for a, b in zip(found.start[at[new]].tolist(), found.end[at[new]].tolist())]
             counts, ids = self.tokenize(texts_)
-            self.place.update(zip((keys[i] for i in new), range(len(self.place), len(self.place) + len(new))))
+            place[new] = np.arange(len(self.place), len(self.place) + len(new))
+            self.place.update(zip(distinct[new].tolist(), place[new].tolist()))
             self.first = np.append(self.first, self.first[-1] + np.cumsum(counts))
             self.ids = np.append(self.ids, ids)
-        place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[inverse]
+        place = place[inverse]
         size = self.first[place + 1] - self.first[place]
         ends = np.cumsum(size)
         source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[place] - ends + size, size)
