@@ -415,7 +415,9 @@ def user_record_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.session_funnel(_active_events(_bronze(spark, tables_dir)))
+    b = _bronze(spark, tables_dir)
+    checkpoint_root(spark)
+    return sessions.session_funnel(_active_events(b))
 
 
 def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

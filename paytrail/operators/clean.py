@@ -21,11 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
 from paytrail.functions.time import month_bounds, ts_literal
+from paytrail.operators.users_index import same_id
 from paytrail.schemas import EVENT_COLUMNS, TRANSACTION_COLUMNS, USER_COLUMNS
 
 TXN_REQUIRED = ["created_ts", "sender_user_id", "receiver_user_id", "amount", "currency", "status"]
@@ -172,27 +173,41 @@ def within_lifetime(
     return joined
 
 
+def lifetime_spans(users: DataFrame, strict_null_flag: bool = False) -> DataFrame:
+    """The times at which some row of a user admits facts, as disjoint spans:
+    _u_id, _u_from and _u_to in microseconds, both ends included."""
+    deleted = F.coalesce(F.col("is_deleted"), F.lit(strict_null_flag))
+    spans = (
+        users.select(
+            F.col("user_id").alias("_u_id"), F.unix_micros("signup_ts").alias("_u_from"),
+            F.coalesce(F.when(deleted, F.unix_micros("deleted_ts")), F.lit(2**63 - 1)).alias("_u_to"))
+        .filter(F.col("_u_id").isNotNull() & (F.col("_u_from") <= F.col("_u_to")))
+        .groupBy("_u_id", "_u_from").agg(F.max("_u_to").alias("_u_to"))
+    )
+    in_order = Window.partitionBy("_u_id").orderBy("_u_from")
+    before = F.max("_u_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(before >= F.col("_u_from"), 0).otherwise(1)
+    return (
+        spans.withColumn("_opens", opens)
+        .withColumn("_span", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("_u_id", "_span").agg(F.min("_u_from").alias("_u_from"), F.max("_u_to").alias("_u_to"))
+        .drop("_span")
+    )
+
+
 def with_lifetime_flag(facts: DataFrame, users: DataFrame, key: str, ts: str, name: str,
                        strict_null_flag: bool = False) -> DataFrame:
     """Adds boolean ``name``: some user row admits the fact row's time
     (signed up, not deleted before it).
 
-    An EXISTS subquery, which Spark plans as one existence join that keeps
-    every fact row exactly once.  The fact's key and time are exposed under
-    names of their own first, so the subquery's outer references cannot
-    resolve to the user table's columns of the same name.
+    A user's spans are disjoint, so each fact row meets one at most and stays
+    one row. An outer join, unlike an EXISTS subquery, lets adaptive execution
+    split the rows of a user who holds a large share of them.
     """
-    fk, ft = "_exists_key", "_exists_ts"
-    side = _lifetime_side(users)
-    deleted = F.coalesce(F.col("_u_deleted"), F.lit(strict_null_flag))
-    outer_ts = F.col(ft).outer()
-    cond = (
-        (F.col("_u_id") == F.col(fk).outer())
-        & (outer_ts >= F.col("_u_signup"))
-        & ~(deleted & F.col("_u_deleted_ts").isNotNull() & (outer_ts > F.col("_u_deleted_ts")))
-    )
-    flagged = facts.withColumn(fk, F.col(key)).withColumn(ft, F.col(ts))
-    return flagged.withColumn(name, side.where(cond).exists()).drop(fk, ft)
+    at = F.unix_micros(F.col(ts))
+    inside = same_id(key, "_u_id") & (at >= F.col("_u_from")) & (at <= F.col("_u_to"))
+    joined = facts.join(lifetime_spans(users, strict_null_flag), inside, "left")
+    return joined.withColumn(name, F.col("_u_id").isNotNull()).drop("_u_id", "_u_from", "_u_to")
 
 
 # ---------------------------------------------------------------- facts

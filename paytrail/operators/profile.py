@@ -17,7 +17,7 @@ from paytrail import schemas
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
 from paytrail.functions.time import utc_date
 from paytrail.operators import clean
-from paytrail.operators.users_index import first_signups, user_row_counts
+from paytrail.operators.users_index import first_signups, same_id, user_row_counts
 
 INVALID_AMOUNT_LABEL = "invalid_amount_(<=0_or_too_large)"
 UNKNOWN_PARTY_LABEL = "sender_or_receiver_not_in_users"
@@ -213,8 +213,9 @@ def transaction_rule_flags(txns: DataFrame, silver_users_df: DataFrame,
     )
 
 
-def event_rule_flags(events: DataFrame, silver_users_df: DataFrame) -> DataFrame:
-    """Bronze events with one boolean per rule, each rule tested alone.
+def event_rule_flags(events: DataFrame, silver_users_df: DataFrame, duplicates: bool = True) -> DataFrame:
+    """Bronze events with one boolean per rule, each rule tested alone;
+    ``duplicate_id`` only with ``duplicates``, as it takes a count per id.
 
     ``after_deletion`` holds when the user is known, the event is not before
     the first signup, and yet no user row admits the event time.
@@ -222,9 +223,11 @@ def event_rule_flags(events: DataFrame, silver_users_df: DataFrame) -> DataFrame
     firsts = first_signups(silver_users_df).select(
         F.col("id").alias("_f_id"), F.col("first_signup").alias("_f_first")
     )
+    counted = events
+    if duplicates:
+        counted = events.join(_id_counts(events, "event_id"), F.col("event_id") == F.col("_dup_id"), "left")
     flagged = clean.with_lifetime_flag(
-        events.join(_id_counts(events, "event_id"), F.col("event_id") == F.col("_dup_id"), "left")
-        .join(firsts, F.col("user_id") == F.col("_f_id"), "left"),
+        counted.join(firsts, same_id("user_id", "_f_id"), "left"),
         silver_users_df, "user_id", "event_ts", "_alive",
     )
     known = F.col("_f_id").isNotNull()
@@ -232,7 +235,7 @@ def event_rule_flags(events: DataFrame, silver_users_df: DataFrame) -> DataFrame
     false = F.lit(False)
     return flagged.select(
         *schemas.EVENT_COLUMNS,
-        F.coalesce(F.col("_id_rows") >= 2, false).alias("duplicate_id"),
+        *([F.coalesce(F.col("_id_rows") >= 2, false).alias("duplicate_id")] if duplicates else []),
         (~clean.all_present(clean.EVENT_REQUIRED)).alias("missing_field"),
         (F.col("user_id").isNotNull() & ~known).alias("unknown_user"),
         F.coalesce(known & (ts < F.col("_f_first")), false).alias("before_signup"),

@@ -14,7 +14,7 @@ from paytrail import schemas
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
 from paytrail.operators import clean
 from paytrail.operators.profile import event_rule_flags
-from paytrail.operators.users_index import first_signups
+from paytrail.operators.users_index import first_signups, same_id
 from paytrail.functions.time import utc_date
 
 
@@ -39,8 +39,8 @@ def _version_reason(df: DataFrame, silver_users_df: DataFrame, cfg: PipelineConf
     snd = firsts.select(F.col("id").alias("_s_id"), F.col("first_signup").alias("_s_first"))
     rcv = firsts.select(F.col("id").alias("_r_id"), F.col("first_signup").alias("_r_first"))
     t = (
-        df.join(snd, F.col("sender_user_id") == F.col("_s_id"), "left")
-        .join(rcv, F.col("receiver_user_id") == F.col("_r_id"), "left")
+        df.join(snd, same_id("sender_user_id", "_s_id"), "left")
+        .join(rcv, same_id("receiver_user_id", "_r_id"), "left")
     )
     ts = F.col("created_ts")
     reason = (
@@ -52,32 +52,47 @@ def _version_reason(df: DataFrame, silver_users_df: DataFrame, cfg: PipelineConf
     return t.withColumn("reason", reason).drop("_s_id", "_s_first", "_r_id", "_r_first")
 
 
+#: Rows that one array can repeat; more copies take several arrays.
+_REPEATS = 10_000
+
+
+def _repeated(df: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column."""
+    left = F.col(times) - F.col("_part") * _REPEATS
+    return (
+        df.filter(F.col(times) > 0)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col(times) - 1) / _REPEATS).cast("int"))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(_REPEATS)).cast("int"))))
+        .drop(times, "_part", "_copy")
+    )
+
+
 def transaction_rejects(txns: DataFrame, silver_users_df: DataFrame,
                         cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bronze transaction rows that are not the chosen row of a Silver id.
 
-    Each row gets a row number from its scan position; the chosen row of an
-    id is the latest version, ties on every column broken by that number, so
-    exactly one of several identical copies is chosen and the others are
-    'superseded'.  The choice is an aggregate per id (merged map-side) joined
-    back, never a sort of a whole id group in one task.
+    Identical rows are counted first. Of the rows equal to an id's latest version one
+    is chosen, and is rejected only for a rule it fails; the others and all
+    earlier versions are 'superseded'. Nothing depends on the order of rows.
     """
-    key = "transaction_id"
-    numbered = txns.select(*schemas.TRANSACTION_COLUMNS).withColumn("_rid", F.monotonically_increasing_id())
-    others = [c for c in schemas.TRANSACTION_COLUMNS if c not in (key, "created_ts")]
-    version = F.struct(F.col("created_ts"), *[F.col(c) for c in others], F.col("_rid"))
-    chosen = (
-        numbered.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_c_id"))
-        .agg(F.max(version)["_rid"].alias("_c_rid"))
-    )
-    tagged = numbered.join(chosen, F.col(key) == F.col("_c_id"), "left")
-    is_chosen = F.col("_rid") == F.col("_c_rid")
-    missing = tagged.filter(F.col(key).isNull()).withColumn("reason", F.lit("missing_transaction_id"))
-    superseded = tagged.filter(F.col(key).isNotNull() & ~is_chosen).withColumn("reason", F.lit("superseded"))
-    versions = _version_reason(tagged.filter(is_chosen), silver_users_df, cfg).filter(F.col("reason").isNotNull())
-    cols = [*schemas.TRANSACTION_COLUMNS, "reason"]
-    return missing.select(*cols).unionByName(superseded.select(*cols)).unionByName(versions.select(*cols))
+    key, cols = "transaction_id", schemas.TRANSACTION_COLUMNS
+    rows = txns.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    version = F.struct("created_ts", *[c for c in cols if c not in (key, "created_ts")])
+    latest = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_l_id")).agg(F.max(version).alias("_latest"))
+    checked = _version_reason(rows.join(latest, same_id(key, "_l_id"), "left"), silver_users_df, cfg)
+
+    def outcome(reason: F.Column, n: F.Column) -> F.Column:
+        return F.struct(reason.alias("reason"), n.cast("long").alias("_times"))
+
+    n = F.col("_copies")
+    outcomes = (
+        F.when(F.col(key).isNull(), F.array(outcome(F.lit("missing_transaction_id"), n)))
+        .when(version.eqNullSafe(F.col("_latest")),
+              F.array(outcome(F.col("reason"), F.lit(1)), outcome(F.lit("superseded"), n - 1)))
+        .otherwise(F.array(outcome(F.lit("superseded"), n)))
+    )
+    rejected = checked.select(*cols, F.inline(outcomes)).filter(F.col("reason").isNotNull())
+    return _repeated(rejected, "_times").select(*cols, "reason")
 
 
 def event_reject_reason() -> F.Column:
@@ -91,7 +106,7 @@ def event_reject_reason() -> F.Column:
 
 def event_rejects(events: DataFrame, silver_users_df: DataFrame) -> DataFrame:
     """Bronze event rows that give no Silver event row, with the first rule they fail."""
-    flags = event_rule_flags(events, silver_users_df)
+    flags = event_rule_flags(events, silver_users_df, duplicates=False)
     return flags.select(*schemas.EVENT_COLUMNS, event_reject_reason().alias("reason")).filter(
         F.col("reason").isNotNull()
     )
@@ -122,7 +137,7 @@ def reject_reason_counts(users: DataFrame, txns: DataFrame, events: DataFrame,
             F.lit(1).alias("n"),
         ))
     )
-    e = event_rule_flags(events, su).select(
+    e = event_rule_flags(events, su, duplicates=False).select(
         F.lit("app_events").alias("table_name"), event_reject_reason().alias("reason"), F.lit(1).alias("n")
     )
     tallies = u.unionByName(t).unionByName(e).groupBy("table_name", "reason").agg(F.sum("n").alias("n"))
@@ -186,7 +201,7 @@ def reconcile_by_day(users: DataFrame, txns: DataFrame, events: DataFrame,
     parts.append(_tally(clean.silver_transactions(txns, su), "transactions", "created_ts", silver=1))
 
     e_reason = event_reject_reason()
-    flags = event_rule_flags(events, su)
+    flags = event_rule_flags(events, su, duplicates=False)
     parts.append(_tally(flags, "app_events", "event_ts", reason=e_reason, bronze=1,
                         kept=F.when(e_reason.isNull(), 1).otherwise(0),
                         rejected=F.when(e_reason.isNotNull(), 1).otherwise(0)))

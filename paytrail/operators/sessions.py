@@ -104,11 +104,14 @@ def session_funnel(events: DataFrame, gap_minutes: int = 30, steps: list[str] =
     Columns: day, sessions, reached_<step> for each step, completion_rate
     (NULL on a day where no session reached the first step).  Event types
     compare exactly.  Each step is a per-session minimum joined back as one
-    row per session, so a long session is never sorted in one task.
+    row per session, so a long session is never sorted in one task.  Every
+    step reads the events, so these are checkpointed once they are clean and
+    again once they have sessions.
     """
     key = ["user_id", "session_index"]
-    base = events.select("user_id", "event_ts", "event_type")
+    base = events.select("user_id", "event_ts", "event_type").checkpoint()
     tagged = sessionize(base, gap_minutes, tag=base.filter(F.col("event_type").isin(*steps)))
+    tagged = tagged.select(*key, "event_ts", "event_type").checkpoint()
     reached = _numbered_slots(base, gap_minutes).groupBy(*key).agg(F.min("first_ts").alias("session_start"))
     prev = None
     for i, step in enumerate(steps):

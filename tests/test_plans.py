@@ -6,8 +6,11 @@ summaries and top-k limits applied before the shuffle."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paytrail import jobs
+from paytrail.operators import clean
+from paytrail.schemas import EVENT_COLUMNS
 
 
 def plan(df) -> str:
@@ -43,9 +46,32 @@ def test_no_pairs_of_all_rows(spark, sf0001, name):
         assert marker not in text, (name, marker)
 
 
-def test_event_flags_use_one_existence_join(spark, sf0001):
-    text = plan(jobs.event_rejects(spark, sf0001))
-    assert "ExistenceJoin" in text and "LeftAnti" not in text
+def test_event_flags_split_a_hot_user(spark):
+    """Half of all events belong to one user: the join on the user is split."""
+    users = spark.range(2000).selectExpr(
+        "cast(id as string) user_id", "timestamp'2024-01-01' signup_ts", "'FR' country", "'ok' kyc_status",
+        "'ios' device_os", "false is_deleted", "cast(null as timestamp) deleted_ts")
+    events = spark.range(60000).selectExpr(
+        "cast(id as string) event_id", "timestamp'2024-01-02' event_ts", "'login' event_type",
+        "cast(if(id % 2 = 0, 7, id % 2000) as string) user_id")
+    for c in EVENT_COLUMNS:
+        if c not in events.columns:
+            events = events.withColumn(c, F.lit(None).cast("string"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.files.maxPartitionBytes": "1m"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        flagged = clean.with_lifetime_flag(events, users, "user_id", "event_ts", "alive")
+        assert all(r.alive for r in flagged.collect())
+        assert "skew=true" in plan(flagged) and "ExistenceJoin" not in plan(flagged)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_filters_reach_the_scan(spark, sf0001):
