@@ -8,7 +8,7 @@ the lists with the nearest centres. How many it visits follows from the sample:
 as many as hold 97 % of the true neighbours there.
 
 A query's nearest vectors in the sample bound the distance of its nearest vectors
-in the whole table. After the rotation any few components show a random part of a
+in the whole table, and are candidates themselves, so no query finds too few. After the rotation any few components show a random part of a
 distance. The scan reads the components in column blocks and drops a candidate as
 soon as the distance so far is more than chance allows for one within the bound.
 Survivors are compared by their exact inner products.
@@ -148,12 +148,14 @@ def nearest(vectors: DataFrame, is_query, keep: int = 20) -> DataFrame:
     spark = prepare(vectors.sparkSession)
     rows = stored(usable(vectors), "vectors")
     total = rows.count()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
-    sample = _matrix(sample.column(0).combine_chunks()) if total else np.zeros((0, 1))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "embedding").toArrow()
+    sample_ids = sample.column(0).to_numpy()
+    sample = _matrix(sample.column(1).combine_chunks()) if total else np.zeros((0, 1))
     longest = rows.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
     fitted = Space(sample, total, float(longest or 0) ** 0.5)
     probes = fitted.probes(sample, keep)
     space = spark.sparkContext.broadcast(fitted)
+    known = spark.sparkContext.broadcast((sample_ids, sample))
 
     def to_lists(n: int, query: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +201,24 @@ def nearest(vectors: DataFrame, is_query, keep: int = 20) -> DataFrame:
                         [pa.array(qi[row[best]], pa.int64()), pa.array(xi[col[best]], pa.int64()), pa.array(score[best], pa.float64())],
                         ["query_id", "vec_id", "score"])
 
+    def from_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        xi, x = known.value
+        for batch in batches:
+            for i in range(0, batch.num_rows, 256):
+                part = batch.slice(i, 256)
+                qi, q = part.column(0).to_numpy(), _matrix(part.column(1))
+                far = _apart(space.value.turn(q, True), space.value.sample)
+                near = np.argpartition(far, min(keep, len(x) - 1), axis=1)[:, : keep + 1]
+                row, col = np.repeat(np.arange(len(q)), near.shape[1]), near.ravel()
+                other = qi[row] != xi[col]
+                row, col = row[other], col[other]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(qi[row], pa.int64()), pa.array(xi[col], pa.int64()), pa.array(np.einsum("ij,ij->i", q[row], x[col]), pa.float64())],
+                    ["query_id", "vec_id", "score"])
+
     blocks = packed(query, "q").join(packed(member, "x"), "list").select("q", "x")
     found = blocks.repartition(spark.sparkContext.defaultParallelism * 4).mapInArrow(search, "query_id long, vec_id long, score double")
+    found = found.unionByName(rows.filter(is_query).mapInArrow(from_sample, "query_id long, vec_id long, score double"))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= keep).select("query_id", "rank", "vec_id", "score")
