@@ -136,11 +136,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All columns of ``docs``, then score (0 to 1), predicted (1 from 0.3) and
+    """All columns of ``docs``, then score (0 to 1), predicted (1 from 0.3, with evidence) and
     evidence (the nearest examples: doc_id, cosine, toxic).
 
     A text without any of the telling words, also an empty or null one, scores
-    as such examples do; without labels every score is 0.5.
+    as such examples do; without labels every score is 0.5. Such a score has no
+    evidence in the text, so it never predicts 1.
     """
     index = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
@@ -157,8 +158,9 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 known[key] = model.score(*np.unique(own, return_counts=True))
             out.append(known[key])
         score = np.array([s for s, _ in out])
+        supported = np.array([len(e) > 0 for _, e in out], bool)
         return pa.RecordBatch.from_arrays(
-            [*(rows.column(i) for i in range(rows.num_columns - 1)), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32)),
+            [*(rows.column(i) for i in range(rows.num_columns - 1)), pa.array(score), pa.array(((score >= THRESHOLD) & supported).astype(np.int32)),
              pa.array([e for _, e in out], pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))],
             [*rows.schema.names[:-1], "score", "predicted", "evidence"])
 
