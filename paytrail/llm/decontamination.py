@@ -27,9 +27,9 @@ from paytrail.llm.text import by_chunk, mix, words
 MASKS = ("1101101011", "1011010111", "1110011101")
 SPAN = 10
 LEAST_EQUAL = 7
-#: Documents are reported from this share of an item's words, or this many words.
+#: Documents are reported from this many words of an item, or this share of a short one.
+ENOUGH_WORDS = 13
 LEAST_SHARE = 0.5
-ENOUGH_WORDS = 50
 FILTER_BITS = 24
 _PROBES = (0, 13, 27, 40)
 _MULTIPLIER = np.uint64(0x9FB21C651E98DF25)
@@ -100,7 +100,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents (doc_id, text) that hold a good part of an item of ``benchmark``
+    """Documents (doc_id, text) that hold 13 words or half of an item of ``benchmark``
     (item_id, text): doc_id, text_hash (xxhash64 of the text), item_id, n_shared, n_item_words and the words
     start:end of the document between which the shared words lie.
 
