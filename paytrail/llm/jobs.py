@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paytrail.llm import (
     decontamination, language_model, near_duplicates, nearest_vectors, packing, personal_data, repeated_passages, token_files, toxicity, warc,
 )
-from paytrail.llm.store import new_folder
+from paytrail.llm.store import new_folder, stored
 from paytrail.sources.tables import read_table
 
 #: Bytes of a training sequence for byte-level models.
@@ -65,9 +65,15 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 16 KB, an end byte after each, copies apart."""
-    return packing.pack_documents(
-        read_table(spark, tables_dir, "documents"), F.octet_length("text") + 1, F.xxhash64(F.lower("text")), SEQUENCE_BYTES)
+    """All documents packed into sequences of 16 KB, an end byte after each, near copies apart."""
+    docs = read_table(spark, tables_dir, "documents")
+    groups = near_duplicates.find_groups(docs).filter("grp is not null").select(F.xxhash64("doc_id", "text_hash").alias("key"), "grp")
+    # Texts without words are in no group; equal ones are still kept apart.
+    rows = docs.select(
+        "doc_id", "source", (F.octet_length("text") + 1).alias("size"), F.xxhash64(F.lower("text")).alias("same"),
+        F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    grouped = stored(rows.join(groups.dropDuplicates(["key"]), "key", "left").drop("key"), "to-pack")
+    return packing.pack_documents(grouped, F.col("size"), F.coalesce("grp", "same"), SEQUENCE_BYTES)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
