@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.llm import (
-    decontamination, language_model, near_duplicates, nearest_vectors, packing, personal_data, repeated_passages, token_files, toxicity, warc,
+    decontamination, language_model, licenses, near_duplicates, nearest_vectors, packing, personal_data, phrases, repeated_passages, token_files,
+    toxicity, warc, whitening,
 )
 from paytrail.llm.store import new_folder, stored
 from paytrail.sources.tables import read_table
@@ -102,3 +103,23 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors along the 16 strongest components, each with variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence and copyright statements in all documents: how many there are, where and which."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"), F.array_max("phrases.start").cast("long").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"), listed(F.concat("phrases.label", "found.label")).alias("labels"), "score")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language over all documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))

@@ -72,10 +72,10 @@ def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         i = j
 
 
-def words(texts: pa.Array, fold: bool = True, plain: bool = False, marks: bool = False) -> Words:
+def words(texts: pa.Array, fold: bool = True, plain: bool = False, marks: bool = False, breaks: np.ndarray | None = None) -> Words:
     """The words of ``texts`` (null: none); ``fold`` hashes A-Z as a-z; ``plain``
     also ends words at ASCII punctuation; ``marks`` makes a punctuation mark that
-    ends a word a word of its own."""
+    ends a word a word of its own; ``breaks`` tells for each byte value whether it ends words, in place of these rules."""
     texts = texts.fill_null("") if texts.null_count else texts
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
     offsets = offsets[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -85,7 +85,7 @@ def words(texts: pa.Array, fold: bool = True, plain: bool = False, marks: bool =
         return Words(np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64), none, none, none.astype(np.uint64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets -= offsets[0]
-    inside = ~(_BREAK if plain else _SPACE)[data]
+    inside = ~(breaks if breaks is not None else _BREAK if plain else _SPACE)[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     start = inside.copy()
