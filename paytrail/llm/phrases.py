@@ -31,7 +31,7 @@ LONGEST = 5
 LEAST = 100
 KEEP = 2000
 #: Suffixes of a group of prefixes, about.
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 1_000_000
 #: Bits of the map of frequent pairs: 32 MB.
 MAP_BITS = 1 << 28
 #: Words that a task counts before it hands on their totals.
