@@ -12,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.operators import (clean, faults, forecast, graph, metrics, outliers, profile, rejects, reports, sessions,
+from paytrail.operators import (clean, faults, forecast, graph, history, metrics, outliers, profile, rejects, reports, sessions,
                                 synth)
-from paytrail.plans import faulty, ingest, medallion, report, views
+from paytrail.plans import daily, faulty, ingest, medallion, report, views, warehouse
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
 from paytrail.session import checkpoint_root, prepare_session, workspace
 from paytrail.streaming import streams
 from paytrail.sources import export_csv, upload_csv
-from paytrail.sources.tables import Bronze, read_bronze, read_upload_lines
+from paytrail.sources.tables import Bronze, read_bronze, read_table, read_upload_lines
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> Bronze:
@@ -28,6 +28,11 @@ def _bronze(spark: SparkSession, tables_dir: str) -> Bronze:
     return read_bronze(spark, tables_dir)
 
 
+def _feed(spark: SparkSession, tables_dir: str, short: str) -> DataFrame:
+    """A live feed: the Bronze columns and the time at which each row was taken in."""
+    return read_table(spark, tables_dir, f"feed_{short}", schemas.feed(short))
+
+
 def _silver_txns(b: Bronze) -> DataFrame:
     return clean.silver_transactions(b.transactions, clean.silver_users(b.users))
 
@@ -261,6 +266,25 @@ def publish_silver_gold_views(spark: SparkSession, tables_dir: str) -> DataFrame
     return views.publish_silver_gold_views(spark, tables_dir)
 
 
+def deploy_warehouse(spark: SparkSession, tables_dir: str, database: str = warehouse.DATABASE) -> DataFrame:
+    """A database of typed Bronze tables and stored Silver and Gold views for every session."""
+    return warehouse.deploy_warehouse(spark, _bronze(spark, tables_dir), database)
+
+
+def ingest_daily_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the waiting daily batches into a copy of Bronze, refreshes Silver and Gold, and
+    returns the headline metrics after each batch."""
+    prepare_session(spark)
+    lines = read_upload_lines(spark, tables_dir, "daily_upload_lines")
+    return daily.ingest_daily_uploads(spark, tables_dir, lines, _area(spark, "daily_uploads", tables_dir))
+
+
+def late_data_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late rows, retries and reversals changed each day's figures after they were first reported."""
+    users = clean.silver_users(_bronze(spark, tables_dir).users)
+    return history.restatements(*(_feed(spark, tables_dir, t) for t in ("transactions", "app_events")), users)
+
+
 def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return medallion.medallion_refresh(spark, b, _area(spark, "medallion", tables_dir))

@@ -30,21 +30,23 @@ from paytrail.operators.users_index import same_id
 from paytrail.schemas import EVENT_COLUMNS, TRANSACTION_COLUMNS, USER_COLUMNS
 
 TXN_REQUIRED = ["created_ts", "sender_user_id", "receiver_user_id", "amount", "currency", "status"]
+PARTIES = ["sender_user_id", "receiver_user_id"]
+USER_REQUIRED = ["user_id", "signup_ts"]
 EVENT_REQUIRED = ["event_id", "event_ts", "event_type", "user_id"]
 
 
 # ---------------------------------------------------------------- users
 
-def silver_users(users: DataFrame, fill_deleted: bool = True) -> DataFrame:
+def silver_users(users: DataFrame, fill_deleted: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Users with an id and a signup time; a NULL deletion flag reads as false.
 
     With ``fill_deleted=False`` the flag stays as loaded (the script variant).
-    Repeated ids, deleted and KYC-rejected users are all kept.
+    Repeated ids, deleted and KYC-rejected users are all kept. ``keep`` names further columns to pass through.
     """
-    kept = users.filter(F.col("user_id").isNotNull() & F.col("signup_ts").isNotNull())
+    kept = users.filter(all_present(USER_REQUIRED))
     if fill_deleted:
         kept = kept.withColumn("is_deleted", F.coalesce(F.col("is_deleted"), F.lit(False)))
-    return kept.select(*USER_COLUMNS)
+    return kept.select(*USER_COLUMNS, *keep)
 
 
 def silver_users_raw_flag(users: DataFrame) -> DataFrame:
@@ -221,7 +223,7 @@ def silver_transactions(txns: DataFrame, users: DataFrame, cfg: PipelineConfig =
     """
     latest = latest_transaction_versions(txns)
     valid = keep_valid(latest, TXN_REQUIRED, amount="amount", cfg=cfg)
-    return require_parties(valid, users, ["sender_user_id", "receiver_user_id"], "created_ts").select(
+    return require_parties(valid, users, PARTIES, "created_ts").select(
         *TRANSACTION_COLUMNS
     )
 

@@ -58,7 +58,8 @@ def import_bronze(spark: SparkSession, store: str, source_dir: str) -> list[str]
         if name in known:
             continue
         changed.append(table)
-        write_loads(df.withColumn("load", F.lit("initial")), f"{store}/{table}")
+        # Written as its partition, which an empty table empties too.
+        df.write.mode("overwrite").parquet(f"{store}/{table}/load=initial")
         write_loads(spark.createDataFrame([(name, table)], "file_name string, target_table string").select(
             "file_name", "target_table",
             *[F.lit(None).cast("long").alias(c) for c in ("data_lines", "rows_loaded", "rows_rejected")],

@@ -61,3 +61,8 @@ BRONZE = {
 
 # The id column of each Bronze table.
 ID_COLUMN = {"users": "user_id", "transactions": "transaction_id", "app_events": "event_id"}
+
+
+def feed(short: str) -> T.StructType:
+    """Schema of a live feed of Bronze rows."""
+    return T.StructType([*BRONZE[short][1].fields, T.StructField("ingested_ts", T.TimestampType())])

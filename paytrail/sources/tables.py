@@ -63,9 +63,9 @@ UPLOAD_LINES = T.StructType(
 )
 
 
-def read_upload_lines(spark: SparkSession, base: str) -> DataFrame:
+def read_upload_lines(spark: SparkSession, base: str, name: str = "upload_lines") -> DataFrame:
     """Uploaded CSV files stored one row per line: file_name, line_no, line."""
-    return read_table(spark, base, "upload_lines", UPLOAD_LINES)
+    return read_table(spark, base, name, UPLOAD_LINES)
 
 
 def create_bronze(spark: SparkSession, database: str) -> list[str]:
