@@ -18,7 +18,7 @@ from paytrail.plans import daily, faulty, ingest, medallion, report, views, ware
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
 from paytrail.session import checkpoint_root, prepare_session, workspace
-from paytrail.streaming import streams
+from paytrail.streaming import dashboard, streams
 from paytrail.sources import export_csv, upload_csv
 from paytrail.sources.tables import Bronze, read_bronze, read_table, read_upload_lines
 
@@ -398,6 +398,13 @@ def stream_upsert_silver_transactions(spark: SparkSession, tables_dir: str) -> D
         _area(spark, "stream_upsert_silver_transactions", tables_dir))
 
 
+def stream_payments_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, active users and anomaly rates per day from the live feeds."""
+    b = _bronze(spark, tables_dir)
+    txns, events = (streams.read_stream(spark, streams.stream_path(tables_dir, f"feed_{t}"), schemas.feed(t)) for t in ("transactions", "app_events"))
+    return dashboard.stream_payments_dashboard(spark, txns, events, b.users, _area(spark, "payments_dashboard", tables_dir))
+
+
 # ---------------------------------------------------------------- analytics
 
 def payment_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:

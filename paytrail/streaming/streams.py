@@ -53,7 +53,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
+def run_stream(writer, checkpoint: str, available_now: bool = True):
+    """Starts a query; with ``available_now`` it handles what is there and ends."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -87,7 +88,7 @@ def stream_silver_app_events(spark: SparkSession, events: DataFrame, silver_user
     sink under ``root``; returns the sink's rows."""
     clean_events = clean.silver_app_events(events, silver_users_df)
     writer = clean_events.writeStream.format("parquet").option("path", f"{root}/sink").outputMode("append")
-    _run(writer, f"{root}/checkpoint", available_now)
+    run_stream(writer, f"{root}/checkpoint", available_now)
     return spark.read.schema(schemas.APP_EVENTS).parquet(f"{root}/sink")
 
 
@@ -106,7 +107,7 @@ def _stream_dau(spark: SparkSession, pairs: DataFrame, root: str, lateness: str,
         counts = batch.groupBy(utc_date("_day").alias("day")).agg(F.count(F.lit(1)).alias("new_users"))
         counts.write.mode("overwrite").parquet(f"{increments}/batch={batch_id}")
 
-    _run(new_pairs.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now)
+    run_stream(new_pairs.writeStream.foreachBatch(write), f"{root}/checkpoint", available_now)
     return read_dau_increments(spark, increments)
 
 
@@ -152,7 +153,7 @@ def stream_raw_daily_volume(spark: SparkSession, txns: DataFrame, root: str, lat
     )
     updates = f"{root}/updates"
     writer = sums.writeStream.outputMode("update").foreachBatch(_batch_writer(updates))
-    _run(writer, f"{root}/checkpoint", available_now)
+    run_stream(writer, f"{root}/checkpoint", available_now)
     return read_latest_updates(spark, updates)
 
 
@@ -207,7 +208,7 @@ def stream_anomaly_counts(spark: SparkSession, txns: DataFrame, events: DataFram
     totals = t_rows.unionByName(e_rows).groupBy("table_name", "anomaly_type").agg(F.sum("n").alias("n"))
     snapshots = f"{root}/snapshots"
     writer = totals.writeStream.outputMode("complete").foreachBatch(_batch_writer(snapshots))
-    _run(writer, f"{root}/checkpoint", available_now)
+    run_stream(writer, f"{root}/checkpoint", available_now)
     return read_anomaly_counts(spark, snapshots, users)
 
 
@@ -251,7 +252,7 @@ def stream_upsert_silver_transactions(spark: SparkSession, txns: DataFrame, silv
         silver = store.write("silver_transactions", run, clean.silver_transactions(versions, silver_users_df, cfg))
         store.commit(run, {"latest_transaction_versions": versions.count(), "silver_transactions": silver.count()})
 
-    _run(txns.writeStream.foreachBatch(merge), f"{root}/checkpoint", available_now)
+    run_stream(txns.writeStream.foreachBatch(merge), f"{root}/checkpoint", available_now)
     if store.current_run() is None:
         return spark.createDataFrame([], schemas.TRANSACTIONS)
     return store.read("silver_transactions")

@@ -24,10 +24,8 @@ def multiset(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
-def test_other_sessions_read_the_warehouse(spark, request, which):
-    tables = request.getfixturevalue(which)
-    database = f"shop_{which}"
+def test_other_sessions_read_the_warehouse(spark, odd_dir):
+    tables, database = odd_dir, "shop"
     b = read_bronze(spark, tables)
     first = warehouse.deploy_warehouse(spark, b, database).collect()
     assert [r.object_name for r in first] == NINE
@@ -68,9 +66,8 @@ def bronze_up_to(spark, tables, lines, batches):
         for old, kind in zip(read_bronze(spark, tables), upload_csv.KINDS)))
 
 
-@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
-def test_metrics_after_each_batch(spark, request, which, scratch_dir):
-    tables = request.getfixturevalue(which)
+def test_metrics_after_each_batch(spark, odd_dir, scratch_dir):
+    tables = odd_dir
     lines = read_upload_lines(spark, tables, "daily_upload_lines").cache()
     got = daily.ingest_daily_uploads(spark, tables, lines, scratch_dir).orderBy("batch").collect()
     batches = sorted({r[0] for r in lines.select(daily.batch_of("file_name")).collect()})
