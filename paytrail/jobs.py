@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.operators import (clean, faults, forecast, graph, history, metrics, outliers, profile, rejects, reports, sessions,
-                                synth)
-from paytrail.plans import daily, faulty, ingest, medallion, report, views, warehouse
+from paytrail.operators import (churn, clean, faults, forecast, graph, history, lateness, metrics, outliers, profile, rejects, reports,
+                                sessions, synth)
+from paytrail.plans import daily, faulty, ingest, medallion, report, validation, views, warehouse
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
 from paytrail.session import checkpoint_root, prepare_session, workspace
@@ -279,6 +279,12 @@ def ingest_daily_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.ingest_daily_uploads(spark, tables_dir, lines, _area(spark, "daily_uploads", tables_dir))
 
 
+def validate_daily_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks uploaded transfers and events, holding back those of users who are not known yet."""
+    lines = read_upload_lines(spark, tables_dir, "daily_upload_lines")
+    return validation.validate_daily_uploads(spark, _bronze(spark, tables_dir).users, lines, _area(spark, "validated_uploads", tables_dir))
+
+
 def late_data_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late rows, retries and reversals changed each day's figures after they were first reported."""
     users = clean.silver_users(_bronze(spark, tables_dir).users)
@@ -459,3 +465,23 @@ def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transfer_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return metrics.transfer_corridors(_silver_txns(b), clean.latest_user_records(b.users))
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _bronze(spark, tables_dir)
+    return metrics.account_statements(clean.silver_transactions_unique_users(b.transactions, b.users))
+
+
+def failed_transfer_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.failed_transfer_recovery(_bronze(spark, tables_dir).transactions)
+
+
+def lateness_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of the live feeds each allowed lateness would lose."""
+    prepare_session(spark)
+    return lateness.lateness_tradeoff(_feed(spark, tables_dir, "transactions"), "created_ts", "transactions").unionByName(
+        lateness.lateness_tradeoff(_feed(spark, tables_dir, "app_events"), "event_ts", "app_events"))
+
+
+def user_churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn.user_churn_risk(_active_events(_bronze(spark, tables_dir)))

@@ -257,3 +257,64 @@ def transfer_corridors(silver_txns: DataFrame, user_records: DataFrame,
         F.col("volume").cast(AMOUNT_TYPE),
         F.coalesce(F.col("sender_country") != F.col("receiver_country"), F.lit(False)).alias("cross_border"),
     )
+
+
+def account_statements(silver_txns: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per user, currency (as stored) and UTC day: money sent and received in
+    clean succeeded transfers, their difference ``net`` and its running total.
+
+    ``silver_txns`` has each transfer once. Transfers are summed by day before the
+    running total is taken, so the busiest account has no more rows there than it has days.
+    """
+    exact = "decimal(28,9)"  # leaves room for a difference with all nine decimals
+    amount, none = F.col("amount").cast(exact), F.lit(0).cast(exact)
+    sides = succeeded(silver_txns, cfg).select(
+        "currency", utc_date("created_ts").alias("day"),
+        F.inline(F.array(
+            F.struct(F.col("sender_user_id").alias("user_id"), amount.alias("sent"), none.alias("received")),
+            F.struct(F.col("receiver_user_id").alias("user_id"), none.alias("sent"), amount.alias("received")))))
+    days = sides.groupBy("user_id", "currency", "day").agg(F.sum("sent").cast(exact).alias("sent"), F.sum("received").cast(exact).alias("received"))
+    so_far = Window.partitionBy("user_id", "currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    net = F.col("received") - F.col("sent")
+    return days.select(
+        "user_id", "currency", "day", F.col("sent").cast(AMOUNT_TYPE), F.col("received").cast(AMOUNT_TYPE), net.cast(AMOUNT_TYPE).alias("net"),
+        F.sum(net).over(so_far).cast(AMOUNT_TYPE).alias("running_net"))
+
+
+def failed_transfer_recovery(txns: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per UTC day of first attempt: transfers that failed at first, how many of
+    them succeeded later, their share and the exact median time that took, in minutes.
+
+    A transfer failed at first when all its rows at its earliest time have the status 'failed'.
+    """
+    rows = txns.filter("transaction_id IS NOT NULL AND created_ts IS NOT NULL AND status IS NOT NULL")
+    at = F.unix_micros("created_ts")
+    first = F.min(F.struct(at.alias("at"), (F.col("status") == "failed").alias("failed")))  # false before true
+    attempts = rows.groupBy("transaction_id").agg(
+        first.alias("first"), F.min(F.when(F.col("status") == cfg.success_status, at)).alias("rescued")).filter("first.failed")
+    attempts = attempts.select(utc_date(F.timestamp_micros("first.at")).alias("day"), (F.col("rescued") - F.col("first.at")).alias("took"))
+    days = attempts.groupBy("day").agg(F.count(F.lit(1)).alias("failed_transfers"), F.count("took").alias("recovered_transfers"))
+    medians = exact_medians(attempts.filter("took IS NOT NULL"), "day", "took", step=60_000_000)
+    return days.join(medians, "day", "left").select(
+        "day", "failed_transfers", "recovered_transfers", (F.col("recovered_transfers") / F.col("failed_transfers")).alias("recovery_rate"),
+        (F.col("median") / 60_000_000).alias("median_recovery_minutes"))
+
+
+def exact_medians(rows: DataFrame, key: str, value: str, step: int) -> DataFrame:
+    """(key, median) of whole numbers without null, the mean of the middle two for an even number.
+
+    Values are counted by ranges of ``step``; only the ranges that hold the middle are looked at
+    value by value, so no group has to fit into a task.
+    """
+    ranged = rows.select(key, value, F.floor(F.col(value) / step).alias("range"))
+    in_order = Window.partitionBy(key).orderBy("range")
+    counts = ranged.groupBy(key, "range").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(key, "range", "n", F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+                           F.sum("n").over(Window.partitionBy(key)).alias("total"))
+    low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+    middle = counts.filter((F.col("upto") >= low) & (F.col("upto") - F.col("n") < high)).select(
+        key, "range", (F.col("upto") - F.col("n")).alias("before"), low.alias("low"), high.alias("high"))
+    values = ranged.join(middle, [key, "range"]).groupBy(key, "range", "before", "low", "high", value).agg(F.count(F.lit(1)).alias("n"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(key, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
+    return values.withColumn("upto", upto).groupBy(key).agg(
+        ((F.min(F.when(F.col("upto") >= F.col("low"), F.col(value))) + F.min(F.when(F.col("upto") >= F.col("high"), F.col(value)))) / 2).alias("median"))

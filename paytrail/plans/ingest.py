@@ -28,7 +28,8 @@ QUARANTINE = "quarantine"
 LEDGER_COLUMNS = ["file_name", "target_table", "data_lines", "rows_loaded", "rows_rejected"]
 
 
-def _load_id(file_name: F.Column) -> F.Column:
+def load_id(file_name: F.Column) -> F.Column:
+    """A file's partition in stored tables."""
     return F.concat(F.lit("f"), F.substring(F.sha2(file_name, 256), 1, 24))
 
 
@@ -96,14 +97,14 @@ def append_upload_to_bronze(spark: SparkSession, store: str, lines: DataFrame) -
         parsed_kinds.append((kind, parsed))
         accepted = upload_csv.accepted_rows(parsed, kind)
         write_loads(
-            accepted.select(*kind.schema.fieldNames(), _load_id(F.col("file_name")).alias("load")),
+            accepted.select(*kind.schema.fieldNames(), load_id(F.col("file_name")).alias("load")),
             f"{store}/{kind.table}",
         )
     if parsed_kinds:
         rejected = [upload_csv.rejected_lines(p) for _, p in parsed_kinds]
         stats = [upload_csv.file_stats(pending, p, k) for k, p in parsed_kinds]
-        write_loads(_union(rejected).withColumn("load", _load_id(F.col("file_name"))), f"{store}/{QUARANTINE}")
-        write_loads(_union(stats).withColumn("load", _load_id(F.col("file_name"))), f"{store}/{LEDGER}")
+        write_loads(_union(rejected).withColumn("load", load_id(F.col("file_name"))), f"{store}/{QUARANTINE}")
+        write_loads(_union(stats).withColumn("load", load_id(F.col("file_name"))), f"{store}/{LEDGER}")
         for _, p in parsed_kinds:
             p.unpersist()
     ledger = try_read_parquet(spark, f"{store}/{LEDGER}")
