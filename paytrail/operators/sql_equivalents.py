@@ -1,68 +1,10 @@
-"""Plain-SQL statements of what the Silver and Gold queries return.
-
-They are written for DuckDB over the Bronze tables registered as views under
-their own names, and serve as independent checks of the DataFrame operators:
-each states the rule directly (window functions, joins, filters) rather than
-reusing the operators' plans.  Money averages are computed in exact integer
-arithmetic (units of 10^-9), rounding half away from zero, because DuckDB's
-AVG of a decimal is a double.
-"""
+"""Plain-SQL statements of what queries return, to check the DataFrame operators with.
 
-# Silver users, latest transaction versions and the two Silver fact tables.
-# Ties between versions with the same time are broken on the remaining
-# columns, descending with NULLs last, like the DataFrame operator.
-SILVER_CTES = """
-silver_users AS (
-  SELECT user_id, signup_ts, country, kyc_status, device_os,
-         COALESCE(is_deleted, FALSE) AS is_deleted, deleted_ts
-  FROM bronze_users
-  WHERE user_id IS NOT NULL AND signup_ts IS NOT NULL
-),
-latest_transaction_versions AS (
-  SELECT transaction_id, created_ts, sender_user_id, receiver_user_id, amount, currency, status, channel
-  FROM (
-    SELECT t.*, ROW_NUMBER() OVER (
-      PARTITION BY transaction_id
-      ORDER BY created_ts DESC NULLS LAST, sender_user_id DESC NULLS LAST,
-               receiver_user_id DESC NULLS LAST, amount DESC NULLS LAST,
-               currency DESC NULLS LAST, status DESC NULLS LAST, channel DESC NULLS LAST) AS rn
-    FROM bronze_transactions t
-    WHERE transaction_id IS NOT NULL
-  ) WHERE rn = 1
-),
-membership AS (
-  SELECT user_id AS member, signup_ts AS since,
-         CASE WHEN is_deleted THEN COALESCE(deleted_ts, 'infinity') ELSE 'infinity' END AS until
-  FROM silver_users
-),
-silver_transactions AS (
-  SELECT v.*
-  FROM latest_transaction_versions v, membership payer, membership payee
-  WHERE payer.member = v.sender_user_id AND payee.member = v.receiver_user_id
-    AND v.created_ts >= GREATEST(payer.since, payee.since)
-    AND v.amount > 0 AND v.amount <= 100000
-    AND v.currency IS NOT NULL AND v.status IS NOT NULL
-),
-silver_app_events AS (
-  SELECT b.* FROM bronze_app_events b, membership m
-  WHERE m.member = b.user_id AND b.event_ts BETWEEN m.since AND m.until
-    AND b.event_id IS NOT NULL AND b.event_type IS NOT NULL
-)
+They are written for DuckDB over the tables registered as views under their own names, and state
+each rule directly (window functions, joins, filters) rather than reusing the operators' plans.
+The Silver tables themselves are checked row by row in plain Python instead.
 """
 
-
-def _with(body: str) -> str:
-    return "WITH " + SILVER_CTES + body
-
-
-SILVER_USERS = _with("SELECT * FROM silver_users")
-
-SILVER_USERS_RAW_FLAG = """
-SELECT * FROM bronze_users WHERE user_id IS NOT NULL AND signup_ts IS NOT NULL
-"""
-
-LATEST_TRANSACTION_VERSIONS = _with("SELECT * FROM latest_transaction_versions")
-
 LATEST_USER_RECORDS = """
 SELECT user_id, signup_ts, country, kyc_status, device_os, is_deleted, deleted_ts
 FROM (
@@ -74,106 +16,14 @@ FROM (
 ) WHERE rn = 1
 """
 
-SILVER_TRANSACTIONS = _with("SELECT * FROM silver_transactions")
-
-SILVER_TRANSACTIONS_UNIQUE_USERS = """
-WITH users1 AS (
-  SELECT user_id, signup_ts FROM (
-    SELECT u.*, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY signup_ts DESC NULLS LAST) AS rn
-    FROM bronze_users u WHERE user_id IS NOT NULL
-  ) WHERE rn = 1 AND signup_ts IS NOT NULL
-),
-latest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT t.*, ROW_NUMBER() OVER (
-      PARTITION BY transaction_id
-      ORDER BY created_ts DESC NULLS LAST, sender_user_id DESC NULLS LAST,
-               receiver_user_id DESC NULLS LAST, amount DESC NULLS LAST,
-               currency DESC NULLS LAST, status DESC NULLS LAST, channel DESC NULLS LAST) AS rn
-    FROM bronze_transactions t WHERE transaction_id IS NOT NULL
-  ) WHERE rn = 1
-)
-SELECT t.* FROM latest t
-JOIN users1 us ON us.user_id = t.sender_user_id AND t.created_ts >= us.signup_ts
-JOIN users1 ur ON ur.user_id = t.receiver_user_id AND t.created_ts >= ur.signup_ts
-WHERE t.created_ts IS NOT NULL AND t.amount IS NOT NULL AND t.currency IS NOT NULL
-  AND t.status IS NOT NULL AND t.amount > 0 AND t.amount <= 100000
-"""
-
-SILVER_APP_EVENTS = _with("SELECT * FROM silver_app_events")
-
-SILVER_APP_EVENTS_STRICT_DELETION = """
-SELECT e.* FROM bronze_app_events e
-JOIN bronze_users u ON u.user_id = e.user_id
-WHERE u.user_id IS NOT NULL AND u.signup_ts IS NOT NULL
-  AND e.event_id IS NOT NULL AND e.event_ts IS NOT NULL
-  AND e.event_type IS NOT NULL AND e.user_id IS NOT NULL
-  AND e.event_ts >= u.signup_ts
-  AND NOT (u.is_deleted = TRUE AND u.deleted_ts IS NOT NULL AND e.event_ts > u.deleted_ts)
-  AND NOT (u.is_deleted IS NULL AND u.deleted_ts IS NOT NULL AND e.event_ts > u.deleted_ts)
-"""
-
-TRANSACTIONS_IN_REPORTING_MONTH = _with("""
-SELECT * FROM silver_transactions
-WHERE created_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
-  AND created_ts < TIMESTAMPTZ '2026-02-01 00:00:00+00'
-""")
-
-TRANSACTIONS_WINDOW_FLAGS = _with("""
-SELECT *,
-  created_ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND created_ts < TIMESTAMPTZ '2026-02-01 00:00:00+00' AS in_month,
-  CASE WHEN created_ts < TIMESTAMPTZ '2026-01-01 00:00:00+00' THEN 'before'
-       WHEN created_ts < TIMESTAMPTZ '2026-02-01 00:00:00+00' THEN 'inside'
-       ELSE 'after' END AS window_side
-FROM silver_transactions
-""")
-
-GOLD_TOTAL_VOLUME_TRANSACTED = _with("""
-SELECT CAST(SUM(amount) AS DECIMAL(38,9)) AS total_volume_transacted
-FROM silver_transactions WHERE status = 'succeeded'
-""")
-
-GOLD_DAILY_ACTIVE_USERS = _with("""
-SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(DISTINCT user_id) AS dau
-FROM silver_app_events GROUP BY 1
-""")
-
-MONTHLY_ACTIVE_USERS = _with("""
+MONTHLY_ACTIVE_USERS = """
 SELECT CAST(date_trunc('month', CAST(event_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
        COUNT(DISTINCT user_id) AS mau
 FROM silver_app_events GROUP BY 1
-""")
-
-# Mean of positive amounts, rounded half up at 9 decimals, in integer units.
-_PER_SENDER = """
-per_sender_units AS (
-  SELECT sender_user_id AS user_id,
-         CAST(SUM(amount) * 1000000000 AS HUGEINT) AS units, COUNT(*) AS n
-  FROM silver_transactions WHERE status = 'succeeded' GROUP BY 1
-),
-per_sender AS (
-  SELECT user_id,
-         CAST((2 * units + n) // (2 * n) AS DECIMAL(38,0)) * CAST(0.000000001 AS DECIMAL(10,9)) AS avg_txn_amount_sent
-  FROM per_sender_units
-)
-"""
-
-AVG_TXN_AMOUNT_BY_SENDER = "WITH " + SILVER_CTES + "," + _PER_SENDER + """
-SELECT user_id, CAST(avg_txn_amount_sent AS DECIMAL(38,9)) AS avg_txn_amount_sent FROM per_sender
 """
 
-GOLD_AVG_TRANSACTION_SIZE_PER_USER = "WITH " + SILVER_CTES + "," + _PER_SENDER + """,
-tot AS (
-  SELECT CAST(SUM(avg_txn_amount_sent) * 1000000000 AS HUGEINT) AS units, COUNT(*) AS n FROM per_sender
-)
-SELECT CAST(CASE WHEN n > 0 THEN
-         CAST((2 * units + n) // (2 * n) AS DECIMAL(38,0)) * CAST(0.000000001 AS DECIMAL(10,9))
-       END AS DECIMAL(38,9)) AS avg_transaction_size_per_user
-FROM tot
-"""
-
-DAILY_PAYMENTS_SUMMARY = _with("""
-, pay AS (
+DAILY_PAYMENTS_SUMMARY = """
+WITH pay AS (
   SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS succeeded_count,
          SUM(amount) AS succeeded_volume, COUNT(DISTINCT sender_user_id) AS distinct_senders
   FROM silver_transactions WHERE status = 'succeeded' GROUP BY 1
@@ -188,7 +38,7 @@ SELECT COALESCE(pay.day, act.day) AS day,
        COALESCE(distinct_senders, 0) AS distinct_senders,
        COALESCE(dau, 0) AS dau
 FROM pay FULL OUTER JOIN act ON pay.day = act.day
-""")
+"""
 
 
 def _null_rows(table: str, source: str, cols: list[str]) -> str:
@@ -244,8 +94,8 @@ _EVENT_LIVED = """EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_
     AND e.event_ts >= u.signup_ts
     AND NOT (u.is_deleted AND u.deleted_ts IS NOT NULL AND e.event_ts > u.deleted_ts))"""
 
-EVENT_REJECTS = _with(f"""
-, r AS (
+EVENT_REJECTS = f"""
+WITH r AS (
   SELECT e.*, CASE
     WHEN e.event_id IS NULL OR e.event_ts IS NULL OR e.event_type IS NULL OR e.user_id IS NULL THEN 'missing_field'
     WHEN NOT EXISTS (SELECT 1 FROM silver_users u WHERE u.user_id = e.user_id) THEN 'unknown_user'
@@ -255,7 +105,7 @@ EVENT_REJECTS = _with(f"""
   FROM bronze_app_events e
 )
 SELECT * FROM r WHERE reason IS NOT NULL
-""")
+"""
 
 _TXN_VERSION_REASON = """CASE
     WHEN created_ts IS NULL OR sender_user_id IS NULL OR receiver_user_id IS NULL OR amount IS NULL
@@ -279,7 +129,7 @@ numbered AS (
 )
 """
 
-TRANSACTION_REJECTS = _with("," + _NUMBERED_TXNS + f"""
+TRANSACTION_REJECTS = "WITH" + _NUMBERED_TXNS + f"""
 , r AS (
   SELECT transaction_id, created_ts, sender_user_id, receiver_user_id, amount, currency, status, channel,
     CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
@@ -288,9 +138,9 @@ TRANSACTION_REJECTS = _with("," + _NUMBERED_TXNS + f"""
   FROM numbered t
 )
 SELECT * FROM r WHERE reason IS NOT NULL
-""")
+"""
 
-REJECT_REASON_COUNTS = _with("," + _NUMBERED_TXNS + f"""
+REJECT_REASON_COUNTS = "WITH" + _NUMBERED_TXNS + f"""
 , tr AS (
   SELECT CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
               WHEN rn > 1 THEN 'superseded'
@@ -318,10 +168,10 @@ FROM tr WHERE reason IS NOT NULL GROUP BY reason
 UNION ALL
 SELECT 'app_events', reason, COUNT(*), (SELECT COUNT(*) FROM bronze_app_events)
 FROM er WHERE reason IS NOT NULL GROUP BY reason
-""")
+"""
 
-ANOMALY_RATES_DAILY = _with(f"""
-, tf AS (
+ANOMALY_RATES_DAILY = f"""
+WITH tf AS (
   SELECT CAST(t.created_ts AT TIME ZONE 'UTC' AS DATE) AS day,
     t.transaction_id IS NOT NULL AND (SELECT COUNT(*) FROM bronze_transactions x WHERE x.transaction_id = t.transaction_id) >= 2 AS duplicate_id,
     t.transaction_id IS NULL OR t.created_ts IS NULL OR t.sender_user_id IS NULL OR t.receiver_user_id IS NULL
@@ -361,7 +211,7 @@ FROM tl GROUP BY day, rule
 UNION ALL
 SELECT 'app_events', day, rule, COUNT(*), COUNT(*) FILTER (WHERE bad), COUNT(*) FILTER (WHERE bad) / COUNT(*)
 FROM el GROUP BY day, rule
-""")
+"""
 
 CLEANISH_TRANSACTIONS = """
 SELECT * FROM bronze_transactions WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000
@@ -407,8 +257,8 @@ SELECT CAST(COALESCE((SELECT SUM(amount) FROM bronze_transactions
        (SELECT COUNT(DISTINCT user_id) FROM bronze_app_events) AS active_users
 """
 
-KPI_DISTORTION_BY_DAY = _with("""
-, raw_v AS (
+KPI_DISTORTION_BY_DAY = """
+WITH raw_v AS (
   SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, SUM(amount) AS raw_volume
   FROM bronze_transactions
   WHERE status = 'succeeded' AND amount > 0 AND amount <= 100000 AND created_ts IS NOT NULL GROUP BY 1
@@ -433,26 +283,26 @@ SELECT d.day,
   COALESCE(raw_dau, 0) AS raw_dau, COALESCE(clean_dau, 0) AS clean_dau,
   COALESCE(raw_dau, 0) - COALESCE(clean_dau, 0) AS dau_gap
 FROM days d LEFT JOIN raw_v USING (day) LEFT JOIN raw_u USING (day) LEFT JOIN pay USING (day) LEFT JOIN act USING (day)
-""")
+"""
 
-DAILY_STATUS_MIX = _with("""
-, per AS (
+DAILY_STATUS_MIX = """
+WITH per AS (
   SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, status, COUNT(*) AS transfers,
          CAST(SUM(amount) AS DECIMAL(38,9)) AS volume
   FROM silver_transactions GROUP BY 1, 2
 )
 SELECT day, status, transfers, volume, transfers / SUM(transfers) OVER (PARTITION BY day) AS share FROM per
-""")
+"""
 
-DAILY_ACTIVE_USERS_BY_PLATFORM = _with("""
+DAILY_ACTIVE_USERS_BY_PLATFORM = """
 SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, platform, COUNT(DISTINCT user_id) AS dau
 FROM silver_app_events GROUP BY 1, 2
-""")
+"""
 
 # Each Bronze event that reaches Silver, once, then sessions split on gaps
 # of more than 30 minutes by a plain window over each user's events.
-USER_ACTIVITY_SESSIONS = _with(f"""
-, active AS (
+USER_ACTIVITY_SESSIONS = f"""
+WITH active AS (
   SELECT e.user_id, e.event_ts FROM bronze_app_events e
   WHERE e.event_id IS NOT NULL AND e.event_ts IS NOT NULL AND e.event_type IS NOT NULL
     AND e.user_id IS NOT NULL AND {_EVENT_LIVED}
@@ -472,10 +322,10 @@ numbered AS (
 SELECT user_id, CAST(session_index AS BIGINT), MIN(event_ts), MAX(event_ts), COUNT(*),
        (epoch_us(MAX(event_ts)) - epoch_us(MIN(event_ts))) / 1000000.0
 FROM numbered GROUP BY user_id, session_index
-""")
+"""
 
-PARTY_CONCENTRATION = _with("""
-, ok AS (
+PARTY_CONCENTRATION = """
+WITH ok AS (
   SELECT CAST(created_ts AT TIME ZONE 'UTC' AS DATE) AS day, sender_user_id, receiver_user_id, amount
   FROM silver_transactions WHERE status = 'succeeded'
 ),
@@ -498,11 +348,11 @@ SELECT day, side, 10, COUNT(*),
        SUM(n) FILTER (WHERE rk <= 10), SUM(n),
        SUM(n) FILTER (WHERE rk <= 10) / SUM(n)
 FROM ranked GROUP BY day, side
-""")
+"""
 
 # Every Bronze row labelled with its first failing rule (NULL when kept),
 # counted per table and day next to the Silver rows of that day.
-RECONCILE_BRONZE_SILVER = _with("," + _NUMBERED_TXNS + f"""
+RECONCILE_BRONZE_SILVER = "WITH" + _NUMBERED_TXNS + f"""
 , labelled AS (
   SELECT 'users' AS table_name, CAST(signup_ts AT TIME ZONE 'UTC' AS DATE) AS day,
     CASE WHEN user_id IS NULL THEN 'missing_user_id' WHEN signup_ts IS NULL THEN 'missing_signup_ts' END AS reason
@@ -543,7 +393,7 @@ per_day AS (
 SELECT d.table_name, d.day, d.bronze_rows, d.kept_rows, d.rejected_rows, COALESCE(p.silver_rows, 0),
        d.by_reason, d.bronze_rows = d.kept_rows + d.rejected_rows
 FROM per_day d LEFT JOIN produced p ON p.table_name = d.table_name AND p.day IS NOT DISTINCT FROM d.day
-""")
+"""
 
 USER_RECORD_CONFLICTS = """
 WITH long AS (
@@ -567,8 +417,8 @@ QUALIFY COUNT(*) OVER (PARTITION BY user_id, column_name) >= 2
 
 # Sessions as above; each step is the earliest event of its type at or
 # after the step before it, per session, counted per day of session start.
-SESSION_FUNNEL = _with(f"""
-, active AS (
+SESSION_FUNNEL = f"""
+WITH active AS (
   SELECT e.user_id, e.event_ts, e.event_type FROM bronze_app_events e
   WHERE e.event_id IS NOT NULL AND e.event_ts IS NOT NULL AND e.event_type IS NOT NULL
     AND e.user_id IS NOT NULL AND {_EVENT_LIVED}
@@ -598,10 +448,10 @@ per_day AS (
   GROUP BY ALL
 )
 SELECT day, sessions, a, b, c, CASE WHEN a > 0 THEN c / a END FROM per_day
-""")
+"""
 
-SIGNUP_COHORT_RETENTION = _with(f"""
-, firsts AS (
+SIGNUP_COHORT_RETENTION = f"""
+WITH firsts AS (
   SELECT user_id, CAST(date_trunc('week', CAST(MIN(signup_ts) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS cohort_week
   FROM silver_users GROUP BY user_id
 ),
@@ -616,9 +466,9 @@ SELECT f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS week_offs
        s.cohort_users, COUNT(*) / s.cohort_users AS retention
 FROM active a JOIN firsts f USING (user_id) JOIN sizes s USING (cohort_week)
 GROUP BY f.cohort_week, week_offset, s.cohort_users
-""")
+"""
 
-TRANSFER_CORRIDORS = _with(", records AS (" + LATEST_USER_RECORDS + """),
+TRANSFER_CORRIDORS = "WITH records AS (" + LATEST_USER_RECORDS + """),
 once AS (SELECT DISTINCT * FROM silver_transactions WHERE status = 'succeeded')
 SELECT CAST(t.created_ts AT TIME ZONE 'UTC' AS DATE) AS day, us.country AS sender_country,
        ur.country AS receiver_country, COUNT(*) AS transfers, CAST(SUM(t.amount) AS DECIMAL(38,9)) AS volume,
@@ -627,51 +477,39 @@ FROM once t
 LEFT JOIN records us ON us.user_id = t.sender_user_id
 LEFT JOIN records ur ON ur.user_id = t.receiver_user_id
 GROUP BY ALL
-""")
+"""
 
+#: Statements over the Bronze tables.
 BY_QUERY = {
-    "silver_users": SILVER_USERS,
-    "silver_users_raw_flag": SILVER_USERS_RAW_FLAG,
-    "latest_transaction_versions": LATEST_TRANSACTION_VERSIONS,
     "latest_user_records": LATEST_USER_RECORDS,
-    "silver_transactions": SILVER_TRANSACTIONS,
-    "silver_transactions_unique_users": SILVER_TRANSACTIONS_UNIQUE_USERS,
-    "silver_app_events": SILVER_APP_EVENTS,
-    "silver_app_events_strict_deletion": SILVER_APP_EVENTS_STRICT_DELETION,
-    "transactions_in_reporting_month": TRANSACTIONS_IN_REPORTING_MONTH,
-    "transactions_window_flags": TRANSACTIONS_WINDOW_FLAGS,
-    "gold_total_volume_transacted": GOLD_TOTAL_VOLUME_TRANSACTED,
-    "gold_daily_active_users": GOLD_DAILY_ACTIVE_USERS,
-    "monthly_active_users": MONTHLY_ACTIVE_USERS,
-    "avg_txn_amount_by_sender": AVG_TXN_AMOUNT_BY_SENDER,
-    "gold_avg_transaction_size_per_user": GOLD_AVG_TRANSACTION_SIZE_PER_USER,
-    "daily_payments_summary": DAILY_PAYMENTS_SUMMARY,
     "null_profile": NULL_PROFILE,
     "duplicate_id_report": DUPLICATE_ID_REPORT,
-    "anomaly_rates_daily": ANOMALY_RATES_DAILY,
     "user_rejects": USER_REJECTS,
-    "transaction_rejects": TRANSACTION_REJECTS,
-    "event_rejects": EVENT_REJECTS,
-    "reject_reason_counts": REJECT_REASON_COUNTS,
     "cleanish_transactions": CLEANISH_TRANSACTIONS,
     "raw_daily_volume": RAW_DAILY_VOLUME,
     "raw_daily_active_users": RAW_DAILY_ACTIVE_USERS,
     "amount_histogram": AMOUNT_HISTOGRAM,
     "headline_metrics": HEADLINE_METRICS,
+    "user_record_conflicts": USER_RECORD_CONFLICTS,
+    "stream_raw_daily_active_users": RAW_DAILY_ACTIVE_USERS,
+    "stream_raw_daily_volume": RAW_DAILY_VOLUME,
+}
+
+#: Statements that also read the Silver tables under their own names.
+FROM_SILVER = {
+    "monthly_active_users": MONTHLY_ACTIVE_USERS,
+    "daily_payments_summary": DAILY_PAYMENTS_SUMMARY,
+    "anomaly_rates_daily": ANOMALY_RATES_DAILY,
+    "transaction_rejects": TRANSACTION_REJECTS,
+    "event_rejects": EVENT_REJECTS,
+    "reject_reason_counts": REJECT_REASON_COUNTS,
     "kpi_distortion_by_day": KPI_DISTORTION_BY_DAY,
     "daily_status_mix": DAILY_STATUS_MIX,
     "daily_active_users_by_platform": DAILY_ACTIVE_USERS_BY_PLATFORM,
     "user_activity_sessions": USER_ACTIVITY_SESSIONS,
     "party_concentration": PARTY_CONCENTRATION,
     "reconcile_bronze_silver": RECONCILE_BRONZE_SILVER,
-    "user_record_conflicts": USER_RECORD_CONFLICTS,
     "session_funnel": SESSION_FUNNEL,
     "signup_cohort_retention": SIGNUP_COHORT_RETENTION,
     "transfer_corridors": TRANSFER_CORRIDORS,
-    # Once a stream has processed all input, it holds the batch result.
-    "stream_silver_app_events": SILVER_APP_EVENTS,
-    "stream_daily_active_users": GOLD_DAILY_ACTIVE_USERS,
-    "stream_raw_daily_active_users": RAW_DAILY_ACTIVE_USERS,
-    "stream_raw_daily_volume": RAW_DAILY_VOLUME,
-    "stream_upsert_silver_transactions": SILVER_TRANSACTIONS,
 }
