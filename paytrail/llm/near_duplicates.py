@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.llm.store import prepare, stored
+from paytrail.llm.store import prepare, stored, whole_rows
 from paytrail.llm.text import by_chunk, mix, windows, words
 from paytrail.operators.graph import connected_components
 
@@ -250,10 +250,10 @@ def keep_one(docs: DataFrame, percent: int = 75) -> DataFrame:
     rows = stored(find_groups(docs, percent).filter("grp is not null").groupBy("grp", "doc_id", key.alias("key")).agg(
         F.count(F.lit(1)).alias("n")), "grouped")
     chosen = stored(rows.groupBy("grp").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "n")).alias("one")), "chosen")
-    dropped = stored(rows.join(chosen, "grp").filter("key <> one.key").select(F.col("key").alias("_key")), "dropped")
-    repeated = stored(chosen.filter("one.n > 1").select(F.col("one.key").alias("_key")), "repeated")
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    dropped = stored(rows.join(chosen, "grp").filter("key <> one.key").select(F.col("key").alias("key")), "dropped")
+    repeated = stored(chosen.filter("one.n > 1").select(F.col("one.key").alias("key")), "repeated")
+    keyed = whole_rows(docs, key=F.xxhash64("doc_id", F.xxhash64("text")))
     if repeated.isEmpty():
-        return keyed.join(dropped, "_key", "left_anti").select(docs.columns)
-    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return keyed.join(dropped.unionByName(repeated), "_key", "left_anti").unionByName(once).select(docs.columns)
+        return keyed.join(dropped, "key", "left_anti").select("row.*")
+    once = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(dropped.unionByName(repeated), "key", "left_anti").unionByName(once).select("row.*")

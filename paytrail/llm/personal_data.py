@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paytrail.llm.store import prepare, stored
+from paytrail.llm.store import prepare, stored, whole_rows
 
 #: Kinds in the order of ties. The patterns never try a run of characters twice.
 PATTERNS = {
@@ -165,8 +165,8 @@ def masked(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing words masked in ``text``; texts without any stay as they are."""
     found = find_personal_data(docs).select(
-        F.xxhash64("doc_id", "text_hash").alias("_doc"), F.array_sort(F.concat("base", "terms")).alias("_spans")).filter(F.size("_spans") > 0)
-    found = stored(found.dropDuplicates(["_doc"]), "spans")
-    rows = docs.withColumn("_doc", F.xxhash64("doc_id", F.xxhash64("text"))).join(found, "_doc", "left")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans")))
-    return rows.withColumn("text", text).select(docs.columns)
+        F.xxhash64("doc_id", "text_hash").alias("doc"), F.array_sort(F.concat("base", "terms")).alias("spans")).filter(F.size("spans") > 0)
+    found = stored(found.dropDuplicates(["doc"]), "spans")
+    rows = whole_rows(docs, doc=F.xxhash64("doc_id", F.xxhash64("text"))).join(found, "doc", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(masked(F.col("row.text"), F.col("spans")))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paytrail.session import prepare_session, workspace
 
@@ -31,6 +32,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return workspace(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
+def whole_rows(docs: DataFrame, **more: Column) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, and further columns beside it,
+    which can't clash with the row's own whatever these are called."""
+    return docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in more.items()))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back: what follows starts
     from the files, whatever executors are lost meanwhile."""

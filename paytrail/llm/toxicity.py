@@ -1,8 +1,8 @@
 """Toxicity scores from the most similar labelled examples.
 
 Examples are labelled documents, at most ``MAX_EXAMPLES`` of them, picked by a
-hash of their id. The 256 words whose presence separates toxic from other
-examples best span the vector space; texts are TF-IDF vectors in it. A text is
+hash of their id. The words that toxic examples have more often than chance allows
+span the vector space; texts are TF-IDF vectors in it. A text is
 compared by exact cosine with the examples through an inverted index: postings
 are cut into blocks of examples, each block keeps every word's greatest weight, and a
 block is read only when these allow a similarity above the neighbours found so far.
@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paytrail.llm.store import prepare, stored
+from paytrail.llm.store import prepare, stored, whole_rows
 from paytrail.llm.text import by_chunk, words
 
 MAX_EXAMPLES = 20_000
-TERMS = 256
 NEIGHBOURS = 10
 #: Standard deviations by which a word must be more frequent in toxic examples than chance.
 LEAST_DEVIATION = 5.0
@@ -51,8 +51,9 @@ class Index:
         weight = (1 + np.log(count)) * self.idf[at]
         norm = np.sqrt(np.bincount(example, weight**2, n))
         plain = norm == 0
-        #: For texts without any of the words: the share of toxic ones among such examples.
-        self.plain = float((toxic[plain].sum() + self.prior) / (plain.sum() + 1))
+        #: For texts without any of the words: the share of toxic ones among such examples,
+        #: scaled to stay below the threshold, as nothing in the text speaks for it.
+        self.plain = THRESHOLD * float((toxic[plain].sum() + self.prior) / (plain.sum() + 1))
         # Examples with the same leading word come together, so that blocks differ in their greatest weights.
         lead = np.full(n, len(terms))
         strongest = np.lexsort((weight, example))
@@ -112,37 +113,33 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text").mapInArrow(
         by_chunk("text", _term_counts), "doc_id long, toxic int, terms array<long>, counts array<long>")
     examples = stored(rows.withColumn("same", F.xxhash64("terms", "counts")), "examples")
-    one = examples.groupBy("same").agg(F.min(F.struct("doc_id", "toxic")).alias("o")).select("same", "o.doc_id", "o.toxic")
-    one = one.orderBy("same").limit(max_examples).toPandas()  # repeated rows of docs can't make it grow
+    # Equal texts count once, with the label of the smallest doc_id.
+    distinct = stored(examples.groupBy("same").agg(F.min(F.struct("doc_id", "toxic", "terms", "counts")).alias("o")).select("same", "o.*")
+                      .orderBy("same").limit(max_examples), "distinct-examples")
+    one = distinct.select("same", "doc_id", "toxic").orderBy("same").toPandas()
     n, toxic = len(one), int(one.toxic.sum())
-    distinct = examples.dropDuplicates(["same"])
     share = toxic / max(n, 1)
     deviation = (F.col("pos") - F.col("df") * share) / F.sqrt(F.col("df") * (share * (1 - share)) + F.lit(1e-9))
     gap = F.col("pos") / max(toxic, 1) - (F.col("df") - F.col("pos")) / max(n - toxic, 1)
     picked = (
         distinct.select("toxic", F.explode("terms").alias("term")).groupBy("term")
         .agg(F.count(F.lit(1)).alias("df"), F.sum("toxic").alias("pos"))
-        .filter((deviation >= LEAST_DEVIATION) & (gap > 0)).orderBy((deviation * F.sqrt(gap)).desc(), "term").limit(TERMS)
+        .filter((deviation >= LEAST_DEVIATION) & (gap > 0)).select("term")
     )
-    terms = np.array([r.term for r in picked.select("term").collect()], np.int64)
+    # Words of at most max_examples texts, each in several of them.
+    picked = stored(picked, "telling-words")
+    terms = picked.toPandas().term.to_numpy(np.int64)
     telling = (
         distinct.select("same", F.explode(F.arrays_zip("terms", "counts")).alias("x"))
-        .filter(F.col("x.terms").isin(terms.tolist())).select("same", F.col("x.terms").alias("term"), F.col("x.counts").alias("count"))
+        .select("same", F.col("x.terms").alias("term"), F.col("x.counts").alias("count")).join(picked, "term")
     ).toPandas()
     place = {s: i for i, s in enumerate(one.same)}
-    telling = telling[telling.same.isin(place)]
     return Index(terms.view(np.uint64), one.doc_id.tolist(), one.toxic.to_numpy(), telling.same.map(place).to_numpy(np.int64),
                  telling.term.to_numpy(np.int64).view(np.uint64), telling["count"].to_numpy(float))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All columns of ``docs``, then score (0 to 1), predicted (1 from 0.3, with evidence) and
-    evidence (the nearest examples: doc_id, cosine, toxic).
-
-    A text without any of the telling words, also an empty or null one, scores
-    as such examples do; without labels every score is 0.5. Such a score has no
-    evidence in the text, so it never predicts 1.
-    """
+def score_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row of ``docs`` whole in the column ``row``, then score, predicted and evidence as in ``toxicity``."""
     index = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
     def make(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
@@ -158,14 +155,22 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 known[key] = model.score(*np.unique(own, return_counts=True))
             out.append(known[key])
         score = np.array([s for s, _ in out])
-        supported = np.array([len(e) > 0 for _, e in out], bool)
         return pa.RecordBatch.from_arrays(
-            [*(rows.column(i) for i in range(rows.num_columns - 1)), pa.array(score), pa.array(((score >= THRESHOLD) & supported).astype(np.int32)),
+            [rows.column(0), pa.array(score), pa.array((score >= THRESHOLD).astype(np.int32)),
              pa.array([e for _, e in out], pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())])))],
-            [*rows.schema.names[:-1], "score", "predicted", "evidence"])
+            ["row", "score", "predicted", "evidence"])
+
+    # The text comes a second time for the scorer.
+    passed = whole_rows(docs, scored=F.col("text"))
+    scores = T.StructType.fromDDL("score double, predicted int, evidence array<struct<doc_id:long,cosine:double,toxic:int>>")
+    return passed.mapInArrow(by_chunk("scored", make), T.StructType([passed.schema["row"], *scores.fields]))
 
-    # The text comes last for the scorer, and a second copy passes through when the caller's columns hold it.
-    passed = docs.select("*", F.col("text").alias("_scored"))
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return passed.mapInArrow(
-        by_chunk("_scored", make), f"{names}, score double, predicted int, evidence array<struct<doc_id:long,cosine:double,toxic:int>>")
+
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All columns of ``docs``, then score (0 to 1), predicted (1 from a score of 0.3) and
+    evidence (the nearest examples: doc_id, cosine, toxic).
+
+    A text without any of the telling words, also an empty or null one, scores below
+    0.3, and so does every text where there are no labels.
+    """
+    return score_rows(docs, labels).select("row.*", "score", "predicted", "evidence")
