@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from paytrail.llm import decontamination, near_duplicates, packing, personal_data, toxicity
 from paytrail.llm.jobs import SEQUENCE_BYTES
-from paytrail.llm.store import stored
+from paytrail.llm.store import stored, whole_rows
 from paytrail.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without documents that resemble those labelled toxic."""
-    return toxicity.toxicity(docs, read_table(spark, tables_dir, "labels")).filter("predicted = 0").select(docs.columns)
+    return toxicity.score_rows(docs, read_table(spark, tables_dir, "labels")).filter("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without documents that hold benchmark items."""
     leaks = decontamination.contaminated(docs, read_table(spark, tables_dir, "benchmark"))
-    leaks = stored(leaks.select(F.xxhash64("doc_id", "text_hash").alias("_leak")).distinct(), "leaks")
-    return docs.withColumn("_leak", F.xxhash64("doc_id", F.xxhash64("text"))).join(leaks, "_leak", "left_anti").select(docs.columns)
+    leaks = stored(leaks.select(F.xxhash64("doc_id", "text_hash").alias("key")).distinct(), "leaks")
+    return whole_rows(docs, key=F.xxhash64("doc_id", F.xxhash64("text"))).join(leaks, "key", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
