@@ -67,6 +67,10 @@ def write_pages(pages: DataFrame, path: str) -> None:
     rows.select(F.concat(header, block, F.lit("\r\n"))).write.option("lineSep", "\r\n").text(path)
 
 
+#: Bytes of an archive that are decompressed at a time.
+PIECE = 1 << 14
+
+
 class Record(NamedTuple):
     """A record, or a gap: then ``problem`` says why and only the place is set."""
 
@@ -115,14 +119,18 @@ def _plain(data: memoryview, whole: bytes, at: int) -> Record:
 def _record(data: memoryview, whole: bytes, at: int) -> Record:
     if whole[at : at + 2] != b"\x1f\x8b":
         return _plain(data, whole, at)
-    member = zlib.decompressobj(31)
+    member, parts, end = zlib.decompressobj(31), [], at
     try:
-        text = member.decompress(data[at:])
+        while not member.eof and end < len(data):
+            # In pieces: what follows a member's end is copied, which must not be the whole rest of the file.
+            parts.append(member.decompress(data[end : end + PIECE]))
+            end = min(end + PIECE, len(data))
     except zlib.error as e:
         raise ValueError("damaged gzip member") from e
     if not member.eof:
         raise ValueError("unfinished gzip member")
-    return _plain(memoryview(text), text, 0)._replace(start=at, end=len(data) - len(member.unused_data))
+    text = b"".join(parts)
+    return _plain(memoryview(text), text, 0)._replace(start=at, end=end - len(member.unused_data))
 
 
 def read_records(whole: bytes) -> Iterator[Record]:
