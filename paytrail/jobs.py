@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paytrail.operators import (churn, clean, faults, forecast, graph, history, lateness, metrics, outliers, profile, rejects, reports,
                                 sessions, synth)
-from paytrail.plans import daily, faulty, ingest, medallion, report, validation, views, warehouse
+from paytrail.plans import daily, faulty, ingest, medallion, report, upserts, validation, views, warehouse
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
 from paytrail.session import checkpoint_root, prepare_session, workspace
@@ -246,7 +246,7 @@ def append_upload_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_silver_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _upload(spark, tables_dir)
     b = _bronze(spark, tables_dir)
-    return ingest.upsert_silver_transactions(spark, b, lines, _area(spark, "silver_upserts", tables_dir))
+    return upserts.upsert_silver_transactions(spark, b, lines, _area(spark, "silver_upserts", tables_dir))
 
 
 def export_bronze_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Loading upload batches into stored Bronze tables exactly once, and
-merging a batch into the stored Silver transactions.
+"""Loading upload batches into stored Bronze tables exactly once.
 
 A Bronze store is a folder holding ``bronze_users``, ``bronze_transactions``
 and ``bronze_app_events`` as Parquet tables partitioned by ``load`` (one
@@ -17,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail import schemas
-from paytrail.config import DEFAULT_CONFIG, PipelineConfig
-from paytrail.operators import clean
-from paytrail.plans.store import VersionedStore, try_read_parquet, write_loads
+from paytrail.plans.store import try_read_parquet, write_loads
 from paytrail.sources import upload_csv
 from paytrail.sources.tables import Bronze, conform, read_bronze
 
@@ -41,7 +38,7 @@ def read_store(spark: SparkSession, store: str) -> Bronze:
     ))
 
 
-def _fingerprint(df: DataFrame) -> str:
+def fingerprint(df: DataFrame) -> str:
     """The number of rows and the sum of their hashes."""
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
     return f"{row.n}:{row.h}"
@@ -55,7 +52,7 @@ def import_bronze(spark: SparkSession, store: str, source_dir: str) -> list[str]
     changed = []
     for short, df in zip(("users", "transactions", "app_events"), read_bronze(spark, source_dir)):
         table = schemas.BRONZE[short][0]
-        name = f"{source_dir}/{table}#{_fingerprint(df)}"
+        name = f"{source_dir}/{table}#{fingerprint(df)}"
         if name in known:
             continue
         changed.append(table)
@@ -123,29 +120,3 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/{QUARANTINE}").select("file_name", "line_no", "line", "reason")
-
-
-def upsert_silver_transactions(spark: SparkSession, bronze: Bronze, lines: DataFrame, root: str,
-                               cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Merges upload files into the stored Silver transactions under ``root``.
-
-    Accepted rows of every file enter a store of uploads once, by file name.
-    Silver is then derived from the current Bronze tables and all uploads so
-    far, so the result equals ``silver_transactions`` over both: an id whose
-    latest version breaks a rule disappears. Each result is committed as a new version.
-    """
-    uploads = f"{root}/uploads"
-    append_upload_to_bronze(spark, uploads, lines)
-    users, txns = bronze.users.select(*schemas.USER_COLUMNS), bronze.transactions.select(*schemas.TRANSACTION_COLUMNS)
-    for table in ("users", "transactions"):
-        name, schema = schemas.BRONZE[table]
-        loaded = try_read_parquet(spark, f"{uploads}/{name}")
-        if loaded is not None and table == "users":
-            users = users.unionByName(conform(loaded, schema))
-        elif loaded is not None:
-            txns = txns.unionByName(conform(loaded, schema))
-    store = VersionedStore(spark, root)
-    run = store.new_run()
-    merged = store.write("silver_transactions", run, clean.silver_transactions(txns, clean.silver_users(users), cfg))
-    store.commit(run, {"silver_transactions": merged.count()})
-    return merged

@@ -31,7 +31,8 @@ from paytrail.functions.time import utc_date
 from paytrail.operators import clean, reports
 from paytrail.operators.profile import INVALID_AMOUNT_LABEL, UNKNOWN_EVENT_USER_LABEL, UNKNOWN_PARTY_LABEL
 from paytrail.operators.users_index import user_row_counts
-from paytrail.plans.store import VersionedStore, try_read_parquet
+from paytrail.plans import upserts
+from paytrail.plans.store import try_read_parquet
 
 
 def stream_path(base: str, name: str) -> str:
@@ -235,24 +236,11 @@ def stream_upsert_silver_transactions(spark: SparkSession, txns: DataFrame, silv
                                       available_now: bool = True, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keeps stored Silver transactions current as transaction rows stream in.
 
-    Each batch merges its rows into the stored latest version of every id (a
-    later time wins, a NULL time never replaces), derives Silver from it and
-    commits both as a new version of ``root``.  Merging is idempotent, so a
-    replayed batch changes nothing.
+    Each batch is merged into the buckets of its ids (``plans.upserts``) and
+    committed under a new name. Merging is idempotent, so a replayed batch
+    changes nothing.
     """
-    store = VersionedStore(spark, root)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = store.current_run()
-        merged = batch.select(*schemas.TRANSACTION_COLUMNS)
-        if current is not None:
-            merged = store.read("latest_transaction_versions", current).unionByName(merged)
-        run = f"b{batch_id:012d}"
-        versions = store.write("latest_transaction_versions", run, clean.latest_transaction_versions(merged))
-        silver = store.write("silver_transactions", run, clean.silver_transactions(versions, silver_users_df, cfg))
-        store.commit(run, {"latest_transaction_versions": versions.count(), "silver_transactions": silver.count()})
-
-    run_stream(txns.writeStream.foreachBatch(merge), f"{root}/checkpoint", available_now)
-    if store.current_run() is None:
-        return spark.createDataFrame([], schemas.TRANSACTIONS)
-    return store.read("silver_transactions")
+    run_stream(
+        txns.writeStream.foreachBatch(lambda batch, _: upserts.merge_transactions(upserts.silver_store(spark, root), batch, silver_users_df, cfg=cfg)),
+        f"{root}/checkpoint", available_now)
+    return upserts.silver_store(spark, root).read(upserts.SILVER)

@@ -6,14 +6,16 @@ from __future__ import annotations
 import os
 import shutil
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from paytrail import schemas
 from paytrail.operators import clean, metrics
-from paytrail.plans import ingest, medallion, report, views
-from paytrail.plans.store import VersionedStore
+from paytrail.plans import ingest, medallion, report, upserts, views
+from paytrail.plans.store import BucketedStore, VersionedStore
 from paytrail.sources import export_csv, upload_csv
 from paytrail.sources.tables import read_bronze, read_upload_lines
 
@@ -136,13 +138,13 @@ def test_upsert_merges_once(spark, sf001, scratch_dir):
     b = read_bronze(spark, sf001)
     lines = read_upload_lines(spark, sf001)
     root = os.path.join(scratch_dir, "upserts")
-    merged = multiset(ingest.upsert_silver_transactions(spark, b, lines, root))
+    merged = multiset(upserts.upsert_silver_transactions(spark, b, lines, root))
     up_users = upload_csv.load_csv(lines, upload_csv.USERS_CSV).select(*schemas.USER_COLUMNS)
     up_txns = upload_csv.load_csv(lines, upload_csv.TRANSACTIONS_CSV).select(*schemas.TRANSACTION_COLUMNS)
     want = clean.silver_transactions(b.transactions.unionByName(up_txns),
                                      clean.silver_users(b.users.unionByName(up_users)))
     assert merged == multiset(want)
-    assert multiset(ingest.upsert_silver_transactions(spark, b, lines, root)) == merged
+    assert multiset(upserts.upsert_silver_transactions(spark, b, lines, root)) == merged
 
 
 def test_upsert_takes_in_new_files_and_new_bronze_rows(spark, sf001, scratch_dir):
@@ -150,8 +152,8 @@ def test_upsert_takes_in_new_files_and_new_bronze_rows(spark, sf001, scratch_dir
     lines = read_upload_lines(spark, sf001)
     root = os.path.join(scratch_dir, "upserts")
     half = b._replace(transactions=b.transactions.filter(F.crc32("transaction_id") % 2 == 0))
-    ingest.upsert_silver_transactions(spark, half, lines.filter("file_name like '%/users.csv'"), root)
-    merged = multiset(ingest.upsert_silver_transactions(spark, b, lines, root))
+    upserts.upsert_silver_transactions(spark, half, lines.filter("file_name like '%/users.csv'"), root)
+    merged = multiset(upserts.upsert_silver_transactions(spark, b, lines, root))
     up_users = upload_csv.load_csv(lines, upload_csv.USERS_CSV).select(*schemas.USER_COLUMNS)
     up_txns = upload_csv.load_csv(lines, upload_csv.TRANSACTIONS_CSV).select(*schemas.TRANSACTION_COLUMNS)
     assert merged == multiset(clean.silver_transactions(
@@ -173,3 +175,41 @@ def test_export_writes_plain_amounts(spark, scratch_dir):
     path = os.path.join(scratch_dir, "csv")
     export_csv.write_csv(spark.sql("select cast(x as decimal(38,9)) as amount from values ('0'), ('0.0000001'), ('-12.5'), (null) as t(x)").coalesce(1), path)
     assert {r[0] for r in spark.read.text(path).collect()} >= {"amount", "0.000000000", "0.000000100", "-12.500000000"}
+
+
+def transfers(spark, rows):
+    """Made-up transfers of 5 from user a to user b: id, time, and optionally receiver."""
+    return spark.createDataFrame([(i, at, "a", to, Decimal(5), "GBP", "succeeded", "p2p_send") for i, at, to in rows], schemas.TRANSACTIONS)
+
+
+def users_named(spark, names):
+    return clean.silver_users(spark.createDataFrame([(n, datetime(2026, 1, 1), None, None, None, None, None) for n in names], schemas.USERS))
+
+
+def test_small_batches_leave_other_buckets_alone(spark, scratch_dir):
+    users = users_named(spark, "ab")
+    day = lambda n: datetime(2026, 1, n)
+    first = upserts.merge_transactions(upserts.silver_store(spark, scratch_dir), transfers(spark, [(f"t{i}", day(5), "b") for i in range(200)]), users)
+    assert len(first) == 32
+    late = transfers(spark, [("t7", day(6), "nobody"), ("t8", day(4), "nobody"), (None, day(6), "b")])
+    store = upserts.silver_store(spark, scratch_dir)
+    touched = upserts.merge_transactions(store, late, users)
+    assert touched == store.buckets_of(late.filter("transaction_id IS NOT NULL")) and len(touched) <= 2
+    assert {int(d.split("=")[1]) for d in os.listdir(f"{scratch_dir}/{upserts.VERSIONS}/v={store.run}") if "=" in d} == touched
+    ids = {r.transaction_id for r in upserts.silver_store(spark, scratch_dir).read(upserts.SILVER).collect()}
+    assert ids == {f"t{i}" for i in range(200)} - {"t7"}  # its latest version has an unknown receiver
+    # The receiver signs up: only that transfer's bucket is written again, although no transfer comes.
+    came = users_named(spark, ["nobody"])
+    assert upserts.merge_transactions(store, late.limit(0), users.unionByName(came), came.select("user_id")) == store.buckets_of(late.filter("transaction_id = 't7'"))
+    assert upserts.silver_store(spark, scratch_dir).read(upserts.SILVER).count() == 200
+
+
+def test_a_stopped_merge_is_taken_up(spark, sf0001, scratch_dir, monkeypatch):
+    """Files that entered the store of uploads, but not Silver, are merged by the next run."""
+    b, lines = read_bronze(spark, sf0001), read_upload_lines(spark, sf0001)
+    with monkeypatch.context() as stop:
+        stop.setattr(BucketedStore, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upserts.upsert_silver_transactions(spark, b, lines, scratch_dir)
+    got = multiset(upserts.upsert_silver_transactions(spark, b, lines, scratch_dir))
+    assert got == multiset(upserts.upsert_silver_transactions(spark, b, lines, f"{scratch_dir}/other"))
