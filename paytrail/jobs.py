@@ -96,6 +96,10 @@ def gold_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.gold_daily_active_users(_active_events(_bronze(spark, tables_dir)))
 
 
+def active_user_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.active_user_growth(_active_events(_bronze(spark, tables_dir)))
+
+
 def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.monthly_active_users(_active_events(_bronze(spark, tables_dir)))
 
@@ -147,6 +151,12 @@ def anomaly_rates_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.anomaly_rates_daily(b.users, b.transactions, b.app_events)
 
 
+def quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the live feeds brought far more bad rows than in the week before."""
+    b = _bronze(spark, tables_dir)
+    return profile.quality_alerts(b.users, _feed(spark, tables_dir, "transactions"), _feed(spark, tables_dir, "app_events"))
+
+
 def user_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.user_rejects(_bronze(spark, tables_dir).users)
 
@@ -279,6 +289,14 @@ def ingest_daily_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.ingest_daily_uploads(spark, tables_dir, lines, _area(spark, "daily_uploads", tables_dir))
 
 
+def withdraw_upload_batch(spark: SparkSession, tables_dir: str, prefix: str = "uploads/2026-02-04/") -> DataFrame:
+    """Takes the uploads of one date, by default that with a changed events file, back out of
+    a warehouse that has loaded all daily batches, and lists the daily figures that this corrects."""
+    prepare_session(spark)
+    lines = read_upload_lines(spark, tables_dir, "daily_upload_lines")
+    return daily.withdraw_upload_batch(spark, tables_dir, lines, _area(spark, "withdrawn_uploads", tables_dir), prefix)
+
+
 def validate_daily_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks uploaded transfers and events, holding back those of users who are not known yet."""
     lines = read_upload_lines(spark, tables_dir, "daily_upload_lines")

@@ -41,6 +41,25 @@ def gold_daily_active_users(silver_events: DataFrame) -> DataFrame:
     )
 
 
+def active_user_growth(silver_events: DataFrame) -> DataFrame:
+    """What changed daily active users: one row per UTC day on which, or on the day before which, someone was active.
+
+    ``dau`` splits into new_users (never active before), retained_users (active the day before too) and returning_users
+    (active before, but not the day before); lost_users were active the day before only. Events are
+    reduced to one row per user and day first, so a user costs one row a day however busy.
+    """
+    active = silver_events.select(F.col("user_id"), utc_date("event_ts").alias("day")).distinct()
+    in_order = Window.partitionBy("user_id").orderBy("day")
+    days = active.select("day", F.lag("day").over(in_order).alias("last"), F.lead("day").over(in_order).alias("next"))
+    kind = F.when(F.col("last").isNull(), "new_users").when(F.date_add("last", 1) == F.col("day"), "retained_users").otherwise("returning_users")
+    gone = F.col("next").isNull() | (F.date_add("day", 1) < F.col("next"))
+    marks = F.array_compact(F.array(
+        F.struct("day", kind.alias("kind")), F.when(gone, F.struct(F.date_add("day", 1).alias("day"), F.lit("lost_users").alias("kind")))))
+    return days.select(F.inline(marks)).groupBy("day").agg(
+        F.count_if(F.col("kind") != "lost_users").alias("dau"),
+        *(F.count_if(F.col("kind") == k).alias(k) for k in ("new_users", "retained_users", "returning_users", "lost_users")))
+
+
 def monthly_active_users(silver_events: DataFrame) -> DataFrame:
     """Distinct users per UTC calendar month (the month's first day)."""
     return (

@@ -9,7 +9,9 @@ aggregation passes; joins only ever go to one-row-per-key summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,10 +189,11 @@ def _id_counts(df: DataFrame, key: str) -> DataFrame:
 
 
 def transaction_rule_flags(txns: DataFrame, silver_users_df: DataFrame,
-                           cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+                           cfg: PipelineConfig = DEFAULT_CONFIG, keep: Sequence[str] = ()) -> DataFrame:
     """Bronze transactions with one boolean per rule, each rule tested alone.
 
-    A rule that would need a NULL value or an unknown user is false.
+    A rule that would need a NULL value or an unknown user is false. ``keep``
+    names further columns to keep.
     """
     firsts = first_signups(silver_users_df)
     snd = firsts.select(F.col("id").alias("_s_id"), F.col("first_signup").alias("_s_first"))
@@ -203,7 +206,7 @@ def transaction_rule_flags(txns: DataFrame, silver_users_df: DataFrame,
     ts = F.col("created_ts")
     false = F.lit(False)
     return t.select(
-        *schemas.TRANSACTION_COLUMNS,
+        *schemas.TRANSACTION_COLUMNS, *keep,
         F.coalesce(F.col("_id_rows") >= 2, false).alias("duplicate_id"),
         (~clean.all_present(["transaction_id", *clean.TXN_REQUIRED])).alias("missing_field"),
         F.coalesce(clean.invalid_amount(F.col("amount"), cfg), false).alias("invalid_amount"),
@@ -213,9 +216,11 @@ def transaction_rule_flags(txns: DataFrame, silver_users_df: DataFrame,
     )
 
 
-def event_rule_flags(events: DataFrame, silver_users_df: DataFrame, duplicates: bool = True) -> DataFrame:
+def event_rule_flags(events: DataFrame, silver_users_df: DataFrame, duplicates: bool = True,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Bronze events with one boolean per rule, each rule tested alone;
     ``duplicate_id`` only with ``duplicates``, as it takes a count per id.
+    ``keep`` names further columns to keep.
 
     ``after_deletion`` holds when the user is known, the event is not before
     the first signup, and yet no user row admits the event time.
@@ -234,7 +239,7 @@ def event_rule_flags(events: DataFrame, silver_users_df: DataFrame, duplicates:
     ts = F.col("event_ts")
     false = F.lit(False)
     return flagged.select(
-        *schemas.EVENT_COLUMNS,
+        *schemas.EVENT_COLUMNS, *keep,
         *([F.coalesce(F.col("_id_rows") >= 2, false).alias("duplicate_id")] if duplicates else []),
         (~clean.all_present(clean.EVENT_REQUIRED)).alias("missing_field"),
         (F.col("user_id").isNotNull() & ~known).alias("unknown_user"),
@@ -270,6 +275,25 @@ def anomaly_rates_daily(users: DataFrame, txns: DataFrame, events: DataFrame,
     return t.unionByName(e)
 
 
+def quality_alerts(users: DataFrame, txns: DataFrame, events: DataFrame, days: int = 7, deviations: float = 3.0,
+                   cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days on which incoming rows break a rule far more often than in the ``days`` calendar days before.
+
+    ``txns`` and ``events`` have ``ingested_ts``, whose UTC date dates them. ``base_rate`` is the share of bad rows over
+    the days before; a day without any rows in them gives no alert. With that rate a day would have ``expected``
+    bad rows, give or take the standard deviation of a binomial count; an alert has more than ``deviations`` of these on top.
+    """
+    su, came = clean.silver_users(users), "ingested_ts"
+    rates = _daily_rates(transaction_rule_flags(txns, su, cfg, [came]), "transactions", came, TXN_RULES).unionByName(
+        _daily_rates(event_rule_flags(events, su, keep=[came]), "app_events", came, EVENT_RULES))
+    # One row per table, rule and day from here on.
+    before = Window.partitionBy("table_name", "rule").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rated = rates.withColumn("base_rate", F.sum("bad_rows").over(before) / F.sum("total_rows").over(before))
+    expected = F.col("total_rows") * F.col("base_rate")
+    return rated.filter(F.col("bad_rows") > expected + deviations * F.sqrt(expected * (1 - F.col("base_rate")))).select(
+        "table_name", "day", "rule", "total_rows", "bad_rows", "bad_rate", "base_rate")
+
+
 # Bronze user columns compared across the rows of one user id, and how a
 # value is written: times as ISO-8601 UTC with microseconds.
 USER_CONFLICT_COLUMNS = ["signup_ts", "country", "kyc_status", "device_os", "is_deleted", "deleted_ts"]

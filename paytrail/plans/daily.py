@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paytrail import schemas
 from paytrail.config import DEFAULT_CONFIG, PipelineConfig
-from paytrail.operators import clean, history
+from paytrail.operators import clean, history, metrics
 from paytrail.plans import ingest, medallion
-from paytrail.plans.store import VersionedStore
+from paytrail.plans.store import VersionedStore, short_key
+from paytrail.schemas import AMOUNT_TYPE
 
 COLUMNS = ["batch", "rows_loaded", "rows_rejected", "total_volume_transacted", "avg_transaction_size_per_user", "active_users"]
 
@@ -39,12 +39,18 @@ def ingest_daily_uploads(spark: SparkSession, source_dir: str, lines: DataFrame,
     Files enter Bronze once; Silver, Gold and the report are committed afterwards with the set of files they
     cover. A run after a stop takes up what is missing, and one with nothing new returns the report as it is.
     """
+    ingest.import_bronze(spark, f"{root}/bronze", source_dir)
+    files = ingest.append_upload_to_bronze(spark, f"{root}/bronze", lines)
+    return refresh_from_bronze(spark, lines, files, root, cfg)
+
+
+def refresh_from_bronze(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Brings Silver, Gold and the report of ``ingest_daily_uploads`` up to date with the Bronze store
+    under ``root``, if it has changed. ``files`` are the ledger's figures of the files in ``lines``."""
     store = f"{root}/bronze"
-    ingest.import_bronze(spark, store, source_dir)
-    files = ingest.append_upload_to_bronze(spark, store, lines)
-    ledger = spark.read.parquet(f"{store}/{ingest.LEDGER}")
+    ledger, withdrawn = spark.read.parquet(f"{store}/{ingest.LEDGER}"), ingest.withdrawn_loads(spark, store)
     covered = ledger.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
-    covered = f"{covered.n}:{covered.h}"
+    covered = ":".join([str(covered.n), str(covered.h), *([short_key(" ".join(withdrawn))] if withdrawn else [])])
     reports = VersionedStore(spark, f"{root}/reports")
     done = reports.current_run()
     if done and not reports.read("daily_batches", done).filter(F.col("covered") == covered).isEmpty():
@@ -57,9 +63,7 @@ def ingest_daily_uploads(spark: SparkSession, source_dir: str, lines: DataFrame,
     came = ledger.join(batches, batch_of("file_name") == F.col("batch")).select("load", "step")
 
     def with_step(short: str) -> DataFrame:
-        name, schema = schemas.BRONZE[short]
-        rows = spark.read.parquet(f"{store}/{name}").select(*schema.fieldNames(), "load")
-        return rows.join(came, "load", "left").withColumn("known", F.coalesce("step", F.lit(0))).drop("load", "step")
+        return ingest.stored_rows(spark, store, short, withdrawn).join(came, "load", "left").withColumn("known", F.coalesce("step", F.lit(0))).drop("load", "step")
 
     users = with_step("users")
     silver_users = clean.silver_users(users, keep=["known"])
@@ -70,3 +74,33 @@ def ingest_daily_uploads(spark: SparkSession, source_dir: str, lines: DataFrame,
     rows = reports.write("daily_batches", run, report.select(*COLUMNS, F.lit(covered).alias("covered")))
     reports.commit(run, {"daily_batches": rows.count()})
     return rows.select(*COLUMNS)
+
+
+def withdraw_upload_batch(spark: SparkSession, source_dir: str, lines: DataFrame, root: str, prefix: str,
+                          cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Takes batches whose folder starts with ``prefix`` back out of Bronze, Silver and Gold, as if they had never come.
+
+    Waiting ``lines`` are loaded first, as by ``ingest_daily_uploads``. One row per UTC day whose clean succeeded volume or
+    active users this corrects: day, volume_before, volume_after, dau_before and dau_after.
+
+    Withdrawing only adds the batch's files to a list, so a stop leaves nothing half removed; the next run
+    refreshes what isn't up to date, and one with nothing to do changes no table.
+    """
+    store = f"{root}/bronze"
+    ingest.import_bronze(spark, store, source_dir)
+    files = ingest.append_upload_to_bronze(spark, store, lines)
+    ingest.withdraw_files(spark, store, prefix)
+    refresh_from_bronze(spark, lines, files, root, cfg)
+
+    b, silver = ingest.read_store(spark, store, with_withdrawn=prefix), VersionedStore(spark, f"{root}/medallion")
+    users, run = clean.silver_users(b.users), silver.current_run()
+    sides = {
+        "before": metrics.daily_payments_summary(clean.silver_transactions(b.transactions, users, cfg), clean.active_events(b.app_events, users), cfg),
+        "after": metrics.daily_payments_summary(silver.read("silver_transactions", run), silver.read("silver_app_events", run), cfg),
+    }
+    before, after = (df.select("day", F.col("succeeded_volume").alias(f"volume_{side}"), F.col("dau").alias(f"dau_{side}")) for side, df in sides.items())
+    both = before.join(after, "day", "full_outer").fillna(0, ["dau_before", "dau_after"])
+    zero = F.lit(0).cast(AMOUNT_TYPE)
+    both = both.withColumns({c: F.coalesce(c, zero) for c in ("volume_before", "volume_after")})
+    return both.filter("volume_before <> volume_after OR dau_before <> dau_after").select(
+        "day", "volume_before", "volume_after", "dau_before", "dau_after")

@@ -7,7 +7,8 @@ of rejected lines, and a ``loaded_files`` ledger.  Every write replaces only
 its own load partitions, and a file enters the ledger only after its rows and
 rejects are written, so a re-run skips loaded files and a restart after a
 stop rewrites, rather than duplicates, the partitions of the files it had
-not finished.
+not finished.  Files taken back later stay where they are and are listed in
+``withdrawn_files``; readers of the store leave their partitions out.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from paytrail.sources.tables import Bronze, conform, read_bronze
 
 LEDGER = "loaded_files"
 QUARANTINE = "quarantine"
+WITHDRAWN = "withdrawn_files"
 LEDGER_COLUMNS = ["file_name", "target_table", "data_lines", "rows_loaded", "rows_rejected"]
 
 
@@ -30,12 +32,45 @@ def load_id(file_name: F.Column) -> F.Column:
     return F.concat(F.lit("f"), F.substring(F.sha2(file_name, 256), 1, 24))
 
 
-def read_store(spark: SparkSession, store: str) -> Bronze:
-    """The Bronze tables of a store, with the Bronze schemas."""
+def withdrawn_loads(spark: SparkSession, store: str, but: str | None = None) -> list[str]:
+    """The partitions of withdrawn files, one short text a file; without those of files whose name starts with ``but``."""
+    files = try_read_parquet(spark, f"{store}/{WITHDRAWN}")
+    if files is None:
+        return []
+    return sorted(r[0] for r in (files if but is None else files.filter(~F.startswith("file_name", F.lit(but)))).select("load").collect())
+
+
+def stored_rows(spark: SparkSession, store: str, short: str, without: list[str]) -> DataFrame:
+    """A Bronze table of the store and each row's ``load``, leaving out the partitions ``without``."""
+    name, schema = schemas.BRONZE[short]
+    rows = spark.read.parquet(f"{store}/{name}").filter(~F.col("load").isin(without))
+    return rows.select(*schema.fieldNames(), "load")
+
+
+def read_store(spark: SparkSession, store: str, with_withdrawn: str | None = None) -> Bronze:
+    """The Bronze tables of a store, with the Bronze schemas. Withdrawn files are left out, but for
+    those whose name starts with ``with_withdrawn``."""
+    without = withdrawn_loads(spark, store, with_withdrawn)
     return Bronze(*(
-        conform(spark.read.parquet(f"{store}/{name}"), schema)
-        for name, schema in (schemas.BRONZE[t] for t in ("users", "transactions", "app_events"))
-    ))
+        conform(stored_rows(spark, store, short, without), schemas.BRONZE[short][1]) for short in ("users", "transactions", "app_events")))
+
+
+def withdraw_files(spark: SparkSession, store: str, prefix: str) -> None:
+    """Takes loaded files whose name starts with ``prefix`` out of the Bronze tables. Their rows stay in
+    their partitions as a record (``read_withdrawn``), and the ledger keeps them from being loaded again."""
+    files = spark.read.parquet(f"{store}/{LEDGER}").filter(F.startswith("file_name", F.lit(prefix)) & ~F.startswith("load", F.lit("initial")))
+    new = files.filter(~F.col("load").isin(withdrawn_loads(spark, store))).select("file_name", "target_table", "load")
+    if not new.isEmpty():
+        write_loads(new, f"{store}/{WITHDRAWN}")
+
+
+def read_withdrawn(spark: SparkSession, store: str, short: str) -> DataFrame:
+    """The rows that withdrawn files had brought to a Bronze table, with file_name."""
+    files = try_read_parquet(spark, f"{store}/{WITHDRAWN}")
+    rows = stored_rows(spark, store, short, [])
+    if files is None:
+        return rows.limit(0).withColumnRenamed("load", "file_name")
+    return rows.join(files.select("load", "file_name"), "load").drop("load")
 
 
 def fingerprint(df: DataFrame) -> str:

@@ -128,3 +128,30 @@ def test_restatements_match_figures_of_each_date(spark, request, which):
                 have[r.day] = (r.succeeded_volume, r.dau)
         assert {d: v for d, v in have.items() if v != (0, 0)} == {d: v for d, v in want.items() if v != (0, 0)}
     assert all(r.volume_change or r.dau_change for r in got)
+
+
+def test_withdrawn_batches_leave_no_trace(spark, odd_dir, scratch_dir):
+    lines = read_upload_lines(spark, odd_dir, "daily_upload_lines").cache()
+    batches = sorted({r[0] for r in lines.select(daily.batch_of("file_name")).collect()})
+    daily.ingest_daily_uploads(spark, odd_dir, lines, scratch_dir)
+    got = daily.withdraw_upload_batch(spark, odd_dir, lines, scratch_dir, batches[1] + "/")
+
+    def figures(chosen):
+        b = bronze_up_to(spark, odd_dir, lines, chosen)
+        users = clean.silver_users(b.users)
+        txns = clean.silver_transactions(b.transactions, users)
+        daily_rows = metrics.daily_payments_summary(txns, clean.active_events(b.app_events, users)).collect()
+        return b, txns, {r.day: (r.succeeded_volume, r.dau) for r in daily_rows}
+
+    _, _, before = figures(batches)
+    rest, txns, after = figures(batches[:1] + batches[2:])
+    changed = {d: before.get(d, (0, 0)) + after.get(d, (0, 0)) for d in {*before, *after} if before.get(d, (0, 0)) != after.get(d, (0, 0))}
+    assert changed and {r.day: (r.volume_before, r.dau_before, r.volume_after, r.dau_after) for r in got.collect()} == changed
+    store, silver = f"{scratch_dir}/bronze", VersionedStore(spark, f"{scratch_dir}/medallion")
+    assert multiset(ingest.read_store(spark, store).transactions) == multiset(rest.transactions)
+    assert multiset(silver.read("silver_transactions")) == multiset(txns)
+    gone = upload_csv.load_csv(lines.filter(daily.batch_of("file_name") == batches[1]), upload_csv.TRANSACTIONS_CSV)
+    assert multiset(ingest.read_withdrawn(spark, store, "transactions").select(*schemas.TRANSACTION_COLUMNS)) == multiset(gone.select(*schemas.TRANSACTION_COLUMNS))
+    run = silver.current_run()
+    again = daily.withdraw_upload_batch(spark, odd_dir, lines, scratch_dir, batches[1] + "/")
+    assert multiset(again) == multiset(got) and silver.current_run() == run
