@@ -84,15 +84,18 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*kinds))
 
 
-def _near(text: Column, span: Column) -> Column:
-    """The whole words beside a span, folded to lower case, without those with digits."""
+def _near(text: Column, span: Column, others: Column) -> Column:
+    """The whole words beside a span, folded to lower case, without ``others`` and addresses. Words with
+    digits count too, as a customer's number tells as much as a name."""
     before = F.substring(text, F.greatest(span["start"] - NEAR + 1, F.lit(1)), F.least(span["start"], F.lit(NEAR)))
     after = F.substring(text, span["end"] + 1, F.lit(NEAR))
-    # The outermost word may be cut and isn't taken, nor is one that touches the entity.
+    # The outermost word may be cut and isn't taken, unless the text begins or ends there, nor is one that touches the entity.
+    before = F.concat(F.when(span["start"] <= NEAR, " ").otherwise(""), before)
+    after = F.concat(after, F.when(F.length(text) <= span["end"] + NEAR, " ").otherwise(""))
     before = F.regexp_replace(before, r"^[^\x20\x09-\x0D]*|[^\x20\x09-\x0D]*$", "")
     after = F.regexp_replace(after, r"^[^\x20\x09-\x0D]*|[^\x20\x09-\x0D]*$", "")
     found = F.split(F.lower(F.concat_ws(" ", before, after)), _BREAKS)
-    return F.array_distinct(F.filter(found, lambda w: (F.length(w) > 0) & ~w.rlike("[0-9@]")))
+    return F.array_except(F.filter(found, lambda w: (F.length(w) > 0) & ~w.contains("@")), others)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -105,9 +108,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     prepare(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     found = rows.withColumn("base", base_spans(F.col("text")))
-    entity = lambda s: F.struct(
-        F.xxhash64(s["kind"], F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))).alias("entity"),
-        _near(F.col("text"), s).alias("near"))
+    of = lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))
+    # Words of entities are masked anyway.
+    found = found.withColumn("words", F.when(F.size("base") > 0, F.split(F.array_join(F.transform("base", of), " "), _BREAKS)))
+    entity = lambda s: F.struct(F.xxhash64(s["kind"], of(s)).alias("entity"), _near(F.col("text"), s, F.col("words")).alias("near"))
     found = stored(found.select("doc_id", "text_hash", "base", F.transform("base", entity).alias("entities")), "personal-data")
 
     doc = F.xxhash64("doc_id", "text_hash").alias("doc")
