@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail.operators import (churn, clean, faults, forecast, graph, history, lateness, metrics, outliers, profile, rejects, reports,
-                                sessions, slices, synth)
+                                rule_effects, sessions, slices, synth)
 from paytrail.plans import daily, faulty, ingest, medallion, report, upserts, validation, views, warehouse
 from paytrail.plans.store import VersionedStore, short_key
 from paytrail import schemas
@@ -490,6 +490,10 @@ def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.account_statements(clean.silver_transactions_unique_users(b.transactions, b.users))
 
 
+def kpi_effect_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_effects.kpi_effect_by_rule(*_bronze(spark, tables_dir))
+
+
 def payments_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _bronze(spark, tables_dir)
     return slices.payments_cube(clean.silver_transactions_unique_users(b.transactions, b.users), b.users)
