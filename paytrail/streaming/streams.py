@@ -17,7 +17,6 @@ has moved past the allowed lateness; rows later than that may be left out.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,17 +32,17 @@ from paytrail.operators.profile import INVALID_AMOUNT_LABEL, UNKNOWN_EVENT_USER_
 from paytrail.operators.users_index import user_row_counts
 from paytrail.plans import upserts
 from paytrail.plans.store import try_read_parquet
+from paytrail.sources.tables import table_path
 
 
-def stream_path(base: str, name: str) -> str:
-    """Path for a file stream over a stored table: its folder, or for a
-    table stored as a single ``name.parquet`` file a glob matching exactly
-    that file (file streams list folders or globs, not single files)."""
-    base = base.rstrip("/")
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" not in local and os.path.isfile(f"{local}/{name}.parquet"):
-        return f"{base}/{name}.parque[t]"
-    return f"{base}/{name}"
+def stream_path(spark: SparkSession, base: str, name: str) -> str:
+    """Path for a file stream over a stored table: its folder, which may be called
+    ``name.parquet``, or for a table stored as a single file of that name a glob matching
+    exactly that file (file streams list folders or globs, not single files)."""
+    path = table_path(spark, base, name)
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if files.exists(stored) and files.getFileStatus(stored).isFile() else path
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paytrail import schemas
+from paytrail import jobs, schemas
 from paytrail.operators import clean, metrics, profile, reports
 from paytrail.sources.tables import read_bronze
 from paytrail.streaming import streams
+from tests.fixtures import edge_case_bronze
 
 
 def multiset(df):
@@ -118,3 +119,26 @@ def test_rows_within_the_lateness_count(spark, tmp_path):
     run()
     at(3, "2026-01-01 23:50:00").write.mode("append").parquet(str(folder))
     assert run() == {"2026-01-04": 2, "2026-01-01": 1}
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, tmp_path_factory):
+    """The same tables as folders of several files, once called ``name`` and once ``name.parquet``."""
+    bronze, roots = edge_case_bronze(spark), [str(tmp_path_factory.mktemp("folders")) for _ in range(2)]
+    tables = {schemas.BRONZE[short][0]: df for short, df in zip(("users", "transactions", "app_events"), bronze)}
+    for short in ("transactions", "app_events"):
+        df = tables[schemas.BRONZE[short][0]]
+        tables[f"feed_{short}"] = df.select(*(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                              for f in schemas.feed(short)))
+    for name, df in tables.items():
+        for root, suffix in zip(roots, ("", ".parquet")):
+            df.repartition(3).write.parquet(f"{root}/{name}{suffix}")
+    return roots
+
+
+@pytest.mark.parametrize("name", [
+    "stream_anomaly_counts",
+])
+def test_streams_read_tables_in_folders_named_like_files(spark, folder_tables, name):
+    plain, like_files = (multiset(getattr(jobs, name)(spark, root)) for root in folder_tables)
+    assert plain and like_files == plain
