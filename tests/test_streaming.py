@@ -143,6 +143,7 @@ def folder_tables(spark, tmp_path_factory):
     "stream_raw_daily_active_users",
     "stream_raw_daily_volume",
     "stream_silver_app_events",
+    "stream_upsert_silver_transactions",
 ])
 def test_streams_read_tables_in_folders_named_like_files(spark, folder_tables, name):
     plain, like_files = (multiset(getattr(jobs, name)(spark, root)) for root in folder_tables)
