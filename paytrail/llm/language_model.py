@@ -12,15 +12,17 @@ document they mostly occur in; the number of classes grows with the square root
 which keeps both steps short. All rarer words, and one place for words never seen, form the last
 class. Every probability is normalised: a context's classes and a class's words each sum to 1.
 
-Counts cover all training documents. The vectors are trained in numpy by
-noise-contrastive estimation: every core trains on its share of all training
-texts, and after each round every vector is averaged over the tasks that met its word.
-Scoring takes whole batches of contexts through one matrix product a class.
+Counts, kinds and vectors are all learned from every training document. The kinds are told apart
+by the directions along which documents differ most in their use of frequent words; these
+come from sums over all documents. The vectors are trained in numpy by noise-contrastive
+estimation: every core trains on its share of all training texts, and after each
+round every vector is averaged over the tasks that met its word. Scoring takes whole
+batches of contexts through one matrix product a class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -38,12 +40,14 @@ VOCABULARY = 200_000
 CONTEXT = 5
 DIMS = 24
 SINGLES = 64
-KINDS = 8
-#: Documents that the kinds are fitted on, at most, and the frequent words that tell them apart.
-KIND_SAMPLE = 4000
+#: Directions that tell kinds of documents apart, each with two sides, and the frequent words whose use they weigh.
+DIRECTIONS = 3
+KINDS = 1 << DIRECTIONS
 KIND_WORDS = 256
 ROUNDS = 3
 BATCH = 4096
+#: Consecutive tokens that a batch takes from one place.
+RUN = 64
 #: Tokens whose contexts a task holds at a time, about.
 HELD_TOKENS = 1 << 18
 NOISE = 32
@@ -52,119 +56,107 @@ CLASS_NOISE = 4
 RATE = 0.1
 #: Vectors that are averaged as one row.
 BLOCK = 4096
+#: Scores held at a time, about: few enough for a core's cache.
+HELD_SCORES = 1 << 17
 
 
-class Kinds(NamedTuple):
-    """Groups of documents by their use of frequent words."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n) of the training texts, summed over some millions of words."""
+    held, size = [], 0
 
-    words: np.ndarray
-    centres: np.ndarray
+    def summed() -> pa.RecordBatch:
+        word, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    def of(self, h: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return np.argmax(self.shares(h, first) @ self.centres.T, axis=1)
+    for texts in (c.slice(i, j - i) for c in (b.column(0) for b in batches) for i, j in chunks(c)):
+        held += [words(texts).hash, np.full(len(texts), END)]
+        size += len(held[-2]) + len(texts)
+        if size > 1_000_000:
+            yield summed()
+            held, size = [], 0
+    if held:
+        yield summed()
 
-    def shares(self, h: np.ndarray, first: np.ndarray) -> np.ndarray:
-        n, m = len(first) - 1, max(len(self.words), 1)
-        at = np.minimum(np.searchsorted(self.words, h), m - 1)
-        hit = self.words[at] == h if len(self.words) else np.zeros(0, bool)
-        text = np.repeat(np.arange(n), np.diff(first))
-        x = np.sqrt(np.bincount(text[hit] * m + at[hit], minlength=n * m).reshape(n, m))
-        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
+def _sums(texts: DataFrame, size: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """Whole numbers that ``add`` sums up over all texts (numbers). It gets the sums so far, and the
+    numbers of some texts with the text that each belongs to."""
 
-def _fit_kinds(texts: DataFrame) -> Kinds:
-    """texts: text. Only the frequent words and each text's shares of them reach the driver, however long the texts are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for part in (c.slice(i, j - i) for c in (b.column(0) for b in batches) for i, j in chunks(c, 1 << 16)):
+            texts = part.to_pylist()
+            add(total, np.frombuffer(b"".join(texts), np.int32), np.repeat(np.arange(len(texts)), [len(t) // 4 for t in texts]))
+        for i in range(0, size, 16 * BLOCK):
+            if total[i : i + 16 * BLOCK].any():
+                yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([total[i : i + 16 * BLOCK].tobytes()], pa.binary())], ["at", "sums"])
 
-    def count(_: pa.RecordBatch, part: pa.Array) -> pa.RecordBatch:
-        word, n = np.unique(words(part).hash, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+    def together(found: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in found.column("sums"))
+        return pa.table({"at": found.column("at")[:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-    totals = texts.mapInArrow(by_chunk("text", count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = totals.orderBy(F.desc("n"), "word").limit(KIND_WORDS).toPandas().word.to_numpy(np.int64).view(np.uint64)
-    kinds = Kinds(np.sort(top), np.zeros((1, 1)))
-
-    def share(_: pa.RecordBatch, part: pa.Array) -> pa.RecordBatch:
-        found = words(part)
-        return pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in kinds.shares(found.hash, found.first)], pa.binary())], ["shares"])
-
-    shares = texts.mapInArrow(by_chunk("text", share), "shares binary").orderBy("shares").toArrow().column(0).to_pylist()
-    x = np.frombuffer(b"".join(shares)).reshape(-1, max(len(top), 1))
-    x = x[x.any(axis=1)]
-    # Far apart to begin with: each centre is the text least like those before.
-    centres = [x.mean(axis=0)] if len(x) else [np.zeros(x.shape[1])]
-    while len(centres) < min(KINDS, len(x)):
-        centres.append(x[np.argmin((x @ np.array(centres).T).max(axis=1))])
-    centres = np.array(centres)
-    for _ in range(10):
-        near = np.argmax(x @ centres.T, axis=1)
-        for k in range(len(centres)):
-            if (near == k).any():
-                centres[k] = x[near == k].mean(axis=0)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return kinds._replace(centres=centres)
-
-
-def _count(kinds: Kinds):
-    """(word, kind, n) of the training texts, summed over some millions of words."""
+    out, schema = np.zeros(size, np.int64), "at long, sums binary"
+    parts = texts.select("numbers").coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, schema)
+    for r in parts.groupBy("at").applyInArrow(together, schema).collect():
+        part = np.frombuffer(r["sums"], np.int64)
+        out[r["at"] : r["at"] + len(part)] = part
+    return out
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def summed() -> pa.RecordBatch:
-            h, k = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(h, kind="stable")
-            h, k = h[order], k[order]
-            first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-            by_kind = np.bincount(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(h)))) * KINDS + k, minlength=len(first) * KINDS)
-            table = by_kind.reshape(-1, KINDS)
-            return pa.RecordBatch.from_arrays([pa.array(h[first].view(np.int64)), *(pa.array(c) for c in table.T)], ["word", *(f"k{i}" for i in range(KINDS))])
-
-        for texts in (c.slice(i, j - i) for c in (b.column(0) for b in batches) for i, j in chunks(c)):
-            found = words(texts)
-            kind = kinds.of(found.hash, found.first)
-            held.append((np.append(found.hash, np.full(len(texts), END)), np.append(np.repeat(kind, np.diff(found.first)), kind).astype(np.uint8)))
-            size += len(held[-1][0])
-            if size > 1_000_000:
-                yield summed()
-                held, size = [], 0
-        if held:
-            yield summed()
 
-    return run
+def _shares(number: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How much each text uses each frequent word, in thousandths of a unit vector, and a last column of ones."""
+    n, hit = int(text[-1]) + 1, (number > 0) & (number <= KIND_WORDS)
+    x = np.sqrt(np.bincount(text[hit] * KIND_WORDS + number[hit] - 1, minlength=n * KIND_WORDS).reshape(n, KIND_WORDS))
+    x = np.rint(1000 * x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9))
+    return np.column_stack([x, np.ones(n)])
+
+
+def _count_by_kind(texts: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` numbers occurs in each kind of document."""
+
+    def multiply(total: np.ndarray, number: np.ndarray, text: np.ndarray) -> None:
+        x = _shares(number, text)
+        total += (x.T @ x).astype(np.int64).ravel()
+
+    products = _sums(texts, (KIND_WORDS + 1) ** 2, multiply).reshape(KIND_WORDS + 1, -1) / 1.0
+    mean = products[-1, :-1] / max(products[-1, -1], 1)
+    _, vectors = np.linalg.eigh(products[:-1, :-1] / max(products[-1, -1], 1) - np.outer(mean, mean))
+    sides = np.vstack([vectors[:, -DIRECTIONS:], -mean @ vectors[:, -DIRECTIONS:]])
+
+    def count(total: np.ndarray, number: np.ndarray, text: np.ndarray) -> None:
+        kind = (_shares(number, text) @ sides > 0) @ (1 << np.arange(DIRECTIONS))
+        np.add.at(total, number.astype(np.int64) * KINDS + kind[text], 1)
+
+    return _sums(texts, size * KINDS, count).reshape(size, KINDS)
 
 
 class Vocabulary:
-    """Numbers the frequent words so that those of a class follow each other."""
-
-    def __init__(self, word: np.ndarray, by_kind: np.ndarray, types: int, tokens: int):
-        n = by_kind.sum(axis=1)
-        order = np.lexsort((word, -n))
-        word, by_kind, n = word[order], by_kind[order], n[order]
-        # The end of a text is always class 0.
-        rest = np.flatnonzero(word != END)
-        group = np.zeros(len(word), np.int64)
-        single = rest[:SINGLES]
-        group[single] = np.arange(len(single)) + 1
-        shared = rest[SINGLES:]
-        bands = int(np.ceil(np.sqrt(len(shared)) / KINDS)) or 1
-        mass = np.cumsum(np.sqrt(n[shared]))
-        band = np.minimum((mass / max(mass[-1:].sum(), 1) * bands).astype(np.int64), bands - 1)
-        group[shared] = 1 + SINGLES + np.argmax(by_kind[shared], axis=1) * bands + band
-        used, group = np.unique(np.append(group, 0), return_inverse=True)
-        group = group[:-1]
+    """Numbers the frequent words from 1 by falling frequency. Number 0 is the end of texts, and the last one stands for all rare words."""
+
+    def __init__(self, word: np.ndarray, n: np.ndarray, types: int, tokens: int):
+        order = np.lexsort((word, -n, word != END))
+        word, n = word[order], n[order]
         #: The rare words' counts, each plus one, and one place for unseen words.
         self.rare_total = float(tokens - n.sum() + types - len(n) + 1)
-        # Number 0 is the end's even if no text was seen; the last one stands for all rare words.
-        by_class, lead = np.argsort(group, kind="stable"), int(END not in word)
+        # Number 0 is the end's even if no text was seen.
+        lead = int(END not in word)
         self.rare = len(word) + lead
-        self.group = np.concatenate([np.zeros(lead, np.int64), group[by_class], [len(used)]])
-        self.frequency = np.concatenate([np.zeros(lead), n[by_class], [tokens - n.sum()]]) + 1.0
-        number = np.empty(len(word), np.int32)
-        number[by_class] = np.arange(len(word)) + lead
+        self.frequency = np.concatenate([np.zeros(lead), n, [tokens - n.sum()]]) + 1.0
         by_hash = np.argsort(word)
-        self.word, self.number = word[by_hash], number[by_hash]
+        self.word, self.number = word[by_hash], (by_hash + lead).astype(np.int32)
         self.count = np.log10(n + 1.0)[by_hash]
 
+    def classes(self, by_kind: np.ndarray) -> np.ndarray:
+        """The class of each number, from how often it occurs in each kind of document."""
+        group = np.arange(self.rare + 1)
+        shared = group[1 + SINGLES : self.rare]
+        bands = int(np.ceil(np.sqrt(len(shared)) / KINDS)) or 1
+        mass = np.cumsum(np.sqrt(self.frequency[shared]))
+        band = np.minimum((mass / max(mass[-1:].sum(), 1) * bands).astype(np.int64), bands - 1)
+        group[shared] = 1 + SINGLES + np.argmax(by_kind[shared], axis=1) * bands + band
+        group[self.rare] = 1 + SINGLES + KINDS * bands
+        return np.unique(group, return_inverse=True)[1]
+
     def read(self, rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
         """Each text as a string of its words' numbers, with what they add to the base score."""
         found = words(texts)
@@ -208,12 +200,14 @@ class Model(NamedTuple):
         n, group = len(self.group), self.group[target]
         q = np.ones((len(target), DIMS + 1), np.float32)
         q[:, :DIMS] = self.predicted(before)
-        out = np.concatenate([_log_softmax(q[i : i + BATCH], self.rows[2 * n : -CONTEXT], group[i : i + BATCH]) for i in range(0, len(target), BATCH)])
+        classes = self.rows[2 * n : -CONTEXT]
+        step = max(1, HELD_SCORES // len(classes))
+        out = np.concatenate([_log_softmax(q[i : i + step], classes, group[i : i + step]) for i in range(0, len(target), step)])
         order = np.argsort(group, kind="stable")
         some, cut = np.unique(group[order], return_index=True)
         first, last = np.searchsorted(self.group, some), np.searchsorted(self.group, some, "right")
         for a, b, i, j in zip(first, last, cut, np.append(cut[1:], len(order))):
-            step = max(1, (1 << 20) // (b - a))
+            step = max(1, HELD_SCORES // (b - a))
             for k in range(i, j, step) if b - a > 1 else ():
                 at = order[k : min(k + step, j)]
                 out[at] += _log_softmax(q[at], self.rows[n + a : n + b], target[at] - a)
@@ -229,72 +223,132 @@ class Model(NamedTuple):
 
 def _log_softmax(q: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     score = q @ rows.T
-    score -= score.max(axis=1, keepdims=True)
     own = score[np.arange(len(at)), at]
-    return own - np.log(np.exp(score, out=score).sum(axis=1))
-
-
-def contexts(numbers: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(the words before, nearest first; the word itself) at every token. Before a text stands its end."""
+    with np.errstate(over="ignore"):
+        total = np.exp(score, out=score) @ np.ones(len(rows), np.float32)
+    near = (total > 1e-30) & (total < 1e30)
+    out, far = own - np.log(np.where(near, total, 1)), np.flatnonzero(~near)
+    if len(far):  # scores too large or small for exp
+        score = q[far] @ rows.T
+        top = score.max(axis=1, keepdims=True)
+        out[far] = own[far] - top[:, 0] - np.log(np.exp(score - top).sum(axis=1))
+    return out
+
+
+def joined(numbers: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(the words of all texts by their place in the model, where the texts' own tokens are). Before a text stands its end."""
     flat = np.frombuffer(b"".join(b"\0" * 4 * CONTEXT + c for c in numbers), np.int32)
     own = np.ones(len(flat), bool)
     starts = np.cumsum([0, *(len(c) // 4 + CONTEXT for c in numbers[:-1])])
     own[(starts[:, None] + np.arange(CONTEXT)).ravel()] = False
+    return place[flat], own
+
+
+def contexts(numbers: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(the words before, nearest first; the word itself) at every token."""
+    flat, own = joined(numbers, place)
     at = np.flatnonzero(own)
     return np.stack([flat[at - k - 1] for k in range(CONTEXT)], axis=1), flat[at]
 
 
+def _firsts(x: np.ndarray) -> np.ndarray:
+    """Where equal values of a sorted array begin."""
+    return np.flatnonzero(np.append(True, x[1:] != x[:-1])[: len(x)])
+
+
 def _train(shared: Broadcast):
     """Trains a copy of the model on a task's texts. Returns the vectors it
     changed in blocks, each with the number of times it was used."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequency = shared.value
+        model, frequency, place_of = shared.value
         model, n, group = model._replace(rows=model.rows.copy()), len(model.group), model.group
         rows, sums, used = model.rows, np.ones_like(model.rows), np.zeros(len(model.rows), np.int64)
         draw, total = np.random.default_rng(5), np.bincount(group, frequency)
         share = total / total.sum()
         chance = np.log(NOISE * share).astype(np.float32)
         in_class = np.log(CLASS_NOISE * frequency / total[group]).astype(np.float32)
-        until, alone = np.cumsum(frequency), np.bincount(group)[group] == 1
-        below = np.cumsum(total) - total
+        alone = np.bincount(group)[group] == 1
         sigmoid = lambda x: 1 / (1 + np.exp(-x))
-
-        def step(b: np.ndarray, t: np.ndarray) -> None:
-            q = np.ones((len(t), DIMS + 1), np.float32)
-            q[:, :DIMS] = model.predicted(b)
+        dot = lambda a, b: np.einsum("ij,ij->i", a, b)
+
+        def move(at: np.ndarray, change: np.ndarray, times: np.ndarray) -> None:
+            squares = sums[at] + change * change
+            sums[at] = squares
+            rows[at] -= np.float32(RATE) * change / np.sqrt(squares)
+            used[at] += times
+
+        def step(word: np.ndarray, own: np.ndarray) -> None:
+            """Each row of ``word`` is a run of tokens after the context of its first; ``own`` tells which of them to predict."""
+            before, place = rows[word], rows[-CONTEXT:].copy()
+            q = sum(before[:, CONTEXT - 1 - k : -1 - k] * place[k] for k in range(CONTEXT)).reshape(-1, DIMS + 1)
+            t = word[:, CONTEXT:].ravel()
+            m = np.flatnonzero(own)
+            m = m[np.argsort(t[m])]
+            # In the order of words, the tokens of a class follow each other.
+            t, q = t[m], q[m]
+            q[:, DIMS] = 1
             g, noise = group[t], draw.choice(len(share), NOISE, p=share)
-            own, other = rows[2 * n + g], rows[2 * n + noise]
-            right = sigmoid((q * own).sum(axis=1) - chance[g]) - 1
+            first = _firsts(g)
+            size = np.diff(np.append(first, len(g)))
+            mine, other = rows[2 * n + g], rows[2 * n + noise]
+            right = sigmoid(dot(q, mine) - chance[g]) - 1
             wrong = sigmoid(q @ other.T - chance[noise])
-            slope = right[:, None] * own + wrong @ other
-            # The word itself comes first, then others of its class.
-            m = np.flatnonzero(~alone[t])
-            drawn = np.searchsorted(until, below[g[m], None] + draw.random((len(m), CLASS_NOISE)) * total[g[m], None], "right")
-            among = np.column_stack([t[m], np.minimum(drawn, n - 1)])
-            vectors = rows[n + among]
-            miss = sigmoid(np.einsum("mkd,md->mk", vectors, q[m]) - in_class[among])
-            miss[:, 0] -= 1
-            slope[m] += np.einsum("mk,mkd->md", miss, vectors)
-            place = rows[-CONTEXT:].copy()
+            slope = right[:, None] * mine + wrong @ other
+            classes, times = np.zeros((len(share), DIMS + 1), np.float32), np.bincount(noise, minlength=len(share))
+            classes[g[first]] = np.add.reduceat(right[:, None] * q, first, axis=0)
+            np.add.at(classes, noise, wrong.T @ q)
+            times[g[first]] += size
+
+            # The word itself is told from words of its class that occur elsewhere in the batch: these are as frequent as in all texts.
+            several = np.repeat(size > 1, size) & ~alone[t]
+            a = np.flatnonzero(several)
+            t, q, g = t[a], q[a], g[a]
+            first = _firsts(g)
+            size = np.diff(np.append(first, len(g)))
+            vector, limit, start, length = rows[n + t], in_class[t], np.repeat(first, size), np.repeat(size, size)
+            miss = (sigmoid(dot(q, vector) - limit) - 1)[:, None]
+            within, change = miss * vector, miss * q
+            for _ in range(CLASS_NOISE if len(a) else 0):
+                ahead = np.repeat(1 + (draw.random(len(size)) * (size - 1)).astype(np.int64), size)
+                at = np.arange(len(a)) + ahead
+                at -= np.where(at >= start + length, length, 0)
+                drawn = vector[at]
+                miss = sigmoid(dot(q, drawn) - limit[at])[:, None]
+                within += miss * drawn
+                change[at] += miss * q  # each token is drawn once
+            slope[a] += within
             slope[:, DIMS] = 0
-            at = np.concatenate([b.T.ravel(), n + among.ravel(), 2 * n + g, 2 * n + noise, len(rows) - CONTEXT + np.arange(CONTEXT)])
-            slopes = np.concatenate([
-                *(slope * place[k] for k in range(CONTEXT)), (miss[:, :, None] * q[m, None, :]).reshape(-1, DIMS + 1),
-                right[:, None] * q, wrong.T @ q, np.stack([(slope * rows[b[:, k]]).sum(axis=0) for k in range(CONTEXT)])])
-            order = np.argsort(at, kind="stable")
-            at = at[order]
-            first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-            change, at = np.add.reduceat(slopes[order], first, axis=0), at[first]
-            sums[at] += change * change
-            rows[at] -= RATE * change / np.sqrt(sums[at])
-            used[at] += np.diff(np.append(first, len(order)))
+
+            back = np.zeros((word.shape[0] * (word.shape[1] - CONTEXT), DIMS + 1), np.float32)
+            back[m] = slope
+            back = back.reshape(word.shape[0], -1, DIMS + 1)
+            by_word, by_place = np.zeros_like(before), np.zeros_like(place)
+            for k in range(CONTEXT):
+                by_word[:, CONTEXT - 1 - k : -1 - k] += back * place[k]
+                by_place[k] = np.einsum("ijk,ijk->k", back, before[:, CONTEXT - 1 - k : -1 - k])
+            order = np.argsort(word.ravel())
+            seen = word.ravel()[order]
+            first = _firsts(seen)
+            move(seen[first], np.add.reduceat(by_word.reshape(-1, DIMS + 1)[order], first, axis=0), np.diff(np.append(first, len(seen))))
+            if len(a):
+                first = _firsts(t)
+                move(n + t[first], np.add.reduceat(change, first, axis=0), np.diff(np.append(first, len(t))))
+            at = np.flatnonzero(times)
+            move(2 * n + at, classes[at], times[at])
+            move(len(rows) - CONTEXT + np.arange(CONTEXT), by_place, np.full(CONTEXT, len(m)))
 
         for part in (c.slice(i, j - i) for c in (b.column(0) for b in batches) for i, j in chunks(c, 4 * HELD_TOKENS)):
-            before, now = contexts(part.to_pylist())
-            order = draw.permutation(len(now))
-            for i in range(0, len(now), BATCH):
-                step(before[order[i : i + BATCH]], now[order[i : i + BATCH]])
+            flat, own = joined(part.to_pylist(), place_of)
+            # Ends of texts fill the last run.
+            runs = -(-(len(flat) - CONTEXT) // RUN)
+            fill = runs * RUN + CONTEXT - len(flat)
+            flat, own = np.append(flat, np.zeros(fill, flat.dtype)), np.append(own, np.zeros(fill, bool))
+            starts = draw.permutation(runs) * RUN
+            for i in range(0, runs, BATCH // RUN):
+                at = starts[i : i + BATCH // RUN, None] + np.arange(RUN + CONTEXT)
+                if own[at[:, CONTEXT:]].any():
+                    step(flat[at], own[at[:, CONTEXT:]])
         for i in range(0, len(rows), BLOCK):
             at = np.flatnonzero(used[i : i + BLOCK])
             if len(at):
@@ -316,12 +370,12 @@ def _average(found: pa.Table) -> pa.Table:
     return pa.table({"block": found.column("block")[:1], "at": pa.array([at.tobytes()], pa.binary()), "rows": pa.array([mean.tobytes()], pa.binary())})
 
 
-def train(texts: DataFrame, frequency: np.ndarray, group: np.ndarray) -> Model:
-    """texts: numbers (binary). Every text is used in one of the rounds."""
+def train(texts: DataFrame, frequency: np.ndarray, group: np.ndarray, place: np.ndarray) -> Model:
+    """texts: numbers (binary), each with its ``place`` in the model. Every text is used in one of the rounds."""
     model, context = Model.start(frequency, group), texts.sparkSession.sparkContext
     for i in range(ROUNDS):
         part = texts.filter(F.pmod(F.xxhash64("numbers"), F.lit(ROUNDS)) == i).select("numbers").coalesce(context.defaultParallelism)
-        shared = context.broadcast((model, frequency))
+        shared = context.broadcast((model, frequency, place))
         done = part.mapInArrow(_train(shared), "block long, at binary, used binary, rows binary")
         # One model comes back, however many tasks trained.
         rows = model.rows.copy()
@@ -357,38 +411,38 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = prepare(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     training = rows.filter("not held_out")
-    picked = training.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(KIND_SAMPLE)
-    # At most KIND_SAMPLE ids go to every task; each id counts once.
-    sample = training.join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).select("text")
-    kinds = _fit_kinds(stored(sample, "kind-sample"))
-    columns = [f"k{i}" for i in range(KINDS)]
-    counts = stored(
-        training.select("text").mapInArrow(_count(kinds), "word long, " + ", ".join(f"{c} long" for c in columns))
-        .groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).withColumn("n", sum(F.col(c) for c in columns)), "word-counts")
+    counts = stored(training.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first()
     frequent = _frequent(counts).toPandas()
-    known = Vocabulary(frequent.word.to_numpy(np.int64).view(np.uint64), frequent[columns].to_numpy(np.int64), total.types, total.tokens)
+    known = Vocabulary(frequent.word.to_numpy(np.int64).view(np.uint64), frequent.n.to_numpy(np.int64), total.types, total.tokens)
     vocabulary = spark.sparkContext.broadcast(known)
 
     read = stored(
         rows.mapInArrow(by_chunk("text", lambda r, t: vocabulary.value.read(r, t)),
                         "doc_id long, held_out boolean, n_tokens long, counts double, numbers binary, rare array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "numbers")
-    model = spark.sparkContext.broadcast(train(read.filter("not held_out"), known.frequency, known.group))
+    learned = read.filter("not held_out")
+    group = known.classes(_count_by_kind(learned, known.rare + 1))
+    # In the model, the words of a class follow each other.
+    order = np.argsort(group, kind="stable")
+    place = np.argsort(order).astype(np.int32)
+    model = spark.sparkContext.broadcast((train(learned, known.frequency[order], group[order], place), place))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (b.slice(i, j - i) for b in batches for i, j in chunks(b.column(b.num_columns - 1), 4 * HELD_TOKENS))
         for batch in parts:
             numbers = batch.column(batch.num_columns - 1).to_pylist()
-            each = model.value.log10(*contexts(numbers))
+            trained, place = model.value
+            each = trained.log10(*contexts(numbers, place))
             sums = np.add.reduceat(each.astype(float), np.cumsum([0, *(len(c) // 4 for c in numbers[:-1])]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums)], [*batch.schema.names[:-1], "model_score"])
 
     # Rare words need their exact counts, too many for every task to hold.
     rare = read.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word").groupBy("row").agg(
         F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"), F.count(F.lit(1)).alias("rare_known"))
-    scored = read.select("row", "doc_id", "held_out", "n_tokens", "counts", F.size("rare").alias("n_rare"), "numbers").mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, counts double, n_rare int, model_score double")
+    # Stored, so that no text is scored again when the result is read again.
+    scored = stored(read.select("row", "doc_id", "held_out", "n_tokens", "counts", F.size("rare").alias("n_rare"), "numbers").mapInArrow(
+        score, "row long, doc_id long, held_out boolean, n_tokens long, counts double, n_rare int, model_score double"), "scores")
     rare_counts, rare_known = F.coalesce("rare_counts", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
     base = np.log10(float(total.tokens + total.types + 1))
     return scored.join(rare, "row", "left").select(

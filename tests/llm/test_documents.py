@@ -155,6 +155,30 @@ def test_language_model_tells_words_of_a_class_apart(spark):
     assert sum(r.score - r.base_score for r in held) > 0.6 * sum(r.n_tokens for r in held)
 
 
+def test_language_model_learns_kinds_from_all_documents(spark, monkeypatch):
+    """A rare kind of document counts, however few there are, and every text takes part once."""
+    seen, sums = [], language_model._sums
+
+    def watched(texts, size, add):
+        seen.append(texts.count())
+        return sums(texts, size, add)
+
+    monkeypatch.setattr(language_model, "_sums", watched)
+    texts = ["a b c a"] * 4500 + ["x y z x"] * 3
+    assert len(language_model.score_texts(frame(spark, texts), F.lit(False)).collect()) == len(texts)
+    assert seen == [len(texts)] * 2
+    numbers = [np.array(n, np.int32).tobytes() for n in [[1, 2, 1, 0]] * 4500 + [[3, 4, 3, 0]] * 3]
+    by_kind = language_model._count_by_kind(spark.createDataFrame([(n,) for n in numbers], "numbers binary"), 6)
+    assert by_kind.sum(axis=1).tolist() == [4503, 9000, 4500, 6, 3, 0]
+    assert by_kind[1].argmax() == by_kind[2].argmax() != by_kind[3].argmax() == by_kind[4].argmax()
+
+
+def test_probabilities_of_extreme_scores():
+    q, rows = np.array([[200.0], [-200.0], [1.0]], np.float32), np.array([[1.0], [2.0]], np.float32)
+    got = language_model._log_softmax(q, rows, np.array([1, 1, 0]))
+    assert np.allclose(got, [0, -200, -np.log(1 + np.e)], atol=1e-4)
+
+
 def test_archives_come_back_and_survive_damage(spark, scratch_dir):
     pages = spark.createDataFrame(
         [(1, "http://a/\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b", None), (4, "http://c", "WARC/1.1\r\n\r\n"), (None, "http://d", "x")],
