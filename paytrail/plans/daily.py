@@ -29,6 +29,14 @@ def number_batches(lines: DataFrame) -> DataFrame:
     return lines.select(batch_of("file_name").alias("batch")).distinct().withColumn("step", F.row_number().over(Window.orderBy("batch")))
 
 
+def with_step(rows: DataFrame, came: DataFrame) -> DataFrame:
+    """Adds ``known`` to stored rows: the step at which their file came (``came``: load, step), or 0 for those imported first.
+
+    One short row a file goes to every task; dealt by ``load``, all rows imported first would meet in one.
+    """
+    return rows.join(F.broadcast(came), "load", "left").withColumn("known", F.coalesce("step", F.lit(0))).drop("load", "step")
+
+
 def ingest_daily_uploads(spark: SparkSession, source_dir: str, lines: DataFrame, root: str,
                          cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Loads new batches into the Bronze store under ``root`` and rebuilds Silver and Gold from it.
@@ -62,12 +70,9 @@ def refresh_from_bronze(spark: SparkSession, lines: DataFrame, files: DataFrame,
     batches = number_batches(lines)
     came = ledger.join(batches, batch_of("file_name") == F.col("batch")).select("load", "step")
 
-    def with_step(short: str) -> DataFrame:
-        return ingest.stored_rows(spark, store, short, withdrawn).join(came, "load", "left").withColumn("known", F.coalesce("step", F.lit(0))).drop("load", "step")
-
-    users = with_step("users")
+    users, txns, events = (with_step(ingest.stored_rows(spark, store, short, withdrawn), came) for short in ("users", "transactions", "app_events"))
     silver_users = clean.silver_users(users, keep=["known"])
-    figures = history.metrics_by_step(with_step("transactions"), with_step("app_events"), silver_users, batches.select("step"), cfg)
+    figures = history.metrics_by_step(txns, events, silver_users, batches.select("step"), cfg)
     loaded = files.groupBy(batch_of("file_name").alias("batch")).agg(F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
     report = batches.join(figures, "step").join(loaded, "batch", "left").fillna(0, ["rows_loaded", "rows_rejected"])
     run = reports.new_run()

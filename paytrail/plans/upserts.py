@@ -77,7 +77,7 @@ def upsert_silver_transactions(spark: SparkSession, bronze: Bronze, lines: DataF
         rows = try_read_parquet(spark, f"{uploads}/{name}")
         if rows is None:
             return spark.createDataFrame([], schema)
-        return conform(rows.join(new.select("load"), "load", "left_semi") if only_new else rows, schema)
+        return conform(rows.join(F.broadcast(new.select("load")), "load", "left_semi") if only_new else rows, schema)
 
     all_users = clean.silver_users(users.unionByName(uploaded("users", False)))
     came = uploaded("transactions", not afresh)

@@ -68,7 +68,7 @@ def validate_daily_uploads(spark: SparkSession, users: DataFrame, lines: DataFra
     uploaded = store.write("known_users", run, uploaded.groupBy("user_id").agg(F.min("since").alias("since")))
     known = known.unionByName(uploaded).groupBy("user_id").agg(F.min("since").alias("since"))
 
-    files = lines.select("file_name").distinct()
+    files = F.broadcast(lines.select("file_name").distinct())
     listed = []
     for kind, required, parties, amount in CHECKED:
         name = kind.table.removeprefix("bronze_")

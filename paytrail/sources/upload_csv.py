@@ -13,8 +13,8 @@ file is read line by line with the Bronze column order:
   ``True``/``False``.
 
 Everything is a Column expression (regular expressions and safe casts), so
-lines are parsed where they are stored, with no shuffle except the small
-join of each line to its file's header.
+lines are parsed where they are stored, without a shuffle: only the files'
+headers are sent to them.
 """
 
 from __future__ import annotations
@@ -97,8 +97,9 @@ def parse_upload(lines: DataFrame, kind: UploadKind) -> DataFrame:
     headers = text.filter(F.col("line_no") == 1).select(
         F.col("file_name").alias("_h_file"), (F.col("_text") == F.lit(kind.header)).alias("_header_ok")
     )
+    # One short row a file goes to every task, so that the lines of a large file stay spread out.
     data = text.filter((F.col("line_no") > 1) & (F.col("_text") != "")).join(
-        headers, F.col("file_name") == F.col("_h_file"), "left"
+        F.broadcast(headers), F.col("file_name") == F.col("_h_file"), "left"
     )
 
     fields = kind.schema.fields
