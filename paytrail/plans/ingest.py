@@ -70,7 +70,7 @@ def read_withdrawn(spark: SparkSession, store: str, short: str) -> DataFrame:
     rows = stored_rows(spark, store, short, [])
     if files is None:
         return rows.limit(0).withColumnRenamed("load", "file_name")
-    return rows.join(files.select("load", "file_name"), "load").drop("load")
+    return rows.join(F.broadcast(files.select("load", "file_name")), "load").drop("load")
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -113,7 +113,7 @@ def append_upload_to_bronze(spark: SparkSession, store: str, lines: DataFrame) -
     ledger = try_read_parquet(spark, f"{store}/{LEDGER}")
     pending = lines
     if ledger is not None:
-        pending = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+        pending = lines.join(F.broadcast(ledger.select("file_name")), "file_name", "left_anti")
     # The kinds with pending files: at most three short strings.
     kind_of = F.lit(None).cast("string")
     for kind in upload_csv.KINDS:

@@ -12,11 +12,13 @@ from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paytrail import jobs, schemas
 from paytrail.functions.time import ts_literal
 from paytrail.operators import churn, clean, lateness, metrics
-from paytrail.plans import validation
+from paytrail.plans import daily, ingest, validation
+from paytrail.plans.store import write_loads
 from paytrail.sources import upload_csv
 from paytrail.sources.tables import read_bronze, read_upload_lines
 
@@ -153,3 +155,36 @@ def test_churn_without_both_outcomes(spark):
     assert churn.user_churn_risk(events).collect() == []
     one = spark.sql("select 'u' as user_id, timestamp '2026-01-24 10:00:00' as event_ts")
     assert [r.churned for r in churn.user_churn_risk(one).collect()] == [True]
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables too large to be sent to every task unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_imported_first_stay_spread_out(spark, large_tables):
+    """Most rows share one load and one file, so neither may decide where rows are worked on."""
+    rows = spark.createDataFrame([("initial", "a"), ("initial", "b"), ("f1", "c")], "load string, user_id string")
+    stepped = daily.with_step(rows, spark.createDataFrame([("f1", 2)], "load string, step int"))
+    assert "hashpartitioning" not in plan(stepped)
+    assert {tuple(r) for r in stepped.collect()} == {("a", 0), ("b", 0), ("c", 2)}
+    lines = spark.createDataFrame([("x/users.csv", 1, upload_csv.USERS_CSV.header)], "file_name string, line_no long, line string")
+    assert "hashpartitioning" not in plan(upload_csv.parse_upload(lines, upload_csv.USERS_CSV))
+
+
+def test_withdrawn_rows_stay_spread_out(spark, large_tables, tmp_path):
+    store = str(tmp_path)
+    row = spark.createDataFrame([("u1", None, None, None, None, None, None, "f1")], T.StructType([*schemas.USERS.fields, T.StructField("load", T.StringType())]))
+    write_loads(row, f"{store}/bronze_users")
+    write_loads(spark.createDataFrame([("x/users.csv", "f1")], "file_name string, load string"), f"{store}/{ingest.WITHDRAWN}")
+    found = ingest.read_withdrawn(spark, store, "users")
+    assert "hashpartitioning" not in plan(found)
+    assert [(r.user_id, r.file_name) for r in found.collect()] == [("u1", "x/users.csv")]
