@@ -61,11 +61,11 @@ def _counts(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return [c[at] for c in columns], np.diff(np.append(at, len(order)))
 
 
-def _by_batch(make: Callable[[list], pa.RecordBatch]):
+def _by_batch(make: Callable[[list], pa.RecordBatch], named: bool = False):
     """For ``mapInArrow`` over (lang_id, lang, text): hands ``make`` the words of many texts at a time.
 
-    Each item is (word ids, whether a word goes on in the same piece as the next one, and
-    functions for a word's text and language). Ids differ between languages.
+    Each item is (word ids, whether a word goes on in the same piece as the next one), and if ``named``
+    also what gives a word's text and language, which takes several times the memory. Ids differ between languages.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +80,7 @@ def _by_batch(make: Callable[[list], pa.RecordBatch]):
                 ids = mix(found.hash + part.column(0).to_numpy().view(np.uint64)[text])
                 ends = np.cumsum(_ENDS_PIECE[found.data])
                 joined = np.append((text[1:] == text[:-1]) & (ends[found.start[1:]] == ends[found.end[:-1] - 1]), False)
-                held.append((ids, joined, found, text, part.column(1)))
+                held.append((ids, joined, found, text, part.column(1)) if named else (ids, joined))
                 size += len(ids)
                 if size >= BATCH_WORDS:
                     yield make(held)
@@ -111,6 +111,7 @@ def _count_words(held: list) -> pa.RecordBatch:
 
 def _count_pairs(held: list) -> pa.RecordBatch:
     ids, joined = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+    held.clear()
     (pair,), n = _counts(_pairs(ids)[joined[:-1]])
     return pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "n"])
 
@@ -120,6 +121,7 @@ def _suffixes(bits: np.ndarray, many: np.ndarray, groups: int):
 
     def make(held: list) -> pa.RecordBatch:
         ids, joined = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+        held.clear()
         ids[ids == 0] = 1
         pair = np.append(_pairs(ids), np.uint64(0))
         place = pair % np.uint64(MAP_BITS)
@@ -194,7 +196,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataF
     spark = prepare(docs.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     texts = docs.filter("text is not null").select(F.xxhash64(lang).alias("lang_id"), lang.alias("lang"), "text")
-    found = texts.mapInArrow(_by_batch(_count_words), "id long, lang string, word string, n long")
+    found = texts.mapInArrow(_by_batch(_count_words, named=True), "id long, lang string, word string, n long")
     vocabulary = stored(found.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "words")
 
     # Tasks have already counted equal pairs, so these are shuffled once and then added up.
