@@ -32,7 +32,7 @@ from paytrail.operators.profile import INVALID_AMOUNT_LABEL, UNKNOWN_EVENT_USER_
 from paytrail.operators.users_index import user_row_counts
 from paytrail.plans import upserts
 from paytrail.plans.store import try_read_parquet
-from paytrail.sources.tables import table_path
+from paytrail.sources.tables import conform, table_path
 
 
 def stream_path(spark: SparkSession, base: str, name: str) -> str:
@@ -53,6 +53,18 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def read_table_stream(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream over a stored table that comes back with the declared types, as from ``read_table``.
+
+    Files are read with the types they were stored with, which may differ: times as text, for example.
+    """
+    path = stream_path(spark, base, name)
+    table = try_read_parquet(spark, path)
+    types = {f.name: f.dataType for f in table.schema} if table is not None else {}
+    stored = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType)) for f in schema])
+    return conform(read_stream(spark, path, stored), schema)
+
+
 def run_stream(writer, checkpoint: str, available_now: bool = True):
     """Starts a query; with ``available_now`` it handles what is there and ends."""
     writer = writer.option("checkpointLocation", checkpoint)

@@ -148,3 +148,21 @@ def folder_tables(spark, tmp_path_factory):
 def test_streams_read_tables_in_folders_named_like_files(spark, folder_tables, name):
     plain, like_files = (multiset(getattr(jobs, name)(spark, root)) for root in folder_tables)
     assert plain and like_files == plain
+
+
+@pytest.fixture(scope="module")
+def text_tables(spark, folder_tables, tmp_path_factory):
+    """The tables of ``folder_tables`` with every column stored as text."""
+    root = str(tmp_path_factory.mktemp("texts"))
+    for name in ("bronze_users", "bronze_transactions", "bronze_app_events", "feed_transactions", "feed_app_events"):
+        df = spark.read.parquet(f"{folder_tables[0]}/{name}")
+        df.select(*(F.col(c).cast("string").alias(c) for c in df.columns)).write.parquet(f"{root}/{name}")
+    return root
+
+
+@pytest.mark.parametrize("name", [
+    "stream_daily_active_users",
+])
+def test_streams_convert_stored_types(spark, folder_tables, text_tables, name):
+    typed, texts = (multiset(getattr(jobs, name)(spark, root)) for root in (folder_tables[0], text_tables))
+    assert typed and texts == typed
