@@ -8,16 +8,16 @@ class from the context, and the word among those of its class, from the context
 where R(context) adds up the vectors of the context's words, each weighted by its place.
 Every word of the vocabulary has a vector as context and one as target. The most frequent
 words are classes of their own. Others share classes by frequency and by the kind of
-document they mostly occur in; the number of classes grows with the square root of the vocabulary,
-which keeps both steps short. All rarer words, and one place for words never seen, form the last
+document they mostly occur in; the classes are cut so that both steps together
+are short, and number less than the square root of the vocabulary, about. All rarer words, and one place for words never seen, form the last
 class. Every probability is normalised: a context's classes and a class's words each sum to 1.
 
 Counts, kinds and vectors are all learned from every training document. The kinds are told apart
 by the directions along which documents differ most in their use of frequent words; these
 come from sums over all documents. The vectors are trained in numpy by noise-contrastive
-estimation: every core trains on its share of all training texts, and after each
-round every vector is averaged over the tasks that met its word. Scoring takes whole
-batches of contexts through one matrix product a class.
+estimation in rounds: every core trains on its share of a round's texts, and then what it changed
+in each vector is averaged over the tasks that met its word. A task's share is bounded, so a larger corpus
+takes more rounds, not longer tasks. Scoring takes whole batches of contexts through one matrix product a class.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ SINGLES = 64
 DIRECTIONS = 3
 KINDS = 1 << DIRECTIONS
 KIND_WORDS = 256
+#: Rounds of training at least, and the tokens that a task trains on in a round at most, about.
 ROUNDS = 3
+ROUND_TOKENS = 2_500_000
 BATCH = 4096
 #: Consecutive tokens that a batch takes from one place.
 RUN = 64
@@ -150,10 +152,13 @@ class Vocabulary:
         """The class of each number, from how often it occurs in each kind of document."""
         group = np.arange(self.rare + 1)
         shared = group[1 + SINGLES : self.rare]
-        bands = int(np.ceil(np.sqrt(len(shared)) / KINDS)) or 1
-        mass = np.cumsum(np.sqrt(self.frequency[shared]))
-        band = np.minimum((mass / max(mass[-1:].sum(), 1) * bands).astype(np.int64), bands - 1)
-        group[shared] = 1 + SINGLES + np.argmax(by_kind[shared], axis=1) * bands + band
+        kind = np.argmax(by_kind[shared], axis=1)
+        # A word costs its class's size as often as it occurs: least in all if classes have equal sums of these roots.
+        order = np.argsort(kind, kind="stable")
+        mass = np.cumsum(np.sqrt(self.frequency[shared] / self.frequency.sum())[order])
+        # With as many classes as the roots' sum, both steps are equally long.
+        bands = int(mass[-1:].sum()) + 1
+        group[shared[order]] = 1 + SINGLES + kind[order] * bands + mass.astype(np.int64)
         group[self.rare] = 1 + SINGLES + KINDS * bands
         return np.unique(group, return_inverse=True)[1]
 
@@ -257,13 +262,13 @@ def _firsts(x: np.ndarray) -> np.ndarray:
 
 
 def _train(shared: Broadcast):
-    """Trains a copy of the model on a task's texts. Returns the vectors it
-    changed in blocks, each with the number of times it was used."""
+    """Trains a copy of the model on a task's texts. Returns what it added to the vectors
+    it used, in blocks, each with the number of times it was used."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequency, place_of = shared.value
-        model, n, group = model._replace(rows=model.rows.copy()), len(model.group), model.group
-        rows, sums, used = model.rows, np.ones_like(model.rows), np.zeros(len(model.rows), np.int64)
+        n, group = len(model.group), model.group
+        rows, sums, used = model.rows.copy(), np.ones_like(model.rows), np.zeros(len(model.rows), np.int64)
         draw, total = np.random.default_rng(5), np.bincount(group, frequency)
         share = total / total.sum()
         chance = np.log(NOISE * share).astype(np.float32)
@@ -352,37 +357,43 @@ def _train(shared: Broadcast):
         for i in range(0, len(rows), BLOCK):
             at = np.flatnonzero(used[i : i + BLOCK])
             if len(at):
+                # Changes are small numbers, so half precision loses less than a thousandth of each.
+                sent = at.astype(np.uint16), used[i + at].astype(np.float32), (rows[i + at] - model.rows[i + at]).astype(np.float16)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([i]), *(pa.array([x.tobytes()], pa.binary()) for x in (at, used[i + at], rows[i + at]))], ["block", "at", "used", "rows"])
+                    [pa.array([i]), *(pa.array([x.tobytes()], pa.binary()) for x in sent)], ["block", "at", "used", "change"])
 
     return run
 
 
 def _average(found: pa.Table) -> pa.Table:
-    """A block's vectors, averaged over the tasks that used them."""
+    """The changes of a block's vectors, averaged over the tasks that used them."""
     total, weight = np.zeros((BLOCK, DIMS + 1)), np.zeros(BLOCK)
-    for at, used, rows in zip(*(found.column(c) for c in ("at", "used", "rows"))):
-        at, used = (np.frombuffer(x.as_buffer(), np.int64) for x in (at, used))
-        total[at] += used[:, None] * np.frombuffer(rows.as_buffer(), np.float32).reshape(-1, DIMS + 1)
+    for at, used, change in zip(*(found.column(c) for c in ("at", "used", "change"))):
+        at, used = np.frombuffer(at.as_buffer(), np.uint16), np.frombuffer(used.as_buffer(), np.float32)
+        total[at] += used[:, None] * np.frombuffer(change.as_buffer(), np.float16).reshape(-1, DIMS + 1)
         weight[at] += used
     at = np.flatnonzero(weight)
     mean = (total[at] / weight[at, None]).astype(np.float32)
-    return pa.table({"block": found.column("block")[:1], "at": pa.array([at.tobytes()], pa.binary()), "rows": pa.array([mean.tobytes()], pa.binary())})
+    return pa.table({"block": found.column("block")[:1], "at": pa.array([at.astype(np.uint16).tobytes()], pa.binary()),
+                     "change": pa.array([mean.tobytes()], pa.binary())})
 
 
-def train(texts: DataFrame, frequency: np.ndarray, group: np.ndarray, place: np.ndarray) -> Model:
-    """texts: numbers (binary), each with its ``place`` in the model. Every text is used in one of the rounds."""
+def rounds_for(tokens: int, cores: int) -> int:
+    """The rounds in which ``cores`` tasks at a time train on all tokens."""
+    return max(ROUNDS, -(-tokens // (cores * ROUND_TOKENS)))
+
+
+def train(texts: DataFrame, rounds: int, frequency: np.ndarray, group: np.ndarray, place: np.ndarray) -> Model:
+    """texts: numbers (binary), each with its ``place`` in the model, and the round (from 0) in which a text is used."""
     model, context = Model.start(frequency, group), texts.sparkSession.sparkContext
-    for i in range(ROUNDS):
-        part = texts.filter(F.pmod(F.xxhash64("numbers"), F.lit(ROUNDS)) == i).select("numbers").coalesce(context.defaultParallelism)
+    for i in range(rounds):
+        part = texts.filter(F.col("round") == i).select("numbers").coalesce(context.defaultParallelism)
         shared = context.broadcast((model, frequency, place))
-        done = part.mapInArrow(_train(shared), "block long, at binary, used binary, rows binary")
+        done = part.mapInArrow(_train(shared), "block long, at binary, used binary, change binary")
         # One model comes back, however many tasks trained.
-        rows = model.rows.copy()
-        for r in done.groupBy("block").applyInArrow(_average, "block long, at binary, rows binary").collect():
-            rows[r.block + np.frombuffer(r["at"], np.int64)] = np.frombuffer(r["rows"], np.float32).reshape(-1, DIMS + 1)
-        model = model._replace(rows=rows)
-        shared.unpersist()
+        for r in done.groupBy("block").applyInArrow(_average, "block long, at binary, change binary").collect():
+            model.rows[r.block + np.frombuffer(r["at"], np.uint16).astype(np.int64)] += np.frombuffer(r["change"], np.float32).reshape(-1, DIMS + 1)
+        shared.destroy()
     return model
 
 
@@ -417,16 +428,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     known = Vocabulary(frequent.word.to_numpy(np.int64).view(np.uint64), frequent.n.to_numpy(np.int64), total.types, total.tokens)
     vocabulary = spark.sparkContext.broadcast(known)
 
+    rounds = rounds_for(total.tokens, spark.sparkContext.defaultParallelism)
+    # A folder for each round, so that each reads its own texts only.
     read = stored(
         rows.mapInArrow(by_chunk("text", lambda r, t: vocabulary.value.read(r, t)),
                         "doc_id long, held_out boolean, n_tokens long, counts double, numbers binary, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "numbers")
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("round", F.pmod(F.xxhash64("row"), F.lit(rounds)).cast("int")), "numbers", "round")
     learned = read.filter("not held_out")
     group = known.classes(_count_by_kind(learned, known.rare + 1))
     # In the model, the words of a class follow each other.
     order = np.argsort(group, kind="stable")
     place = np.argsort(order).astype(np.int32)
-    model = spark.sparkContext.broadcast((train(learned, known.frequency[order], group[order], place), place))
+    model = spark.sparkContext.broadcast((train(learned, rounds, known.frequency[order], group[order], place), place))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (b.slice(i, j - i) for b in batches for i, j in chunks(b.column(b.num_columns - 1), 4 * HELD_TOKENS))

@@ -38,10 +38,10 @@ def whole_rows(docs: DataFrame, **more: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in more.items()))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """Writes ``df`` to the shared folder and reads it back: what follows starts
-    from the files, whatever executors are lost meanwhile."""
+    from the files, whatever executors are lost meanwhile. Each value of the columns ``folders`` has a folder of its own."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -155,6 +155,27 @@ def test_language_model_tells_words_of_a_class_apart(spark):
     assert sum(r.score - r.base_score for r in held) > 0.6 * sum(r.n_tokens for r in held)
 
 
+def test_language_model_trains_on_more_text_in_more_rounds(spark, monkeypatch):
+    """Each text is used once, and no round has much more text than its tasks may hold."""
+    held, train = [], language_model.train
+
+    def watched(texts, rounds, *rest):
+        tokens = {r["round"]: r.n for r in texts.groupBy("round").agg(F.sum("n_tokens").alias("n")).collect()}
+        held.append((rounds, tokens))
+        return train(texts, rounds, *rest)
+
+    monkeypatch.setattr(language_model, "train", watched)
+    monkeypatch.setattr(language_model, "ROUND_TOKENS", 1000)
+    most = 1000 * spark.sparkContext.defaultParallelism
+    for size in (most // 2, 5 * most):
+        texts = [f"w{i} " * 9 for i in range(size // 10)]
+        language_model.score_texts(frame(spark, texts), F.lit(False))
+    (few, first), (many, second) = held
+    assert few == language_model.ROUNDS and many == 5
+    assert sum(first.values()) == most // 20 * 10 and sum(second.values()) == 5 * most
+    assert set(second) == set(range(many)) and max(second.values()) < 1.3 * most
+
+
 def test_language_model_learns_kinds_from_all_documents(spark, monkeypatch):
     """A rare kind of document counts, however few there are, and every text takes part once."""
     seen, sums = [], language_model._sums
