@@ -47,6 +47,8 @@ KIND_WORDS = 256
 #: Rounds of training at least, and the tokens that a task trains on in a round at most, about.
 ROUNDS = 3
 ROUND_TOKENS = 2_500_000
+#: Tokens that a task trains on at least, about: averages of models that saw less are poor.
+TASK_TOKENS = 100_000
 BATCH = 4096
 #: Consecutive tokens that a batch takes from one place.
 RUN = 64
@@ -203,8 +205,7 @@ class Model(NamedTuple):
     def log10(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Normalised log-probabilities of targets after their contexts."""
         n, group = len(self.group), self.group[target]
-        q = np.ones((len(target), DIMS + 1), np.float32)
-        q[:, :DIMS] = self.predicted(before)
+        q = self.predicted(before)
         classes = self.rows[2 * n : -CONTEXT]
         step = max(1, HELD_SCORES // len(classes))
         out = np.concatenate([_log_softmax(q[i : i + step], classes, group[i : i + step]) for i in range(0, len(target), step)])
@@ -215,14 +216,16 @@ class Model(NamedTuple):
             step = max(1, HELD_SCORES // (b - a))
             for k in range(i, j, step) if b - a > 1 else ():
                 at = order[k : min(k + step, j)]
-                out[at] += _log_softmax(q[at], self.rows[n + a : n + b], target[at] - a)
+                out[at] += _log_softmax(q.take(at, axis=0), self.rows[n + a : n + b], target[at] - a)
         return out / np.log(10)
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        place = self.rows[-CONTEXT:, :DIMS]
-        out = self.rows[before[:, 0], :DIMS] * place[0]
-        for k in range(1, CONTEXT):
-            out += self.rows[before[:, k], :DIMS] * place[k]
+        """The contexts' vectors, with a last column of ones for the bias."""
+        out = np.zeros((len(before), DIMS + 1), np.float32)
+        for i in range(0, len(before), BATCH):
+            for k, place in enumerate(self.rows[-CONTEXT:]):
+                out[i : i + BATCH] += self.rows.take(before[i : i + BATCH, k], axis=0) * place
+        out[:, DIMS] = 1
         return out
 
 
@@ -278,25 +281,25 @@ def _train(shared: Broadcast):
         dot = lambda a, b: np.einsum("ij,ij->i", a, b)
 
         def move(at: np.ndarray, change: np.ndarray, times: np.ndarray) -> None:
-            squares = sums[at] + change * change
+            squares = sums.take(at, axis=0) + change * change
             sums[at] = squares
-            rows[at] -= np.float32(RATE) * change / np.sqrt(squares)
+            rows[at] = rows.take(at, axis=0) - np.float32(RATE) * change / np.sqrt(squares)
             used[at] += times
 
         def step(word: np.ndarray, own: np.ndarray) -> None:
             """Each row of ``word`` is a run of tokens after the context of its first; ``own`` tells which of them to predict."""
-            before, place = rows[word], rows[-CONTEXT:].copy()
+            before, place = rows.take(word, axis=0), rows[-CONTEXT:].copy()
             q = sum(before[:, CONTEXT - 1 - k : -1 - k] * place[k] for k in range(CONTEXT)).reshape(-1, DIMS + 1)
             t = word[:, CONTEXT:].ravel()
             m = np.flatnonzero(own)
             m = m[np.argsort(t[m])]
             # In the order of words, the tokens of a class follow each other.
-            t, q = t[m], q[m]
+            t, q = t[m], q.take(m, axis=0)
             q[:, DIMS] = 1
             g, noise = group[t], draw.choice(len(share), NOISE, p=share)
             first = _firsts(g)
             size = np.diff(np.append(first, len(g)))
-            mine, other = rows[2 * n + g], rows[2 * n + noise]
+            mine, other = rows.take(2 * n + g, axis=0), rows[2 * n + noise]
             right = sigmoid(dot(q, mine) - chance[g]) - 1
             wrong = sigmoid(q @ other.T - chance[noise])
             slope = right[:, None] * mine + wrong @ other
@@ -308,17 +311,17 @@ def _train(shared: Broadcast):
             # The word itself is told from words of its class that occur elsewhere in the batch: these are as frequent as in all texts.
             several = np.repeat(size > 1, size) & ~alone[t]
             a = np.flatnonzero(several)
-            t, q, g = t[a], q[a], g[a]
+            t, q, g = t[a], q.take(a, axis=0), g[a]
             first = _firsts(g)
             size = np.diff(np.append(first, len(g)))
-            vector, limit, start, length = rows[n + t], in_class[t], np.repeat(first, size), np.repeat(size, size)
+            vector, limit, start, length = rows.take(n + t, axis=0), in_class[t], np.repeat(first, size), np.repeat(size, size)
             miss = (sigmoid(dot(q, vector) - limit) - 1)[:, None]
             within, change = miss * vector, miss * q
             for _ in range(CLASS_NOISE if len(a) else 0):
                 ahead = np.repeat(1 + (draw.random(len(size)) * (size - 1)).astype(np.int64), size)
                 at = np.arange(len(a)) + ahead
                 at -= np.where(at >= start + length, length, 0)
-                drawn = vector[at]
+                drawn = vector.take(at, axis=0)
                 miss = sigmoid(dot(q, drawn) - limit[at])[:, None]
                 within += miss * drawn
                 change[at] += miss * q  # each token is drawn once
@@ -335,7 +338,7 @@ def _train(shared: Broadcast):
             order = np.argsort(word.ravel())
             seen = word.ravel()[order]
             first = _firsts(seen)
-            move(seen[first], np.add.reduceat(by_word.reshape(-1, DIMS + 1)[order], first, axis=0), np.diff(np.append(first, len(seen))))
+            move(seen[first], np.add.reduceat(by_word.reshape(-1, DIMS + 1).take(order, axis=0), first, axis=0), np.diff(np.append(first, len(seen))))
             if len(a):
                 first = _firsts(t)
                 move(n + t[first], np.add.reduceat(change, first, axis=0), np.diff(np.append(first, len(t))))
@@ -383,11 +386,12 @@ def rounds_for(tokens: int, cores: int) -> int:
     return max(ROUNDS, -(-tokens // (cores * ROUND_TOKENS)))
 
 
-def train(texts: DataFrame, rounds: int, frequency: np.ndarray, group: np.ndarray, place: np.ndarray) -> Model:
-    """texts: numbers (binary), each with its ``place`` in the model, and the round (from 0) in which a text is used."""
+def train(texts: DataFrame, rounds: int, tasks: int, frequency: np.ndarray, group: np.ndarray, place: np.ndarray) -> Model:
+    """texts: numbers (binary), each with its ``place`` in the model, and the round (from 0) in which a text is used.
+    A round has ``tasks`` tasks at most."""
     model, context = Model.start(frequency, group), texts.sparkSession.sparkContext
     for i in range(rounds):
-        part = texts.filter(F.col("round") == i).select("numbers").coalesce(context.defaultParallelism)
+        part = texts.filter(F.col("round") == i).select("numbers").coalesce(tasks)
         shared = context.broadcast((model, frequency, place))
         done = part.mapInArrow(_train(shared), "block long, at binary, used binary, change binary")
         # One model comes back, however many tasks trained.
@@ -428,7 +432,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     known = Vocabulary(frequent.word.to_numpy(np.int64).view(np.uint64), frequent.n.to_numpy(np.int64), total.types, total.tokens)
     vocabulary = spark.sparkContext.broadcast(known)
 
-    rounds = rounds_for(total.tokens, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    rounds = rounds_for(total.tokens, cores)
+    tasks = min(cores, total.tokens // (rounds * TASK_TOKENS) + 1)
     # A folder for each round, so that each reads its own texts only.
     read = stored(
         rows.mapInArrow(by_chunk("text", lambda r, t: vocabulary.value.read(r, t)),
@@ -440,7 +446,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # In the model, the words of a class follow each other.
     order = np.argsort(group, kind="stable")
     place = np.argsort(order).astype(np.int32)
-    model = spark.sparkContext.broadcast((train(learned, rounds, known.frequency[order], group[order], place), place))
+    model = spark.sparkContext.broadcast((train(learned, rounds, tasks, known.frequency[order], group[order], place), place))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (b.slice(i, j - i) for b in batches for i, j in chunks(b.column(b.num_columns - 1), 4 * HELD_TOKENS))
